@@ -22,7 +22,7 @@ from stakeflow.functions.entities import (
     is_valid_name,
 )
 from stakeflow.functions.numbers import truncate
-from stakeflow.runtime import materialize
+from stakeflow.runtime import materialize, scratch_path, write_step
 
 # Profile tag ids that mean a company is closed: 34-40, 43, 44, 46-49, 51-61, 67, 68.
 CLOSED_TAG_IDS = (
@@ -241,7 +241,9 @@ def ownership_paths(
     ``flags`` needs company_id, is_closed, is_stop_listed.  ``max_depth``
     raises instead of truncating when a path would grow longer.
     """
-    ann = annotate_edges(edges, flags)
+    ann = materialize(annotate_edges(edges, flags))
+    spark = edges.sparkSession
+    folder = scratch_path(spark, "paths")
     frontier = roots.select(
         F.col("company_id").alias("root"),
         F.col("company_id").alias("last"),
@@ -250,7 +252,6 @@ def ownership_paths(
         F.lit(1).cast(WEIGHT_TYPE).alias("weight"),
         F.lit(0).alias("level"),
     )
-    levels: list[DataFrame] = []
     depth = 0
     while True:
         depth += 1
@@ -276,8 +277,11 @@ def ownership_paths(
             (~cycle & ~F.col("stop") & ~F.col("person") & F.col("has_edges")).alias("_extend"),
             "holder_key",
         )
-        rec = materialize(rec)
-        levels.append(rec.select(*PATH_COLUMNS))
+        rec, seen = write_step(rec, f"{folder}/hop={depth}", {"n_extend": F.count_if(F.col("_extend"))})
+        if not seen["n_extend"]:
+            break
+        if max_depth is not None and depth >= max_depth:
+            raise RuntimeError(f"ownership paths are deeper than max_depth={max_depth}")
         frontier = rec.where("_extend").select(
             F.col("company_id").alias("root"),
             F.col("holder_key").alias("last"),
@@ -286,14 +290,8 @@ def ownership_paths(
             "weight",
             "level",
         )
-        if frontier.isEmpty():
-            break
-        if max_depth is not None and depth >= max_depth:
-            raise RuntimeError(f"ownership paths are deeper than max_depth={max_depth}")
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    return out
+    # One scan over every level's files.
+    return spark.read.parquet(folder).select(*PATH_COLUMNS)
 
 
 def ownership_paths_from_tables(

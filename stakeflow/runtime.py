@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -33,15 +33,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/stakeflow/{name}-{uuid.uuid4().hex}"
 
-    The frame is persisted first so the checkpoint job does not compute it
-    twice; a lost executor then re-reads the checkpoint files instead of
-    replaying every earlier iteration.
+
+def materialize(df: DataFrame, metrics: dict[str, Column] | None = None):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    The result has a file scan as its whole lineage, so a lost executor
+    re-reads finished files instead of replaying earlier iterations, and
+    plans stay small however many iterations came before.  ``metrics`` are
+    aggregate expressions observed while writing (no extra job); with them
+    the call returns ``(frame, values)``.
     """
-    checkpoint_dir(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = df.checkpoint(eager=True)
-    df.unpersist()
-    return saved
+    return write_step(df, scratch_path(df.sparkSession, "step"), metrics)
+
+
+def write_step(df: DataFrame, path: str, metrics: dict[str, Column] | None = None):
+    """``materialize`` into a given new folder (see there)."""
+    spark = df.sparkSession
+    obs = None
+    if metrics:
+        obs = Observation()
+        df = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+    df.write.mode("errorifexists").parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    if obs is None:
+        return out
+    values = obs.get
+    return out, {k: values.get(k) for k in metrics}
