@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.functions.json import parse_text_map, quote_numbers
+from stakeflow.functions.times import wall_time_from_seconds
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 OPS = [INSERT, UPDATE, DELETE]
-EMPTY_MAP = F.create_map().cast("map<string,string>")
+def empty_map():
+    return F.create_map().cast("map<string,string>")
+
 COORDS = ["topic", "kafka_partition", "kafka_offset"]
 EVENT_ORDER = ["ts_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
 
@@ -72,8 +75,8 @@ def decode_canal(records: DataFrame) -> DataFrame:
         "table_name",
         "op",
         "ts_ms",
-        F.when(op == INSERT, EMPTY_MAP).when(op == DELETE, F.col("row")).otherwise(overlaid).alias("before"),
-        F.when(op == DELETE, EMPTY_MAP).otherwise(F.col("row")).alias("after"),
+        F.when(op == INSERT, empty_map()).when(op == DELETE, F.col("row")).otherwise(overlaid).alias("before"),
+        F.when(op == DELETE, empty_map()).otherwise(F.col("row")).alias("after"),
     )
 
 
@@ -101,8 +104,8 @@ def decode_debezium(records: DataFrame) -> DataFrame:
             F.col("m.source.table").alias("table_name"),
             op.alias("op"),
             F.col("m.source.ts_ms").try_cast("bigint").alias("ts_ms"),
-            F.coalesce(F.col("m.before"), EMPTY_MAP).alias("before"),
-            F.coalesce(F.col("m.after"), EMPTY_MAP).alias("after"),
+            F.coalesce(F.col("m.before"), empty_map()).alias("before"),
+            F.coalesce(F.col("m.after"), empty_map()).alias("after"),
         )
         .where(F.col("op").isNotNull())
     )
@@ -118,22 +121,12 @@ def json_as_changes(records: DataFrame) -> DataFrame:
             *COORDS,
             F.lit(INSERT).alias("op"),
             F.lit(0).cast("bigint").alias("ts_ms"),
-            EMPTY_MAP.alias("before"),
+            empty_map().alias("before"),
             "after",
         )
     )
 
 
-def wall_time_from_seconds(seconds: Column, offset_hours: int = 0) -> Column:
-    """Epoch seconds (may carry a fraction) as the wall time at a fixed UTC offset.
-
-    Built from a zone-free timestamp, so the session time zone plays no part.
-    """
-    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
-        F.lit(0), F.lit(offset_hours), F.lit(0), seconds.cast("decimal(18,6)")
-    )
-
-
 def current_image(op: Column | None = None) -> Column:
     """The before image for DELETE, the after image otherwise."""
     op = F.col("op") if op is None else op
@@ -304,6 +297,6 @@ def backfill_changes(df: DataFrame, db: str, table: str, columns: list[str], whe
         F.lit(table).alias("table_name"),
         F.lit(INSERT).alias("op"),
         F.lit(0).cast("bigint").alias("ts_ms"),
-        EMPTY_MAP.alias("before"),
+        empty_map().alias("before"),
         F.create_map(*pairs).alias("after"),
     )
