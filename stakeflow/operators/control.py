@@ -84,6 +84,7 @@ def actual_controllers(
     officers: DataFrame,
     disclosed: DataFrame,
     threshold: Decimal = Decimal("0.30"),
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Per company its actual controllers and the rule (1-4) that decided them.
 
@@ -96,8 +97,13 @@ def actual_controllers(
        cooperatives or when they hold a chair or executive-director title.
     4. If nobody qualified and the company is not a cooperative: a
        partnership takes its legal representatives, others their chairs.
+
+    ``only`` (company_id) restricts which companies are decided; entities are
+    still validated against all companies and persons.
     """
     comps = considered_companies(companies)
+    if only is not None:
+        comps = comps.join(only.select("company_id"), "company_id", "left_semi")
     ents = valid_entities(companies, persons)
     live_disc = disclosed.where(~F.col("deleted"))
     disclosed_ids = live_disc.select("company_id").distinct()

@@ -198,7 +198,7 @@ def read_cells(table: DataFrame, keys: DataFrame, key: str, reverse_key: bool =
 
 def row_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Null-safe whole-row set difference both ways, as deletes and inserts."""
-    old_d, new_d = old.distinct(), new.distinct()
+    old_d, new_d = old.distinct(), new.select(*old.columns).distinct()
     return old_d.exceptAll(new_d).withColumn("op", F.lit("delete")).unionByName(
         new_d.exceptAll(old_d).withColumn("op", F.lit("insert"))
     )

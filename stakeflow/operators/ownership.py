@@ -351,13 +351,15 @@ def look_through(
     persons: DataFrame,
     max_first_level: int = 3,
     min_total: Decimal = Decimal("0.01"),
+    roots: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (company, holder) with direct, total and bottleneck ratios.
 
     A holder is kept when its first level is at most ``max_first_level`` or its
     exact total reaches ``min_total``, and only when it resolves to a validly
     named company or a person.  A valid root left without holders gets a self
-    row.  Ratios are truncated to 6 places.
+    row (``roots`` restricts which roots get one).  Ratios are truncated to 6
+    places.
     """
     summary = summarize_paths(paths).where(
         (F.col("first_level") <= max_first_level) | (F.col("total_exact") >= F.lit(min_total))
@@ -377,7 +379,7 @@ def look_through(
     )
     one = F.lit(1).cast(OUT_TYPE)
     selves = (
-        path_roots(companies)
+        (path_roots(companies) if roots is None else roots.select("company_id"))
         .join(kept.select("company_id").distinct(), "company_id", "left_anti")
         .select(
             "company_id",

@@ -264,7 +264,7 @@ PAYWALL_EVENT = "paywall_show"
 PAID, CANCELLED = 1, -10
 
 
-def user_tags(actions: DataFrame, as_of=None, since=None, until=None) -> DataFrame:
+def user_tags(actions: DataFrame, as_of=None, since=None, until=None, keys: list[str] | None = None) -> DataFrame:
     """Per user: latest paid and unpaid order times in bands a and b and the first
     paywall impression, over rows updated in the given window.
 
@@ -284,7 +284,7 @@ def user_tags(actions: DataFrame, as_of=None, since=None, until=None) -> DataFra
     in_a = F.col("sku_id").between(*BAND_A)
     in_b = F.col("sku_id").between(*BAND_B)
     show = (F.col("action") == "impression") & (F.col("event_name") == PAYWALL_EVENT)
-    tags = rows.groupBy("user_id").agg(
+    tags = rows.groupBy(*(keys or ["user_id"])).agg(
         F.max(F.when(paid & in_a, F.col("created"))).alias("paid_a"),
         F.max(F.when(paid & in_b, F.col("created"))).alias("paid_b"),
         F.max(F.when(unpaid & in_a, F.col("created"))).alias("unpaid_a"),

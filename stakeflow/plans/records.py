@@ -407,3 +407,10 @@ def normalize_api_log_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     recs = t.topic_records.where(F.col("topic") == API_TOPIC).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     return rec.normalize_api_log(recs)
+
+
+def refresh_user_tags_job(spark: SparkSession, base: str) -> DataFrame:
+    """The user-tag table after a refresh every minute over the whole history."""
+    from stakeflow.streaming.jobs import replay_user_tags
+
+    return replay_user_tags(Tables(spark, base).user_actions)

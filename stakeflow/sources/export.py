@@ -126,12 +126,13 @@ def read_jdbc_partitioned(
 
     The smallest and largest key are probed first; ``(max - min) // span + 1``
     ranges of about ``span`` ids are then read by separate tasks.  Spark's
-    first and last ranges are open-ended, so no row falls off an edge.
+    first and last ranges are open-ended, so no row falls off an edge.  The
+    key is quoted as an ANSI identifier, as Spark's writer creates it.
     """
     opts = {"url": url, **(properties or {})}
     probe = (
         spark.read.format("jdbc").options(**opts)
-        .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
+        .option("query", f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {table}')
         .load()
         .first()
     )

@@ -72,6 +72,23 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def schema_pairs(name: str) -> list[tuple[str, str]]:
+    """The declared schema of a table as (column, type) pairs."""
+    out, depth, cur = [], 0, ""
+    for ch in SCHEMAS[name] + ",":
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            col, typ = cur.strip().split(" ", 1)
+            out.append((col, typ.strip()))
+            cur = ""
+        else:
+            cur += ch
+    return out
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
