@@ -241,3 +241,81 @@ def export_relation_graph_job(spark: SparkSession, base: str) -> DataFrame:
     t = o.t
     relations = rel.relation_edges(t.companies, t.officers, t.shareholders, t.person_links, o.controllers)
     return rel.export_relation_graph(t.companies, t.persons, relations, t.officers)
+
+
+def rebuild_ownership(
+    tables: dict[str, DataFrame], outputs: dict[str, DataFrame], chosen: DataFrame, year: int = 2024
+) -> dict[str, DataFrame]:
+    """Recompute direct holdings, look-through, totals, tags and controllers for the
+    ``chosen`` companies from ``tables`` and replace all their rows in every output.
+
+    ``tables`` holds companies, persons, shareholders, person_links,
+    company_tags, officers, disclosed_controllers and listed_filings;
+    ``outputs`` the current tables by the same names as the result.
+    Companies are replaced by key, so a chosen company that recomputes to
+    nothing is emptied.
+    """
+    from stakeflow.operators.merge import replace_groups
+
+    t = tables
+    chosen = chosen.select("company_id").distinct()
+    comps = t["companies"].join(chosen, "company_id", "left_semi")
+    roots = own.path_roots(comps)
+    paths = own.ownership_paths(
+        own.holding_edges(t["shareholders"], t["person_links"], year), own.tag_flags(t["company_tags"]), roots
+    )
+    look = materialize(own.look_through(paths, t["companies"], t["persons"], roots=roots))
+    flags = own.company_flags(t["companies"], t["company_tags"], t["shareholders"])
+    fresh = {
+        "direct_holdings": hold.direct_holdings(comps, t["shareholders"], t["listed_filings"], t["person_links"], year),
+        "look_through": look.select(*own.LOOK_THROUGH_COLUMNS),
+        "holding_totals": own.holding_totals(look, paths, 11),
+        "holder_tags": own.holder_tags(look, t["companies"], t["persons"], flags),
+        "actual_controllers": ctl.actual_controllers(
+            look, t["companies"], t["persons"], t["officers"], t["disclosed_controllers"], only=chosen
+        ).select(*ctl.CONTROLLER_COLUMNS),
+    }
+    return {name: replace_groups(outputs[name], rows, chosen, "company_id") for name, rows in fresh.items()}
+
+
+def rebuild_ownership_job(spark: SparkSession, base: str) -> DataFrame:
+    """Repair run: the ownership outputs of the stored tables, rebuilt for every
+    company the change log makes stale from the tables with the log applied.
+    Returns, per output and rebuilt company, its number of rows."""
+    from stakeflow.operators import changes as ch
+    from stakeflow.operators import merge as mg
+    from stakeflow.plans.changes import TABLE_KEYS, canal_events, impacted_companies
+    from stakeflow.sources.tables import schema_pairs
+
+    o = OwnershipInputs(spark, base)
+    t = o.t
+    events = ch.drop_touch_updates(canal_events(t))
+    tables = {
+        name: mg.apply_changes(getattr(t, name), events.where(F.col("table_name") == name), key, schema_pairs(name))
+        for name, key in TABLE_KEYS.items()
+    }
+    for name in ("persons", "person_links", "listed_filings"):
+        tables[name] = getattr(t, name)
+    tables = {k: materialize(v) for k, v in tables.items()}
+    new_paths = own.ownership_paths_from_tables(
+        tables["companies"], tables["shareholders"], tables["person_links"], tables["company_tags"]
+    )
+    chosen = materialize(impacted_companies(events, tables["shareholders"], new_paths))
+    outputs = {
+        "direct_holdings": direct_holdings_job(spark, base),
+        "look_through": o.look.select(*own.LOOK_THROUGH_COLUMNS),
+        "holding_totals": own.holding_totals(o.look, o.paths, 11),
+        "holder_tags": own.holder_tags(o.look, t.companies, t.persons, o.flags),
+        "actual_controllers": o.controllers.select(*ctl.CONTROLLER_COLUMNS),
+    }
+    rebuilt = rebuild_ownership(tables, outputs, chosen)
+    report = None
+    for name, df in rebuilt.items():
+        part = (
+            df.join(chosen, "company_id", "left_semi")
+            .groupBy("company_id")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("output"), "company_id", "rows")
+        )
+        report = part if report is None else report.unionByName(part)
+    return report
