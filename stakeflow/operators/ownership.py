@@ -208,15 +208,19 @@ def annotate_edges(edges: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def _times(weight: Column, ratio: Column) -> Column:
-    """weight * ratio truncated to 22 places.
+    """weight * ratio truncated to 22 places, exactly.
 
-    decimal(24,22) * decimal(13,12) is exact as decimal(38,34); only weights of
-    100 or more, which need dirty ratios above 1 on several hops, fall back to
-    Spark's precision-adjusted product.
+    decimal(24,22) * decimal(13,12) is exact as decimal(38,34).  Weights of 100
+    or more (only dirty ratios above 1 produce them) are split into their
+    integer part, whose product has 12 places, and their fraction, whose
+    product is truncated; both fit decimal(37,22), so their sum is exact
+    for weights below 10**14.
     """
-    exact = F.floor(weight.cast("decimal(24,22)") * ratio, F.lit(22)).cast(WEIGHT_TYPE)
-    wide = F.floor(weight * ratio, F.lit(22)).cast(WEIGHT_TYPE)
-    return F.when(weight < 100, exact).otherwise(wide)
+    small = F.floor(weight.cast("decimal(24,22)") * ratio, F.lit(22)).cast(WEIGHT_TYPE)
+    whole = F.floor(weight).cast("decimal(17,0)")
+    frac = (weight - whole).cast("decimal(24,22)")
+    large = (whole * ratio).cast("decimal(37,22)") + F.floor(frac * ratio, F.lit(22)).cast("decimal(37,22)")
+    return F.when(weight < 100, small).otherwise(large.cast(WEIGHT_TYPE))
 
 
 PATH_COLUMNS = ["company_id", "holder_id", "level", "nodes", "ratios", "weight", "is_end", "is_cycle"]
