@@ -206,11 +206,15 @@ def patent_owners(patents: DataFrame) -> DataFrame:
     )
     parts = live.select(
         "patent_id", "patent_type", "publish_year", "status_detail", "detail_status",
-        F.explode(F.array_distinct(F.filter(F.transform(F.split("owner_ids", ";"), F.trim), is_company_id))).alias("_o"),
+        F.explode(
+            F.array_distinct(
+                F.transform(F.filter(F.transform(F.split("owner_ids", ";"), lambda x: F.trim(x)), is_company_id), lambda x: x.cast("bigint"))
+            )
+        ).alias("owner_id"),
     )
     return parts.select(
         "patent_id",
-        F.col("_o").cast("bigint").alias("owner_id"),
+        "owner_id",
         "patent_type",
         F.coalesce("publish_year", F.lit("0")).alias("publish_year"),
         F.when(is_blank(F.col("status_detail")), F.lit(OTHER_STATUS)).otherwise(F.col("status_detail")).alias("status_detail"),
