@@ -79,7 +79,7 @@ OWNERSHIP_PATHS_SQL = OWNERSHIP_PATHS_CTE + """
 SELECT company_id, holder_id, level, nodes, ratios, weight, is_end, is_cycle FROM paths
 """
 
-LOOK_THROUGH_SQL = OWNERSHIP_PATHS_CTE + f"""
+LOOK_THROUGH_CTE = OWNERSHIP_PATHS_CTE + f"""
 , summary AS (
   SELECT company_id, holder_id, sum(weight) AS total, coalesce(sum(weight) FILTER (WHERE level = 1), 0) AS direct,
          max(list_min(ratios)) AS bottleneck, min(level) AS first_level, max(level) AS last_level,
@@ -96,11 +96,165 @@ kept AS (
          CAST(s.first_level AS INTEGER) AS first_level, CAST(s.last_level AS INTEGER) AS last_level,
          s.path_count, s.is_end
   FROM summary s JOIN dim d ON d.holder_id = s.holder_id
-  WHERE s.first_level <= 3 OR s.total >= 0.01)
-SELECT * FROM kept
-UNION ALL
-SELECT r.company_id, CAST(r.company_id AS VARCHAR), 'company', 1, 1, 1, 1, 1, 1, true
-FROM roots r WHERE r.company_id NOT IN (SELECT company_id FROM kept)
+  WHERE s.first_level <= 3 OR s.total >= 0.01),
+look AS (
+  SELECT * FROM kept
+  UNION ALL
+  SELECT r.company_id, CAST(r.company_id AS VARCHAR), 'company', 1, 1, 1, 1, 1, 1, true
+  FROM roots r WHERE r.company_id NOT IN (SELECT company_id FROM kept)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY company_id, holder_id ORDER BY weight DESC, level ASC,
+         array_to_string(nodes, ',') ASC,
+         array_to_string(list_transform(ratios, lambda r: CAST(r AS VARCHAR)), ',') ASC) AS rk
+  FROM paths)
+"""
+
+LOOK_THROUGH_SQL = LOOK_THROUGH_CTE + "SELECT * FROM look"
+
+TOP_PATHS_SQL = LOOK_THROUGH_CTE + """
+SELECT company_id, holder_id, CAST(rk AS INTEGER) AS rank, nodes, weight FROM ranked WHERE rk <= 10
+"""
+
+HOLDING_TOTALS_SQL = LOOK_THROUGH_CTE + """
+SELECT l.company_id, l.holder_id, l.direct, CAST(l.total - l.direct AS DECIMAL(26,6)) AS indirect, l.total,
+       coalesce(list(r.nodes ORDER BY r.rk) FILTER (WHERE r.rk IS NOT NULL), []) AS top_paths,
+       CAST(count(r.rk) AS INTEGER) AS kept_paths, coalesce(bool_or(r.is_cycle), false) AS has_cycle
+FROM look l LEFT JOIN (SELECT * FROM ranked WHERE rk <= 11) r
+  ON r.company_id = l.company_id AND r.holder_id = l.holder_id
+WHERE l.holder_id <> CAST(l.company_id AS VARCHAR)
+GROUP BY l.company_id, l.holder_id, l.direct, l.total
+"""
+
+_CHAIR = ("(contains({p}, '董事长') AND NOT contains({p}, '副董事长') AND NOT contains({p}, '名誉董事长') "
+          "AND NOT contains({p}, '执行董事长'))")
+_CHAIR_OR_EXEC = ("((contains({p}, '董事长') OR contains({p}, '执行董事')) AND NOT contains({p}, '副董事长') "
+                  "AND NOT contains({p}, '名誉董事长') AND NOT contains({p}, '执行董事长'))")
+
+CONTROLLERS_CTE = LOOK_THROUGH_CTE + f"""
+, comps AS (
+  SELECT company_id, substr(credit_code, 1, 2) AS prefix, coalesce(entity_property IN (15, 16), false) AS partnership
+  FROM companies WHERE {_VALID_NAME.format(c="name")} AND substr(credit_code, 1, 2) IN ('31', '91', '92', '93')),
+ents AS (
+  SELECT CAST(company_id AS VARCHAR) AS id FROM companies WHERE {_VALID_NAME.format(c="name")}
+  UNION SELECT person_id FROM persons WHERE {_VALID_NAME.format(c="name")}),
+disc AS (SELECT * FROM disclosed_controllers WHERE NOT deleted),
+step1 AS (
+  SELECT d.company_id, d.controller_id,
+         coalesce(CAST(trunc(TRY_CAST(d.percent AS DECIMAL(30,12)) * 0.01, 6) AS DECIMAL(26,6)), 0) AS ratio, 1 AS rule
+  FROM disc d JOIN comps c ON c.company_id = d.company_id
+  WHERE {_IS_ENTITY.format(c="d.controller_id")} AND d.controller_id IN (SELECT id FROM ents)),
+rest AS (SELECT * FROM comps WHERE company_id NOT IN (SELECT company_id FROM disc)),
+holders AS (
+  SELECT l.*, r.prefix, r.partnership FROM look l JOIN rest r ON r.company_id = l.company_id
+  WHERE l.holder_id <> CAST(l.company_id AS VARCHAR)),
+ends AS (SELECT * FROM holders WHERE is_end),
+mx AS (SELECT company_id, max(total) AS m FROM ends GROUP BY company_id),
+cands AS (
+  SELECT e.*, count(*) OVER (PARTITION BY e.company_id) AS n
+  FROM ends e JOIN mx ON mx.company_id = e.company_id WHERE e.total = mx.m AND mx.m >= 0.30),
+officers_now AS (SELECT * FROM officers WHERE NOT deleted AND NOT is_history),
+titled AS (
+  SELECT DISTINCT company_id, staff_id FROM officers_now
+  WHERE staff_id IS NOT NULL AND {_CHAIR_OR_EXEC.format(p="position")}),
+step2 AS (SELECT company_id, holder_id AS controller_id, total AS ratio, 2 AS rule FROM cands WHERE n = 1),
+step3 AS (
+  SELECT c.company_id, c.holder_id AS controller_id, c.total AS ratio, 3 AS rule FROM cands c
+  WHERE c.n > 1 AND (c.holder_kind = 'company' OR c.prefix = '93'
+        OR EXISTS (SELECT 1 FROM titled t WHERE t.company_id = c.company_id AND t.staff_id = c.holder_id))),
+decided AS (SELECT company_id FROM step2 UNION SELECT company_id FROM step3),
+fallback AS (SELECT * FROM rest WHERE prefix <> '93' AND company_id NOT IN (SELECT company_id FROM decided)),
+people AS (
+  SELECT DISTINCT o.company_id, o.staff_id FROM officers_now o JOIN fallback f ON f.company_id = o.company_id
+  WHERE {_IS_ENTITY.format(c="o.staff_id")} AND o.staff_id IN (SELECT id FROM ents)
+    AND CASE WHEN f.partnership THEN coalesce(o.is_legal_rep, false) ELSE coalesce({_CHAIR.format(p="o.position")}, false) END),
+step4 AS (
+  SELECT p.company_id, p.staff_id AS controller_id, coalesce(h.total, 0) AS ratio, 4 AS rule
+  FROM people p LEFT JOIN holders h ON h.company_id = p.company_id AND h.holder_id = p.staff_id),
+ctrl AS (
+  SELECT company_id, controller_id, CAST(max(ratio) AS DECIMAL(26,6)) AS ratio, min(rule) AS rule FROM (
+    SELECT * FROM step1 UNION ALL SELECT * FROM step2 UNION ALL SELECT * FROM step3 UNION ALL SELECT * FROM step4)
+  GROUP BY company_id, controller_id),
+hs AS (
+  SELECT l.* FROM look l
+  WHERE l.holder_id <> CAST(l.company_id AS VARCHAR) AND l.company_id IN (SELECT company_id FROM rest)
+    AND NOT EXISTS (SELECT 1 FROM ctrl c WHERE c.company_id = l.company_id AND c.controller_id = l.holder_id)),
+onp AS (
+  SELECT DISTINCT r.company_id, unnest(r.nodes) AS node FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY p.company_id, p.holder_id ORDER BY p.weight DESC, p.level ASC,
+           array_to_string(p.nodes, ','), array_to_string(list_transform(p.ratios, lambda r: CAST(r AS VARCHAR)), ',')) AS k
+    FROM paths p JOIN ctrl c ON c.company_id = p.company_id AND c.controller_id = p.holder_id) r
+  WHERE r.k <= 10),
+ability AS (
+  SELECT company_id, holder_id, total, bottleneck, CASE WHEN r5 THEN 5 ELSE 6 END AS rule, false AS is_controller
+  FROM (SELECT h.*, (h.holder_kind = 'company' AND h.total >= 0.50 AND NOT h.is_end
+                     AND EXISTS (SELECT 1 FROM onp WHERE onp.company_id = h.company_id AND onp.node = h.holder_id)) AS r5
+        FROM hs h)
+  WHERE r5 OR bottleneck >= 0.50)
+"""
+
+ACTUAL_CONTROLLERS_SQL = CONTROLLERS_CTE + "SELECT company_id, controller_id, ratio, rule FROM ctrl"
+
+CONTROL_ABILITY_SQL = CONTROLLERS_CTE + "SELECT * FROM ability"
+
+CONTROL_COUNTS_SQL = CONTROLLERS_CTE + """
+, ents_all AS (
+  SELECT CAST(company_id AS VARCHAR) AS entity_id FROM companies
+  UNION SELECT person_id FROM persons WHERE person_id IS NOT NULL),
+pc AS (SELECT CAST(company_id AS VARCHAR) AS entity_id, count(DISTINCT controller_id) AS n FROM ctrl GROUP BY 1),
+rws AS (SELECT company_id, controller_id AS entity_id FROM ctrl UNION ALL SELECT company_id, holder_id FROM ability),
+pe AS (SELECT entity_id, count(DISTINCT company_id) AS n FROM rws GROUP BY 1)
+SELECT e.entity_id, coalesce(pc.n, 0) AS controller_count, coalesce(pe.n, 0) AS control_count
+FROM ents_all e LEFT JOIN pc ON pc.entity_id = e.entity_id LEFT JOIN pe ON pe.entity_id = e.entity_id
+"""
+
+HOLDER_TAGS_SQL = LOOK_THROUGH_CTE + f"""
+, listed AS (SELECT DISTINCT company_id FROM shareholders WHERE NOT deleted AND source IN (100, -100)),
+names AS (
+  SELECT CAST(company_id AS VARCHAR) AS holder_id, name FROM companies WHERE {_VALID_NAME.format(c="name")}
+  UNION ALL
+  SELECT person_id, min(name) FROM persons WHERE person_id IS NOT NULL GROUP BY person_id),
+tagged AS (
+  SELECT l.company_id, l.holder_id, l.direct, c.name AS company_name, n.name AS holder_name,
+         coalesce(substr(c.credit_code, 1, 2) IN ('31', '91', '92', '93'), false)
+           AND NOT coalesce(c.entity_property IN (15, 16), false) AS elig,
+         c.company_id IN (SELECT company_id FROM listed) AS is_listed
+  FROM look l JOIN companies c ON c.company_id = l.company_id LEFT JOIN names n ON n.holder_id = l.holder_id)
+SELECT company_id, holder_id, direct, elig AND is_listed AND direct >= 0.05 AS is_major, elig AND direct >= 0.50 AS is_controlling
+FROM tagged
+WHERE ((elig AND is_listed AND direct >= 0.05) OR (elig AND direct >= 0.50))
+  AND NOT coalesce(trim(holder_name) = trim(company_name), false) AND holder_id <> CAST(company_id AS VARCHAR)
+"""
+
+DIRECT_HOLDINGS_SQL = """
+WITH links AS (
+  SELECT company_id, name_id, min(person_id) AS person_id
+  FROM person_links WHERE NOT deleted AND person_id IS NOT NULL GROUP BY company_id, name_id),
+choice AS (
+  SELECT company_id, coalesce(display_mode IN (2, 3) AND latest_source = 4, false) AS use_filings
+  FROM companies WHERE display_mode IS NOT NULL OR latest_source IS NOT NULL),
+lf AS (SELECT * FROM listed_filings WHERE NOT deleted AND company_id IN (SELECT company_id FROM choice WHERE use_filings)),
+latest AS (SELECT company_id, max(announced) AS m FROM lf GROUP BY company_id),
+rows AS (
+  SELECT lf.company_id, lf.holder_name_id, lf.holder_name,
+         CASE lf.holder_is_org WHEN '0' THEN 1 WHEN '1' THEN 2 ELSE 3 END AS holder_kind,
+         TRY_CAST(trunc(abs(coalesce(lf.percent * 0.01, 0)), 12) AS DECIMAL(13,12)) AS ratio,
+         TRY_CAST(trunc(abs(coalesce(lf.shares_held, 0)), 12) AS DECIMAL(38,12)) AS amount,
+         -100 AS source,
+         CASE lf.share_type WHEN '1' THEN '普通股' WHEN '2' THEN 'H股' WHEN '3' THEN '普通股A' WHEN '4' THEN '普通股B'
+              ELSE '其他' END AS share_class
+  FROM lf JOIN latest ON latest.company_id = lf.company_id WHERE lf.announced = latest.m
+  UNION ALL
+  SELECT s.company_id, s.holder_name_id, s.holder_name, s.holder_kind,
+         TRY_CAST(trunc(abs(coalesce(s.ratio, 0)), 12) AS DECIMAL(13,12)),
+         TRY_CAST(trunc(abs(coalesce(TRY_CAST(s.subscribed_capital AS DECIMAL(38,12)), 0)), 12) AS DECIMAL(38,12)),
+         s.source, s.share_class
+  FROM shareholders s
+  WHERE s.ref_year = 2024 AND NOT s.deleted AND s.company_id IN (SELECT company_id FROM choice WHERE NOT use_filings))
+SELECT r.company_id,
+       CASE WHEN r.holder_kind = 1 THEN coalesce(l.person_id, CAST(r.holder_name_id AS VARCHAR))
+            ELSE CAST(r.holder_name_id AS VARCHAR) END AS holder_id,
+       r.holder_name, r.holder_kind, r.ratio, r.amount, r.source, r.share_class
+FROM rows r LEFT JOIN links l ON r.holder_kind = 1 AND l.company_id = r.company_id AND l.name_id = r.holder_name_id
 """
 
 CONTROL_BOTTLENECK_SQL = OWNERSHIP_PATHS_CTE + """
