@@ -268,3 +268,94 @@ SELECT tender_id,
 FROM tenders WHERE content IS NOT NULL
 """
 
+
+NORMALIZE_ROLES_SQL = """
+SELECT officer_id,
+  regexp_replace(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(
+          regexp_replace(
+            regexp_replace(
+              regexp_replace(translate(position, '（）', '()'), '[，,;；。]', '、', 'g'),
+            '\\s', '', 'g'),
+          '未知', '主要人员', 'g'),
+        '_', '.', 'g'),
+      '、+', '、', 'g'),
+    '^、|、$', '', 'g'),
+  '[0-9]@', '', 'g') AS roles
+FROM officers WHERE position IS NOT NULL
+"""
+
+NORMALIZE_CAPITAL_SQL = """
+WITH p AS (
+  SELECT company_id, reg_capital AS raw, regexp_replace(reg_capital, '[^0-9.]', '', 'g') AS num,
+         regexp_replace(reg_capital, '[^\\p{Han}]', '', 'g') AS unit0
+  FROM companies),
+u AS (
+  SELECT *, CASE WHEN unit0 = '' THEN CASE WHEN length(regexp_extract(num, '^([0-9]*)', 1)) >= 5 THEN '元' ELSE '万元' END
+                 WHEN unit0 = '万' THEN '万元' ELSE unit0 END AS unit
+  FROM p)
+SELECT company_id,
+  CASE WHEN raw IS NULL THEN CAST(-1 AS DECIMAL(38,12))
+       ELSE coalesce(CAST(trunc(TRY_CAST(num AS DECIMAL(30,12)) * CASE WHEN contains(unit, '万') THEN 1000000 ELSE 100 END, 12)
+                          AS DECIMAL(38,12)), -1) END AS amount,
+  CASE WHEN raw IS NULL THEN '人民币'
+       WHEN contains(unit, '人民币') OR unit IN ('万元', '元') THEN '人民币'
+       WHEN contains(unit, '美国') OR contains(unit, '美元') OR contains(unit, '美币') THEN '美元'
+       WHEN contains(unit, '香港') OR contains(unit, '港元') OR contains(unit, '港币') THEN '港元'
+       WHEN contains(unit, '澳门') OR contains(unit, '澳元') OR contains(unit, '澳币') THEN '澳门元'
+       WHEN contains(unit, '台湾') OR contains(unit, '台元') OR contains(unit, '台币') THEN '新台币'
+       WHEN contains(unit, '日本') OR contains(unit, '日元') OR contains(unit, '日币') THEN '日元'
+       WHEN contains(unit, '欧洲') OR contains(unit, '欧元') OR contains(unit, '欧币') THEN '欧元'
+       WHEN contains(unit, '英国') OR contains(unit, '英镑') OR contains(unit, '英元') OR contains(unit, '英币') THEN '英镑'
+       WHEN contains(unit, '韩国') OR contains(unit, '韩元') OR contains(unit, '韩币') THEN '韩元'
+       ELSE replace(replace(unit, '万元', ''), '万', '') END AS currency
+FROM u
+"""
+
+NORMALIZE_TIMES_SQL = """
+WITH w AS (
+  SELECT tender_id,
+    CASE WHEN regexp_full_match(publish_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') THEN try_strptime(publish_time, '%Y-%m-%d %H:%M:%S')
+         WHEN regexp_full_match(publish_time, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(publish_time, '%Y-%m-%d')
+         WHEN regexp_full_match(publish_time, '\\d{14}') THEN try_strptime(publish_time, '%Y%m%d%H%M%S')
+         WHEN regexp_full_match(publish_time, '\\d{8}') THEN try_strptime(publish_time, '%Y%m%d') END AS ts
+  FROM tenders)
+SELECT tender_id, CAST(epoch(ts) AS BIGINT) - 8 * 3600 AS epoch_s, CAST(ts AS DATE) AS pub_date,
+       strftime(CAST(ts AS DATE) + 1, '%Y-%m-%d') AS next_day, '20241225' AS days_ago_pt
+FROM w
+"""
+
+OFFLOAD_CONTENT_SQL = """
+SELECT tender_id, uuid, title,
+       CASE WHEN content IS NOT NULL AND NOT regexp_full_match(content, '\\s*') THEN 'tender/' || CAST(tender_id AS VARCHAR) END
+         AS content_ref,
+       deleted
+FROM tenders
+"""
+
+MISSING_CONTENT_SQL = """
+SELECT tender_id FROM tenders WHERE NOT deleted AND (content IS NULL OR regexp_full_match(content, '\\s*'))
+"""
+
+EXTRACT_LISTED_PARTIES_SQL = """
+WITH p AS (
+  SELECT tender_id, json_transform(rule_parse, '{"buyers": ["VARCHAR"], "winners": ["VARCHAR"]}') AS j
+  FROM tenders WHERE json_valid(rule_parse) AND json_type(CAST(rule_parse AS JSON)) = 'OBJECT'),
+idx AS (SELECT name, CAST(min(company_id) AS VARCHAR) AS id FROM companies WHERE name IS NOT NULL GROUP BY name),
+b AS (
+  SELECT tender_id, list_filter(list_transform(flatten(list_transform(coalesce(j.buyers, []), lambda x: string_split(coalesce(x, ''), '、'))),
+           lambda x: trim(x)), lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '\\s*') AND x <> '无') AS buyers,
+         list_filter(list_transform(flatten(list_transform(coalesce(j.winners, []), lambda x: string_split(coalesce(x, ''), ';'))),
+           lambda x: trim(x)), lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '\\s*') AND x <> '无') AS winners
+  FROM p),
+bx AS (SELECT tender_id, unnest(range(1, len(buyers) + 1)) AS i, unnest(buyers) AS n FROM b),
+wx AS (SELECT tender_id, unnest(range(1, len(winners) + 1)) AS i, unnest(winners) AS n FROM b),
+bids AS (SELECT bx.tender_id, list(coalesce(idx.id, '') ORDER BY bx.i) AS ids FROM bx LEFT JOIN idx ON idx.name = bx.n
+         GROUP BY bx.tender_id),
+wids AS (SELECT wx.tender_id, list(coalesce(idx.id, '') ORDER BY wx.i) AS ids FROM wx LEFT JOIN idx ON idx.name = wx.n
+         GROUP BY wx.tender_id)
+SELECT b.tender_id, b.buyers, coalesce(bids.ids, []) AS buyer_ids, b.winners, coalesce(wids.ids, []) AS winner_ids
+FROM b LEFT JOIN bids ON bids.tender_id = b.tender_id LEFT JOIN wids ON wids.tender_id = b.tender_id
+"""
