@@ -117,3 +117,149 @@ SELECT 'corp_ods' AS db, 'shareholders' AS table_name, 'INSERT' AS op, CAST(0 AS
             CASE WHEN deleted THEN '1' WHEN NOT deleted THEN '0' END]) AS after
 FROM shareholders WHERE ref_year = 2024
 """
+
+# Quote bare numeric member values so they keep their spelling when read as text
+# (RE2 has no look-around, so the neighbouring characters are captured and put back).
+_QUOTE_NUMBERS = (
+    "regexp_replace({v}, '([^\\\\\\\\])(\"\\\\s*:\\\\s*)(-?(?:0|[1-9][0-9]*)(?:\\\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    "(\\\\s*[,}}\\\\]])', '\\\\1\\\\2\"\\\\3\"\\\\4', 'g')"
+)
+
+_DEBEZIUM_CTE = f"""
+WITH r AS (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset,
+         {_QUOTE_NUMBERS.format(v="record_value")} AS q
+  FROM topic_records WHERE topic = 'cdc.ipdb.patent'),
+m AS (SELECT topic, kafka_partition, kafka_offset, CAST(q AS JSON) AS j FROM r WHERE json_valid(q)),
+ev AS (
+  SELECT topic, kafka_partition, kafka_offset, j->>'$.source.db' AS db, j->>'$.source.table' AS table_name,
+         CASE j->>'$.op' WHEN 'c' THEN 'INSERT' WHEN 'r' THEN 'INSERT' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE' END AS op,
+         TRY_CAST(j->>'$.source.ts_ms' AS BIGINT) AS ts_ms,
+         coalesce(CASE WHEN json_type(j, '$.before') = 'OBJECT'
+                       THEN json_transform(json_extract(j, '$.before'), '"MAP(VARCHAR, VARCHAR)"') END, {_EMPTY}) AS before,
+         coalesce(CASE WHEN json_type(j, '$.after') = 'OBJECT'
+                       THEN json_transform(json_extract(j, '$.after'), '"MAP(VARCHAR, VARCHAR)"') END, {_EMPTY}) AS after
+  FROM m WHERE json_type(j) = 'OBJECT')
+"""
+
+DECODE_DEBEZIUM_CHANGES_SQL = _DEBEZIUM_CTE + """
+SELECT topic, kafka_partition, kafka_offset, db, table_name, op, ts_ms, before, after FROM ev WHERE op IS NOT NULL
+"""
+
+_FIX_TIME = """CASE e.key
+  WHEN 'publish_date' THEN strftime(DATE '1970-01-01' + TRY_CAST(e.value AS INTEGER), '%Y-%m-%d')
+  WHEN 'updated_at' THEN strftime(make_timestamp(CAST(floor(TRY_CAST(e.value AS BIGINT) / 1000) AS BIGINT) * 1000000),
+                                  '%Y-%m-%d %H:%M:%S')
+  WHEN 'created_at' THEN strftime(make_timestamp((CAST(floor(epoch(TRY_CAST(e.value AS TIMESTAMPTZ))) AS BIGINT) + 28800)
+                                                 * 1000000), '%Y-%m-%d %H:%M:%S')
+  ELSE e.value END"""
+
+NORMALIZE_CHANGE_TIMES_SQL = _DEBEZIUM_CTE + f"""
+SELECT topic, kafka_partition, kafka_offset, op,
+       map_from_entries(list_transform(map_entries(before), lambda e: {{'key': e.key, 'value': {_FIX_TIME}}})) AS before,
+       map_from_entries(list_transform(map_entries(after), lambda e: {{'key': e.key, 'value': {_FIX_TIME}}})) AS after
+FROM ev WHERE op IS NOT NULL
+"""
+
+_API_CTE = f"""
+WITH r AS (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset,
+         {_QUOTE_NUMBERS.format(v="record_value")} AS q
+  FROM topic_records WHERE topic = 'openapi.record'),
+m AS (
+  SELECT topic, kafka_partition, kafka_offset, json_transform(CAST(q AS JSON), '"MAP(VARCHAR, VARCHAR)"') AS a
+  FROM r WHERE json_valid(q) AND json_type(CAST(q AS JSON)) = 'OBJECT')
+"""
+
+JSON_AS_CHANGES_SQL = _API_CTE + f"""
+SELECT topic, kafka_partition, kafka_offset, 'INSERT' AS op, CAST(0 AS BIGINT) AS ts_ms, {_EMPTY} AS before, a AS after FROM m
+"""
+
+_MS_TEXT = """CASE WHEN TRY_CAST({v} AS BIGINT) BETWEEN -62135625600000 AND 253402271999999
+  THEN strftime(make_timestamp((TRY_CAST({v} AS BIGINT) + 28800000) * 1000), '%Y-%m-%d %H:%M:%S.%g') END"""
+
+NORMALIZE_API_LOG_SQL = _API_CTE + f"""
+SELECT kafka_partition, kafka_offset, a['orgName'] AS org_name, a['orderCode'] AS order_code, a['token'] AS token,
+       a['interfaceId'] AS interface_id, a['interfaceName'] AS interface_name, a['billingRules'] AS billing_rules,
+       a['requestIp'] AS request_ip, a['cost'] AS cost, a['errorCode'] AS error_code, a['errorMessage'] AS error_message,
+       a['chargeStatus'] AS charge_status, a['returnStatus'] AS return_status, a['params'] AS params,
+       {_MS_TEXT.format(v="a['requestTimestamp']")} AS request_time,
+       {_MS_TEXT.format(v="a['responseTimestamp']")} AS response_time,
+       coalesce(substr({_MS_TEXT.format(v="a['requestTimestamp']")}, 1, 10), '0000-00-00') AS request_date
+FROM m
+"""
+
+_LAST_BY_KEY = """
+, keyed AS (
+  SELECT TRY_CAST((CASE WHEN op = 'DELETE' THEN before ELSE after END)['{key}'] AS BIGINT) AS k, op, after,
+         ts_ms, topic, kafka_partition, kafka_offset, pos
+  FROM ev
+  UNION ALL
+  SELECT TRY_CAST(before['{key}'] AS BIGINT), 'DELETE', after, ts_ms, topic, kafka_partition, kafka_offset, pos
+  FROM ev WHERE op = 'UPDATE' AND TRY_CAST(before['{key}'] AS BIGINT) IS NOT NULL
+    AND TRY_CAST(before['{key}'] AS BIGINT) IS DISTINCT FROM TRY_CAST(after['{key}'] AS BIGINT)),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY ts_ms DESC, topic DESC, kafka_partition DESC,
+                                 kafka_offset DESC, pos DESC) AS rn
+    FROM keyed WHERE k IS NOT NULL) WHERE rn = 1)
+"""
+
+_COMPANY_ROW = """TRY_CAST({m}['company_id'] AS BIGINT), {m}['name'], {m}['reg_status'], {m}['reg_capital'],
+       TRY_CAST({m}['display_mode'] AS INTEGER), TRY_CAST({m}['latest_source'] AS INTEGER), {m}['credit_code'],
+       TRY_CAST({m}['updated_at'] AS TIMESTAMP)"""
+
+UPSERT_ROWS_SQL = EVENTS_CTE + """, ev AS (SELECT * FROM events WHERE table_name = 'companies')""" + \
+    _LAST_BY_KEY.format(key="company_id") + f"""
+SELECT company_id, name, reg_status, reg_capital, display_mode, latest_source, credit_code, updated_at FROM companies
+WHERE company_id NOT IN (SELECT k FROM last WHERE op <> 'DELETE')
+UNION ALL
+SELECT {_COMPANY_ROW.format(m="after")} FROM last WHERE op <> 'DELETE'
+"""
+
+MERGE_COLUMNS_SQL = EVENTS_CTE + """, ev AS (SELECT * FROM events WHERE table_name = 'companies' AND op <> 'DELETE')""" + \
+    _LAST_BY_KEY.format(key="company_id") + """
+SELECT coalesce(c.company_id, l.k) AS company_id,
+       CASE WHEN l.k IS NOT NULL THEN l.after['name'] ELSE c.name END AS name,
+       CASE WHEN l.k IS NOT NULL THEN l.after['reg_status'] ELSE c.reg_status END AS reg_status,
+       CASE WHEN l.k IS NOT NULL THEN l.after['reg_capital'] ELSE c.reg_capital END AS reg_capital,
+       CASE WHEN l.k IS NOT NULL THEN TRY_CAST(l.after['display_mode'] AS INTEGER) ELSE c.display_mode END AS display_mode,
+       CASE WHEN l.k IS NOT NULL THEN TRY_CAST(l.after['latest_source'] AS INTEGER) ELSE c.latest_source END AS latest_source,
+       c.credit_code,
+       CASE WHEN c.company_id IS NULL THEN TRY_CAST(l.after['updated_at'] AS TIMESTAMP) ELSE c.updated_at END AS updated_at
+FROM companies c FULL JOIN last l ON l.k = c.company_id
+"""
+
+REPLACE_GROUPS_SQL = MIRROR_TABLE_CHANGES_SQL.replace(
+    "\nSELECT record_id, company_id, holder_name_id, holder_name, holder_kind",
+    """
+, dirty AS (
+  SELECT DISTINCT CAST(v AS BIGINT) AS company_id FROM (
+    SELECT unnest([before['company_id'], after['company_id']]) AS v FROM ev)
+  WHERE regexp_full_match(v, '[0-9]+') AND TRY_CAST(v AS BIGINT) > 0),
+mirrored AS (
+SELECT record_id, company_id, holder_name_id, holder_name, holder_kind""",
+    1,
+) + """)
+SELECT record_id, company_id, holder_name_id, ratio, deleted FROM shareholders
+WHERE company_id NOT IN (SELECT company_id FROM dirty)
+UNION ALL
+SELECT record_id, company_id, holder_name_id, ratio, deleted FROM mirrored WHERE company_id IN (SELECT company_id FROM dirty)
+"""
+
+
+MAPPED_LOAD_SQL = EVENTS_CTE + """, ev AS (SELECT * FROM events WHERE table_name = 'company_tags')""" + \
+    _LAST_BY_KEY.format(key="tag_row_id") + """
+, tag_rows AS (
+  SELECT tag_row_id, company_id, listing, tag_id, deleted, updated_at FROM company_tags
+  WHERE tag_row_id NOT IN (SELECT k FROM last)
+  UNION ALL
+  SELECT TRY_CAST(after['tag_row_id'] AS BIGINT), TRY_CAST(after['company_id'] AS BIGINT), after['listing'],
+         TRY_CAST(after['tag_id'] AS INTEGER), CASE after['deleted'] WHEN '1' THEN true WHEN '0' THEN false END,
+         TRY_CAST(after['updated_at'] AS TIMESTAMP)
+  FROM last WHERE op <> 'DELETE')
+SELECT tag_row_id, company_id, tag_id,
+       coalesce(tag_id IN (34,35,36,37,38,39,40,43,44,46,47,48,49,51,52,53,54,55,56,57,58,59,60,61,67,68), false) AS is_closed,
+       updated_at
+FROM tag_rows WHERE listing = 'profile_tag' AND NOT coalesce(deleted, false)
+"""

@@ -5,7 +5,7 @@ import sys
 
 import pytest
 
-from stakeflow.plans import changes, changes_sql
+from stakeflow.plans import changes, changes_sql, records
 
 sys.path.insert(0, os.path.dirname(__file__))
 from sql_compare import assert_same, duck
@@ -20,6 +20,14 @@ CASES = [
     ("mirror_table_changes", changes.mirror_table_changes_job, changes_sql.MIRROR_TABLE_CHANGES_SQL),
     ("propagate_keys", changes.propagate_keys_job, changes_sql.PROPAGATE_KEYS_SQL),
     ("backfill_changes", changes.backfill_changes_job, changes_sql.BACKFILL_CHANGES_SQL),
+    ("decode_debezium_changes", changes.decode_debezium_changes_job, changes_sql.DECODE_DEBEZIUM_CHANGES_SQL),
+    ("normalize_change_times", changes.normalize_change_times_job, changes_sql.NORMALIZE_CHANGE_TIMES_SQL),
+    ("json_as_changes", changes.json_as_changes_job, changes_sql.JSON_AS_CHANGES_SQL),
+    ("normalize_api_log", records.normalize_api_log_job, changes_sql.NORMALIZE_API_LOG_SQL),
+    ("upsert_rows", changes.upsert_rows_job, changes_sql.UPSERT_ROWS_SQL),
+    ("merge_columns", changes.merge_columns_job, changes_sql.MERGE_COLUMNS_SQL),
+    ("replace_groups", changes.replace_groups_job, changes_sql.REPLACE_GROUPS_SQL),
+    ("mapped_load", changes.mapped_load_job, changes_sql.MAPPED_LOAD_SQL),
 ]
 
 
