@@ -311,3 +311,58 @@ FROM shareholders
 WHERE holder_kind = 2 AND ref_year = 2024 AND NOT deleted AND holder_name_id IS NOT NULL
 GROUP BY holder_name_id
 """
+
+RELATION_EDGES_SQL = CONTROLLERS_CTE + f"""
+, legal AS (
+  SELECT staff_id AS source_id, company_id, CASE WHEN is_history THEN 'HIS_LEGAL' ELSE 'LEGAL' END AS relation,
+         coalesce(position, '') AS attribute
+  FROM officers WHERE NOT deleted AND is_legal_rep AND staff_kind IN (1, 2)),
+inv AS (
+  SELECT CASE WHEN s.holder_kind = 2 THEN CAST(s.holder_name_id AS VARCHAR) ELSE l.person_id END AS source_id, s.company_id,
+         CASE WHEN s.is_history THEN 'HIS_INVEST' ELSE 'INVEST' END AS relation,
+         coalesce(CAST(s.ratio AS VARCHAR), '') AS attribute
+  FROM shareholders s
+  LEFT JOIN links l ON s.holder_kind = 1 AND l.company_id = s.company_id AND l.name_id = s.holder_name_id
+  WHERE s.ref_year = 2024 AND NOT s.deleted AND s.holder_kind IN (1, 2)),
+alle AS (
+  SELECT * FROM legal UNION ALL SELECT * FROM inv
+  UNION ALL SELECT CAST(head_company_id AS VARCHAR), company_id, 'BRANCH', '' FROM companies WHERE head_company_id IS NOT NULL
+  UNION ALL SELECT controller_id, company_id, 'AC', '' FROM ctrl)
+SELECT DISTINCT source_id, company_id AS target_id, relation, attribute FROM alle
+WHERE {_IS_ENTITY.format(c="source_id")}
+  AND company_id IN (SELECT company_id FROM companies WHERE {_VALID_NAME.format(c="name")})
+"""
+
+RESOLVE_ENTITIES_SQL = """
+WITH links AS (
+  SELECT company_id, name_id, min(person_id) AS person_id
+  FROM person_links WHERE NOT deleted AND person_id IS NOT NULL GROUP BY company_id, name_id),
+ids AS (
+  SELECT DISTINCT CASE WHEN s.holder_kind = 2 THEN CAST(s.holder_name_id AS VARCHAR)
+                       WHEN s.holder_kind = 1 THEN l.person_id END AS holder_id
+  FROM shareholders s
+  LEFT JOIN links l ON s.holder_kind = 1 AND l.company_id = s.company_id AND l.name_id = s.holder_name_id
+  WHERE s.ref_year = 2024 AND NOT s.deleted AND NOT s.is_history)
+SELECT i.holder_id, CASE WHEN length(i.holder_id) = 17 THEN 'person' ELSE 'company' END AS kind,
+       coalesce(p.name, c.name) AS name, coalesce(p.name_id, c.company_id) AS name_id,
+       coalesce(p.home_company_id, c.company_id) AS home_company_id
+FROM ids i
+LEFT JOIN persons p ON length(i.holder_id) = 17 AND p.person_id = i.holder_id
+LEFT JOIN companies c ON length(i.holder_id) <> 17 AND CAST(c.company_id AS VARCHAR) = i.holder_id
+WHERE i.holder_id IS NOT NULL
+"""
+
+PRUNE_DANGLING_EDGES_SQL = """
+WITH links AS (
+  SELECT company_id, name_id, min(person_id) AS person_id
+  FROM person_links WHERE NOT deleted AND person_id IS NOT NULL GROUP BY company_id, name_id),
+e AS (
+  SELECT DISTINCT CASE WHEN s.holder_kind = 2 THEN CAST(s.holder_name_id AS VARCHAR)
+                       WHEN s.holder_kind = 1 THEN l.person_id END AS from_id, s.company_id AS to_id
+  FROM shareholders s
+  LEFT JOIN links l ON s.holder_kind = 1 AND l.company_id = s.company_id AND l.name_id = s.holder_name_id
+  WHERE s.ref_year = 2024 AND NOT s.deleted AND NOT s.is_history)
+SELECT from_id, to_id FROM e
+WHERE from_id IN (SELECT CAST(company_id AS VARCHAR) FROM companies UNION SELECT person_id FROM persons)
+  AND to_id IN (SELECT company_id FROM companies)
+"""

@@ -359,3 +359,36 @@ wids AS (SELECT wx.tender_id, list(coalesce(idx.id, '') ORDER BY wx.i) AS ids FR
 SELECT b.tender_id, b.buyers, coalesce(bids.ids, []) AS buyer_ids, b.winners, coalesce(wids.ids, []) AS winner_ids
 FROM b LEFT JOIN bids ON bids.tender_id = b.tender_id LEFT JOIN wids ON wids.tender_id = b.tender_id
 """
+
+_OWNERS = f"""
+WITH owners AS ({PATENT_OWNERS_SQL})
+"""
+
+PATENT_FACETS_SQL = _OWNERS + """
+, long AS (
+  SELECT owner_id AS company_id, patent_id, 'patent_type' AS facet, patent_type AS label FROM owners
+  UNION ALL SELECT owner_id, patent_id, 'publish_year', publish_year FROM owners
+  UNION ALL SELECT owner_id, patent_id, 'status_detail', status_detail FROM owners),
+counts AS (
+  SELECT company_id, facet, label, count(DISTINCT patent_id) AS num FROM long WHERE label IS NOT NULL
+  GROUP BY company_id, facet, label),
+lists AS (
+  SELECT company_id, facet, list({'label': label, 'num': num} ORDER BY label) AS counts FROM counts GROUP BY company_id, facet),
+grid AS (SELECT company_id, unnest(['patent_type', 'publish_year', 'status_detail']) AS facet FROM companies)
+SELECT g.company_id, g.facet, coalesce(l.counts, []) AS counts
+FROM grid g LEFT JOIN lists l ON l.company_id = g.company_id AND l.facet = g.facet
+"""
+
+PATENT_YEAR_TYPE_STACK_SQL = _OWNERS + """
+, years AS (SELECT owner_id AS company_id, publish_year, count(DISTINCT patent_id) AS num FROM owners GROUP BY ALL),
+types AS (
+  SELECT owner_id AS company_id, publish_year, patent_type, count(DISTINCT patent_id) AS num FROM owners
+  WHERE patent_type IS NOT NULL GROUP BY ALL),
+inner_lists AS (
+  SELECT company_id, publish_year, list({'label': patent_type, 'num': num} ORDER BY patent_type) AS stack
+  FROM types GROUP BY ALL)
+SELECT y.company_id,
+       list({'label': y.publish_year, 'num': y.num, 'stack': coalesce(i.stack, [])} ORDER BY y.publish_year) AS stack
+FROM years y LEFT JOIN inner_lists i ON i.company_id = y.company_id AND i.publish_year = y.publish_year
+GROUP BY y.company_id
+"""

@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = [
     "companies", "persons", "person_links", "shareholders", "listed_filings", "company_tags", "officers",
@@ -24,6 +25,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, float):
