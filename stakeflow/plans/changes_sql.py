@@ -263,3 +263,36 @@ SELECT tag_row_id, company_id, tag_id,
        updated_at
 FROM tag_rows WHERE listing = 'profile_tag' AND NOT coalesce(deleted, false)
 """
+
+EXPORT_TYPED_SQL = EVENTS_CTE + """
+, img AS (
+  SELECT topic, kafka_partition, kafka_offset, pos, op, CASE WHEN op = 'DELETE' THEN before ELSE after END AS m
+  FROM events WHERE table_name = 'shareholders')
+SELECT topic, kafka_partition, kafka_offset, pos, op,
+       CAST(trunc(TRY_CAST(m['record_id'] AS DECIMAL(38,18)), 0) AS DECIMAL(20,0)) AS record_id,
+       CASE WHEN regexp_full_match(m['company_id'], '\\s*-?[0-9]+\\s*') THEN TRY_CAST(trim(m['company_id']) AS BIGINT) END
+         AS company_id,
+       CASE WHEN regexp_full_match(m['holder_name_id'], '\\s*-?[0-9]+\\s*') THEN TRY_CAST(trim(m['holder_name_id']) AS BIGINT) END
+         AS holder_name_id,
+       CASE WHEN regexp_full_match(m['holder_kind'], '\\s*-?[0-9]+\\s*') THEN TRY_CAST(trim(m['holder_kind']) AS BIGINT) END
+         AS holder_kind,
+       TRY_CAST(trunc(TRY_CAST(m['ratio'] AS DECIMAL(38,18)), 12) AS DECIMAL(24,12)) AS ratio,
+       CASE WHEN regexp_full_match(m['ref_year'], '\\s*-?[0-9]+\\s*') THEN TRY_CAST(trim(m['ref_year']) AS BIGINT) END
+         AS ref_year,
+       m['updated_at'] AS updated_at
+FROM img
+"""
+
+ENCODE_CANAL_MESSAGES_SQL = _DEBEZIUM_CTE + """
+, e AS (
+  SELECT *, list_sort(CASE WHEN op = 'INSERT' THEN map_keys(after) WHEN op = 'DELETE' THEN map_keys(before)
+    ELSE list_filter(map_keys(after), lambda k: NOT list_contains(map_keys(before), k) OR before[k] IS DISTINCT FROM after[k])
+    END) AS changed
+  FROM ev WHERE op IS NOT NULL)
+SELECT topic, kafka_partition, kafka_offset,
+  CAST(json_object('database', db, 'table', table_name, 'type', op, 'es', ts_ms, 'isDdl', false,
+    'data', [CASE WHEN op = 'DELETE' THEN before ELSE after END],
+    'old', CASE WHEN op = 'UPDATE' THEN [map_from_entries(list_transform(changed, lambda k: {'key': k, 'value': before[k]}))] END)
+    AS VARCHAR) AS message
+FROM e
+"""

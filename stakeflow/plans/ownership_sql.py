@@ -366,3 +366,31 @@ SELECT from_id, to_id FROM e
 WHERE from_id IN (SELECT CAST(company_id AS VARCHAR) FROM companies UNION SELECT person_id FROM persons)
   AND to_id IN (SELECT company_id FROM companies)
 """
+
+EXPORT_OWNERSHIP_GRAPH_SQL = f"""
+WITH links AS (
+  SELECT company_id, name_id, min(person_id) AS person_id
+  FROM person_links WHERE NOT deleted AND person_id IS NOT NULL GROUP BY company_id, name_id),
+reg0 AS (
+  SELECT s.*, CASE WHEN s.holder_kind = 2 THEN CAST(s.holder_name_id AS VARCHAR) ELSE l.person_id END AS holder_id
+  FROM shareholders s
+  LEFT JOIN links l ON s.holder_kind = 1 AND l.company_id = s.company_id AND l.name_id = s.holder_name_id
+  WHERE s.ref_year = 2024 AND NOT s.deleted AND NOT s.is_history AND s.holder_kind IN (1, 2)),
+reg AS (SELECT * FROM reg0 WHERE holder_id IS NOT NULL AND {_IS_ENTITY.format(c="holder_id")}),
+seen AS (
+  SELECT CAST(company_id AS VARCHAR) AS id, 'company' AS kind, company_name AS seen_name FROM reg
+  UNION ALL
+  SELECT holder_id, CASE WHEN holder_kind = 1 THEN 'person' ELSE 'company' END, holder_name FROM reg),
+ids AS (SELECT id, kind, min(seen_name) AS seen_name FROM seen GROUP BY id, kind),
+cur AS (SELECT CAST(company_id AS VARCHAR) AS id, name AS cur_name FROM companies UNION ALL SELECT person_id, name FROM persons),
+closed AS (
+  SELECT DISTINCT CAST(company_id AS VARCHAR) AS id FROM company_tags
+  WHERE NOT deleted AND listing = 'profile_tag' AND tag_id IN ({_CLOSED}))
+SELECT 'node' AS element, i.id AS from_id, CAST(NULL AS VARCHAR) AS to_id, i.kind,
+       regexp_replace(coalesce(c.cur_name, i.seen_name), '["'',\\s]', '', 'g') AS name,
+       CASE WHEN i.kind = 'company' THEN i.id NOT IN (SELECT id FROM closed) END AS alive,
+       CAST(NULL AS DECIMAL(26,6)) AS ratio
+FROM ids i LEFT JOIN cur c ON c.id = i.id
+UNION ALL
+SELECT 'edge', holder_id, CAST(company_id AS VARCHAR), NULL, NULL, NULL, CAST(trunc(ratio, 6) AS DECIMAL(26,6)) FROM reg
+"""

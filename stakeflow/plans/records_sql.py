@@ -392,3 +392,39 @@ SELECT y.company_id,
 FROM years y LEFT JOIN inner_lists i ON i.company_id = y.company_id AND i.publish_year = y.publish_year
 GROUP BY y.company_id
 """
+
+_QUOTED = (
+    "regexp_replace({v}, '([^\\\\\\\\])(\"\\\\s*:\\\\s*)(-?(?:0|[1-9][0-9]*)(?:\\\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    "(\\\\s*[,}}\\\\]])', '\\\\1\\\\2\"\\\\3\"\\\\4', 'g')"
+)
+_OK_NAME = "lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '\\s*') AND x <> '无'"
+
+EXTRACT_NESTED_PARTIES_SQL = f"""
+WITH q AS (SELECT tender_id, {_QUOTED.format(v="model_parse")} AS q FROM tenders),
+p AS (
+  SELECT tender_id, json_transform(CAST(q AS JSON),
+    '{{"parties": [{{"action": [{{"client": [{{"name": "VARCHAR"}}], "supplier": {{"entity": [{{"name": "VARCHAR", "price": "VARCHAR"}}]}}}}]}}]}}') AS j
+  FROM q WHERE json_valid(q) AND json_type(CAST(q AS JSON)) = 'OBJECT'),
+acts AS (SELECT tender_id, flatten(list_transform(coalesce(j.parties, []), lambda p: coalesce(p.action, []))) AS actions FROM p),
+b AS (
+  SELECT tender_id,
+    list_filter(flatten(list_transform(actions, lambda a: list_transform(coalesce(a.client, []), lambda c: c.name))), {_OK_NAME})
+      AS buyers,
+    flatten(list_transform(actions, lambda a: coalesce(a.supplier.entity, []))) AS ents
+  FROM acts),
+c AS (
+  SELECT tender_id, buyers, list_filter(list_transform(ents, lambda e: e.name), {_OK_NAME}) AS winners,
+         list_filter(list_transform(ents, lambda e: e.price), lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '\\s*'))
+           AS winner_prices
+  FROM b),
+idx AS (SELECT name, CAST(min(company_id) AS VARCHAR) AS id FROM companies WHERE name IS NOT NULL GROUP BY name),
+bx AS (SELECT tender_id, unnest(range(1, len(buyers) + 1)) AS i, unnest(buyers) AS n FROM c),
+wx AS (SELECT tender_id, unnest(range(1, len(winners) + 1)) AS i, unnest(winners) AS n FROM c),
+bids AS (SELECT bx.tender_id, list(coalesce(idx.id, '') ORDER BY bx.i) AS ids FROM bx LEFT JOIN idx ON idx.name = bx.n
+         GROUP BY bx.tender_id),
+wids AS (SELECT wx.tender_id, list(coalesce(idx.id, '') ORDER BY wx.i) AS ids FROM wx LEFT JOIN idx ON idx.name = wx.n
+         GROUP BY wx.tender_id)
+SELECT c.tender_id, c.buyers, coalesce(bids.ids, []) AS buyer_ids, c.winners, coalesce(wids.ids, []) AS winner_ids,
+       coalesce(c.winner_prices, []) AS winner_prices
+FROM c LEFT JOIN bids ON bids.tender_id = c.tender_id LEFT JOIN wids ON wids.tender_id = c.tender_id
+"""

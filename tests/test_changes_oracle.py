@@ -28,6 +28,8 @@ CASES = [
     ("merge_columns", changes.merge_columns_job, changes_sql.MERGE_COLUMNS_SQL),
     ("replace_groups", changes.replace_groups_job, changes_sql.REPLACE_GROUPS_SQL),
     ("mapped_load", changes.mapped_load_job, changes_sql.MAPPED_LOAD_SQL),
+    ("export_typed", changes.export_typed_job, changes_sql.EXPORT_TYPED_SQL),
+    ("encode_canal_messages", changes.encode_canal_messages_job, changes_sql.ENCODE_CANAL_MESSAGES_SQL),
 ]
 
 
