@@ -44,12 +44,15 @@ def ancestors(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None)
     edges, one join per level with visited companies removed; it covers every
     root whose paths can pass through a seed.
     """
-    up = edges.where(F.col("holder_key").isNotNull()).select("company_id", "holder_key").distinct()
-    visited = materialize(seeds.select("company_id").distinct())
-    frontier = visited
+    up = materialize(edges.where(F.col("holder_key").isNotNull()).select("company_id", "holder_key").distinct())
+    frontier = materialize(seeds.select("company_id").distinct())
+    parts = [frontier]
     depth = 0
     while True:
         depth += 1
+        visited = parts[0]
+        for p in parts[1:]:
+            visited = visited.unionByName(p)
         nxt = (
             frontier.join(up, frontier.company_id == up.holder_key)
             .select(up.company_id)
@@ -59,7 +62,7 @@ def ancestors(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None)
         nxt, seen = materialize(nxt, {"n": F.count(F.lit(1))})
         if not seen["n"]:
             return visited
-        visited = materialize(visited.unionByName(nxt))
+        parts.append(nxt)
         frontier = nxt
         if max_depth is not None and depth >= max_depth:
             raise RuntimeError(f"dependants are deeper than max_depth={max_depth}")
