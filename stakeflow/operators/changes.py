@@ -227,17 +227,18 @@ def affected_keys(changes: DataFrame, key_by_table: dict[str, str], out: str = "
     """Distinct keys named by either image of the events of the listed tables.
 
     A row moved from one key to another dirties both.  Values that are null
-    or not positive integers are skipped; other tables are ignored.
+    or not positive integers are skipped; other tables are ignored.  One pass
+    over the events, whatever the number of tables.
     """
-    parts = []
+    before = F.lit(None).cast("string")
+    after = F.lit(None).cast("string")
     for table, key in key_by_table.items():
-        ev = changes.where(F.col("table_name") == table)
-        parts.append(
-            ev.select(F.explode(F.array(F.col("before")[key], F.col("after")[key])).alias("_v"))
-        )
-    keys = parts[0]
-    for p in parts[1:]:
-        keys = keys.unionByName(p)
+        hit = F.col("table_name") == table
+        before = F.when(hit, F.col("before")[key]).otherwise(before)
+        after = F.when(hit, F.col("after")[key]).otherwise(after)
+    keys = changes.where(F.col("table_name").isin(list(key_by_table))).select(
+        F.explode(F.array(before, after)).alias("_v")
+    )
     return keys.select(positive_id(F.col("_v")).alias(out)).where(F.col(out).isNotNull()).distinct()
 
 

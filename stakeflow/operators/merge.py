@@ -29,15 +29,23 @@ def keyed_events(events: DataFrame, key: str, key_type: str = "bigint") -> DataF
 
     An UPDATE whose before image names another key also yields a DELETE of
     that old key at the same position in the order, so a moved row leaves
-    nothing behind.
+    nothing behind.  One pass over the events: each event explodes into its
+    one or two keyed entries.
     """
-    cur = events.withColumn("_key", current_image()[key].try_cast(key_type))
+    cur_key = current_image()[key].try_cast(key_type)
     old_key = F.col("before")[key].try_cast(key_type)
-    moved = events.where(
-        (F.col("op") == UPDATE) & old_key.isNotNull() & ~old_key.eqNullSafe(F.col("after")[key].try_cast(key_type))
-    ).select(*[c for c in events.columns if c != "op"], F.lit(DELETE).alias("op"), old_key.alias("_key"))
-    moved = moved.select(*cur.columns)
-    return cur.unionByName(moved).where(F.col("_key").isNotNull())
+    moved = (F.col("op") == UPDATE) & old_key.isNotNull() & ~old_key.eqNullSafe(F.col("after")[key].try_cast(key_type))
+    entries = F.array(
+        F.struct(cur_key.alias("k"), F.col("op").alias("o")),
+        F.when(moved, F.struct(old_key.alias("k"), F.lit(DELETE).alias("o"))),
+    )
+    others = [c for c in events.columns if c != "op"]
+    return (
+        events.select(*others, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
+        .select(*others, F.col("_e.o").alias("op"), F.col("_e.k").alias("_key"))
+        .where(F.col("_key").isNotNull())
+        .select(*events.columns, "_key")
+    )
 
 
 def latest_events(events: DataFrame, key_col: str = "_key") -> DataFrame:
@@ -62,13 +70,11 @@ def image_row(schema: list[tuple[str, str]], image: Column = None) -> list[Colum
 def apply_changes(target: DataFrame, events: DataFrame, key: str, schema: list[tuple[str, str]]) -> DataFrame:
     """Mirror a table: the last event of each key wins, DELETE removes the key,
     any other event replaces the row with its after image cast to ``schema``.
-    Keys without events keep their stored rows."""
-    latest = latest_events(keyed_events(events, key))
-    kept = target.select(*[n for n, _ in schema]).join(
-        latest.select(F.col("_key").alias(key)), key, "left_anti"
-    )
-    changed = latest.where(F.col("op") != DELETE).select(*image_row(schema))
-    return kept.unionByName(changed)
+    Keys without events keep their stored rows.
+
+    One full outer join of the stored rows with the last event per key.
+    """
+    return _merge_latest(target, latest_events(keyed_events(events, key)), key, schema, deletes=True)
 
 
 def upsert_rows(target: DataFrame, events: DataFrame, key: str, schema: list[tuple[str, str]]) -> DataFrame:
@@ -77,11 +83,26 @@ def upsert_rows(target: DataFrame, events: DataFrame, key: str, schema: list[tup
     A key whose last event is a DELETE keeps its stored row: deletes are not
     applied by this operator.
     """
-    latest = latest_events(keyed_events(events, key)).where(F.col("op") != DELETE)
-    kept = target.select(*[n for n, _ in schema]).join(
-        latest.select(F.col("_key").alias(key)), key, "left_anti"
-    )
-    return kept.unionByName(latest.select(*image_row(schema)))
+    return _merge_latest(target, latest_events(keyed_events(events, key)), key, schema, deletes=False)
+
+
+def _merge_latest(target: DataFrame, latest: DataFrame, key: str, schema: list[tuple[str, str]], deletes: bool) -> DataFrame:
+    names = [n for n, _ in schema]
+    stored = target.select(*names).withColumn("_stored", F.lit(True))
+    ev = latest.select(F.col("_key").alias(key), F.col("op").alias("_op"), F.col("after").alias("_after"))
+    both = stored.join(ev, key, "full")
+    has_event = F.col("_op").isNotNull()
+    is_delete = F.col("_op") == DELETE
+    take_image = has_event & ~is_delete
+    cols = [F.col(key)] + [
+        F.when(take_image, cast_text(F.col("_after")[n], t)).otherwise(F.col(n)).alias(n) for n, t in schema if n != key
+    ]
+    keep = F.col("_stored").isNotNull() | take_image
+    if deletes:
+        keep = keep & ~(has_event & is_delete)
+    else:
+        keep = keep & ~(is_delete & F.col("_stored").isNull())
+    return both.where(keep).select(*cols)
 
 
 def merge_columns(
