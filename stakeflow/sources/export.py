@@ -98,8 +98,15 @@ def read_lines(spark: SparkSession, path: str, schema: str, fmt: str = "json") -
 # ---------------------------------------------------------------- CSV with inferred types
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line and inferred column types; empty fields read as null."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    """CSV with a header line and inferred column types; empty fields read as null
+    and surrounding white space inside fields is kept."""
+    return (
+        spark.read.option("header", "true")
+        .option("inferSchema", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 # ---------------------------------------------------------------- JDBC
@@ -244,3 +251,17 @@ def load_with_receipt(df: DataFrame, path: str, target: str, pt: str, partition_
     return spark.createDataFrame(
         [(target, pt, "success", int(n))], "target string, pt string, status string, row_count bigint"
     )
+
+
+def write_graph_csv(df: DataFrame, path: str, element_col: str = "element") -> None:
+    """Write graph rows as unquoted CSV, one folder per element kind (nodes, edges,
+    companies, persons).  The rows must already be free of delimiters, quotes and
+    white space (see ``stakeflow.functions.text.strip_for_csv``)."""
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("quote", "")
+        .option("escape", "")
+        .partitionBy(element_col)
+        .csv(path)
+    )
