@@ -296,3 +296,33 @@ SELECT topic, kafka_partition, kafka_offset,
     AS VARCHAR) AS message
 FROM e
 """
+
+
+def _impacted_sql() -> str:
+    from stakeflow.plans.ownership_sql import OWNERSHIP_PATHS_CTE
+
+    events = EVENTS_CTE.strip()
+    assert events.startswith("WITH")
+    return OWNERSHIP_PATHS_CTE.rstrip() + ",\n" + events[len("WITH"):] + """
+, seeds0 AS (
+  SELECT DISTINCT CAST(v AS BIGINT) AS company_id FROM (
+    SELECT unnest([before['company_id'], after['company_id']]) AS v FROM kept
+    WHERE table_name IN ('shareholders', 'companies', 'company_tags', 'officers', 'disclosed_controllers'))
+  WHERE regexp_full_match(v, '[0-9]+') AND TRY_CAST(v AS BIGINT) > 0),
+tagged AS (
+  SELECT DISTINCT CAST(v AS BIGINT) AS company_id FROM (
+    SELECT unnest([before['company_id'], after['company_id']]) AS v FROM kept WHERE table_name = 'company_tags')
+  WHERE regexp_full_match(v, '[0-9]+') AND TRY_CAST(v AS BIGINT) > 0),
+held AS (
+  SELECT company_id FROM shareholders
+  WHERE ref_year = 2024 AND NOT deleted AND NOT is_history AND holder_kind = 2
+    AND holder_name_id IN (SELECT company_id FROM tagged)),
+seeds AS (SELECT company_id FROM seeds0 UNION SELECT company_id FROM held),
+on_path AS (
+  SELECT DISTINCT p.company_id FROM (SELECT company_id, unnest(nodes) AS node FROM paths) p
+  JOIN seeds s ON CAST(s.company_id AS VARCHAR) = p.node)
+SELECT company_id FROM seeds UNION SELECT company_id FROM on_path
+"""
+
+
+IMPACTED_COMPANIES_SQL = _impacted_sql()

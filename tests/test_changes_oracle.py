@@ -30,6 +30,7 @@ CASES = [
     ("mapped_load", changes.mapped_load_job, changes_sql.MAPPED_LOAD_SQL),
     ("export_typed", changes.export_typed_job, changes_sql.EXPORT_TYPED_SQL),
     ("encode_canal_messages", changes.encode_canal_messages_job, changes_sql.ENCODE_CANAL_MESSAGES_SQL),
+    ("impacted_companies", changes.impacted_companies_job, changes_sql.IMPACTED_COMPANIES_SQL),
 ]
 
 
