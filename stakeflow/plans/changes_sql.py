@@ -326,3 +326,43 @@ SELECT company_id FROM seeds UNION SELECT company_id FROM on_path
 
 
 IMPACTED_COMPANIES_SQL = _impacted_sql()
+
+_COMPANY_TEXT_COLUMNS = [
+    ("name", "name"), ("credit_code", "credit_code"), ("org_type", "org_type"), ("reg_status", "reg_status"),
+    ("reg_capital", "reg_capital"), ("entity_property", "CAST(entity_property AS VARCHAR)"),
+    ("display_mode", "CAST(display_mode AS VARCHAR)"), ("latest_source", "CAST(latest_source AS VARCHAR)"),
+    ("head_company_id", "CAST(head_company_id AS VARCHAR)"), ("province", "province"), ("city", "city"),
+    ("updated_at", "strftime(updated_at, '%Y-%m-%d %H:%M:%S')"),
+]
+
+UPSERT_CELLS_CTE = EVENTS_CTE + ", stored AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT reverse(CAST(company_id AS VARCHAR)) AS row_key, '{name}' AS cell, {expr} AS value FROM companies "
+    f"WHERE {expr} IS NOT NULL"
+    for name, expr in _COMPANY_TEXT_COLUMNS
+) + """),
+ev AS (
+  SELECT reverse(after['company_id']) AS row_key, e.key AS cell,
+         CASE WHEN lower(e.value) = 'null' THEN NULL ELSE e.value END AS value,
+         ts_ms, topic, kafka_partition, kafka_offset, pos
+  FROM (SELECT *, unnest(map_entries(after)) AS e FROM events WHERE table_name = 'companies' AND op <> 'DELETE')
+  WHERE e.key <> 'company_id' AND after['company_id'] IS NOT NULL),
+cells AS (
+  SELECT row_key, cell, value, 0 AS src, NULL AS ts_ms, NULL AS topic, NULL AS kafka_partition, NULL AS kafka_offset,
+         NULL AS pos FROM stored
+  UNION ALL SELECT row_key, cell, value, 1, ts_ms, topic, kafka_partition, kafka_offset, pos FROM ev),
+last AS (
+  SELECT row_key, cell, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, cell ORDER BY src DESC, ts_ms DESC NULLS LAST, topic DESC,
+                                 kafka_partition DESC, kafka_offset DESC, pos DESC) AS rn FROM cells)
+  WHERE rn = 1),
+table_cells AS (SELECT row_key, map_from_entries(list({'key': cell, 'value': value} ORDER BY cell)) AS cells
+                FROM last GROUP BY row_key)
+"""
+
+UPSERT_CELLS_SQL = UPSERT_CELLS_CTE + "SELECT row_key, cells FROM table_cells"
+
+READ_CELLS_SQL = UPSERT_CELLS_CTE + """
+SELECT k.company_id, CAST(to_json(t.cells) AS VARCHAR) AS json
+FROM (SELECT DISTINCT company_id FROM disclosed_controllers WHERE company_id IS NOT NULL) k
+JOIN table_cells t ON t.row_key = reverse(CAST(k.company_id AS VARCHAR))
+"""

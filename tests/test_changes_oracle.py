@@ -31,6 +31,8 @@ CASES = [
     ("export_typed", changes.export_typed_job, changes_sql.EXPORT_TYPED_SQL),
     ("encode_canal_messages", changes.encode_canal_messages_job, changes_sql.ENCODE_CANAL_MESSAGES_SQL),
     ("impacted_companies", changes.impacted_companies_job, changes_sql.IMPACTED_COMPANIES_SQL),
+    ("upsert_cells", changes.upsert_cells_job, changes_sql.UPSERT_CELLS_SQL),
+    ("read_cells", changes.read_cells_job, changes_sql.READ_CELLS_SQL),
 ]
 
 
