@@ -394,3 +394,49 @@ FROM ids i LEFT JOIN cur c ON c.id = i.id
 UNION ALL
 SELECT 'edge', holder_id, CAST(company_id AS VARCHAR), NULL, NULL, NULL, CAST(trunc(ratio, 6) AS DECIMAL(26,6)) FROM reg
 """
+
+REVOKE_UNLISTED_SQL = HOLDER_TAGS_SQL.replace(
+    "\nSELECT company_id, holder_id, direct, elig AND is_listed AND direct >= 0.05 AS is_major",
+    "\n, holder_tag_rows AS (\nSELECT company_id, holder_id, direct, elig AND is_listed AND direct >= 0.05 AS is_major",
+    1,
+) + """)
+SELECT company_id, holder_id,
+       is_major AND company_id IN (SELECT company_id FROM listed_filings WHERE NOT deleted) AS is_major, is_controlling
+FROM holder_tag_rows
+WHERE (is_major AND company_id IN (SELECT company_id FROM listed_filings WHERE NOT deleted)) OR is_controlling
+"""
+
+WRITE_SHARDED_SQL = LOOK_THROUGH_CTE + """
+SELECT company_id, holder_id, CAST(((company_id % 100) + 100) % 100 AS INTEGER) AS shard, total FROM look
+"""
+
+EXPORT_RELATION_GRAPH_SQL = RELATION_EDGES_SQL.replace(
+    "\nSELECT DISTINCT source_id, company_id AS target_id, relation, attribute FROM alle",
+    "\n, rel AS (\nSELECT DISTINCT source_id, company_id AS target_id, relation, attribute FROM alle",
+    1,
+) + """)
+, cnodes AS (
+  SELECT 'company' AS element, CAST(company_id AS VARCHAR) AS id, CAST(NULL AS VARCHAR) AS to_id,
+         CAST(NULL AS VARCHAR) AS relation, regexp_replace(name, '["'',\\s]', '', 'g') AS name,
+         CASE WHEN coalesce(contains(reg_status, '注销') AND NOT contains(reg_status, '未注销'), false) THEN 1
+              WHEN coalesce(contains(reg_status, '吊销'), false) THEN 2 ELSE 0 END AS status_code,
+         CAST(NULL AS VARCHAR) AS attribute
+  FROM companies),
+pnodes AS (
+  SELECT 'person' AS element, person_id AS id, CAST(NULL AS VARCHAR) AS to_id, CAST(NULL AS VARCHAR) AS relation,
+         regexp_replace(name, '["'',\\s]', '', 'g') AS name, CAST(NULL AS INTEGER) AS status_code,
+         CAST(NULL AS VARCHAR) AS attribute
+  FROM persons WHERE person_id IS NOT NULL),
+serve AS (
+  SELECT staff_id AS source_id, company_id AS target_id, CASE WHEN is_history THEN 'HIS_SERVE' ELSE 'SERVE' END AS relation,
+         coalesce(position, '') AS attribute
+  FROM officers WHERE NOT deleted AND staff_kind = 2 AND staff_id IS NOT NULL),
+graph_edges AS (SELECT * FROM rel UNION ALL SELECT * FROM serve),
+enodes AS (
+  SELECT 'edge', e.source_id, CAST(e.target_id AS VARCHAR), e.relation, NULL, CAST(NULL AS INTEGER),
+         regexp_replace(replace(e.attribute, ',', '，'), '["''\\s]', '', 'g')
+  FROM graph_edges e
+  WHERE e.source_id IN (SELECT id FROM cnodes UNION SELECT id FROM pnodes)
+    AND CAST(e.target_id AS VARCHAR) IN (SELECT id FROM cnodes))
+SELECT DISTINCT * FROM (SELECT * FROM cnodes UNION ALL SELECT * FROM pnodes UNION ALL SELECT * FROM enodes)
+"""
