@@ -126,7 +126,7 @@ def actual_controllers(
     rest = comps.join(disclosed_ids, "company_id", "left_anti")
     holders = look.where(~is_self_row(look)).join(rest, "company_id")
     ends = holders.where("is_end")
-    top = ends.groupBy("company_id").agg(F.max("total").alias("max_total"), F.count(F.lit(1)).alias("_n_all"))
+    top = ends.groupBy("company_id").agg(F.max("total").alias("max_total"))
     cands = (
         ends.join(top, "company_id")
         .where((F.col("total") == F.col("max_total")) & (F.col("max_total") >= F.lit(threshold)))
