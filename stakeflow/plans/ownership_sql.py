@@ -440,3 +440,12 @@ enodes AS (
     AND CAST(e.target_id AS VARCHAR) IN (SELECT id FROM cnodes))
 SELECT DISTINCT * FROM (SELECT * FROM cnodes UNION ALL SELECT * FROM pnodes UNION ALL SELECT * FROM enodes)
 """
+
+BENEFICIARY_COUNTS_SQL = LOOK_THROUGH_CTE + """
+, ben AS (SELECT * FROM look WHERE holder_kind = 'person' AND is_end AND total >= 0.25),
+ents AS (SELECT CAST(company_id AS VARCHAR) AS entity_id FROM companies UNION SELECT person_id FROM persons),
+pc AS (SELECT CAST(company_id AS VARCHAR) AS entity_id, count(DISTINCT holder_id) AS n FROM ben GROUP BY 1),
+pp AS (SELECT holder_id AS entity_id, count(DISTINCT company_id) AS n FROM ben GROUP BY 1)
+SELECT e.entity_id, coalesce(pc.n, 0) AS beneficiaries, coalesce(pp.n, 0) AS companies
+FROM ents e LEFT JOIN pc ON pc.entity_id = e.entity_id LEFT JOIN pp ON pp.entity_id = e.entity_id
+"""
