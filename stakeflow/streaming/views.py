@@ -23,7 +23,15 @@ from stakeflow.operators import ownership as own
 from stakeflow.operators import relations as rel
 from stakeflow.runtime import materialize
 from stakeflow.sources.tables import Tables, schema_pairs
-from stakeflow.streaming.state import VersionStore, apply_ordered, current_rows, initial_state
+from stakeflow.streaming.state import (
+    BUCKET,
+    STATE_BUCKETS,
+    VersionStore,
+    apply_ordered,
+    bucket_of,
+    current_rows,
+    initial_state,
+)
 
 CANAL_TOPICS = ["ods.equity.binlog", "ods.company.binlog", "ods.staff.binlog"]
 TABLE_KEYS = {
@@ -76,21 +84,30 @@ class LiveOwnership:
     outputs are versioned below ``state_root`` by batch id.
     """
 
-    def __init__(self, spark: SparkSession, base: str, state_root: str, view: str = "look_through", year: int = 2024):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        state_root: str,
+        view: str = "look_through",
+        year: int = 2024,
+        buckets: int = STATE_BUCKETS,
+    ):
         if view not in VIEWS:
             raise ValueError(f"unknown view {view!r}")
+        self.buckets = buckets
         self.spark = spark
         self.base = Tables(spark, base)
-        self.store = VersionStore(spark, state_root)
+        self.store = VersionStore(spark, state_root, buckets)
         self.view = view
         self.year = year
         self.tables = list(TABLE_KEYS) if view != "mirror" else ["shareholders"]
 
     # -------------------------------------------------------------- state
 
-    def table_state(self, name: str, before: int | None) -> DataFrame:
-        prev = self.store.latest(f"in_{name}", before)
-        return prev if prev is not None else initial_state(getattr(self.base, name))
+    def table_state(self, name: str, before: int | None, buckets: list[int] | None = None) -> DataFrame:
+        base = initial_state(getattr(self.base, name))
+        return self.store.read_buckets(f"in_{name}", before, base, TABLE_KEYS[name], buckets)
 
     def current_tables(self, before: int | None) -> dict[str, DataFrame]:
         out = {n: current_rows(self.table_state(n, before)) for n in self.tables}
@@ -98,14 +115,32 @@ class LiveOwnership:
             out[static] = getattr(self.base, static)
         return out
 
-    def output(self, before: int | None = None) -> DataFrame:
+    @property
+    def out_key(self) -> str:
+        return "target_id" if self.view == "relation_edges" else "company_id"
+
+    def _ensure_initial_output(self) -> None:
+        """Compute the view over the stored tables once, before the first batch."""
+        if self.view == "mirror" or self.store.versions(self.view):
+            return
+        full = self.compute(self.current_tables(-1), None)
+        self.store.write_buckets(
+            self.view, -1, full.withColumn(BUCKET, bucket_of(F.col(self.out_key), self.buckets)), list(range(self.buckets))
+        )
+
+    def _output_base(self) -> DataFrame:
+        return self.spark.read.parquet(self.store.path(self.view, -1)).drop(BUCKET).where(F.lit(False))
+
+    def output(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The newest complete output (before a batch id, if given)."""
         if self.view == "mirror":
             return self.current_tables(before)["shareholders"]
-        prev = self.store.latest(self.view, before)
-        if prev is not None:
-            return prev
-        return self.compute(self.current_tables(None if before is None else -1), None)
+        self._ensure_initial_output()
+        return self.store.read_buckets(self.view, before, self._output_base(), self.out_key, buckets)
+
+    def _buckets_of(self, df: DataFrame, key: str) -> list[int]:
+        """Distinct state buckets of the keys in ``df`` (at most the bucket count)."""
+        return sorted(r[0] for r in df.select(bucket_of(F.col(key), self.buckets)).distinct().collect())
 
     # -------------------------------------------------------------- recompute
 
@@ -174,35 +209,44 @@ class LiveOwnership:
 
         Derived views drop updates that only touch ``updated_at`` before
         applying the batch, so such updates neither change the inputs nor make
-        a company dirty; the mirror view applies every event.
+        a company dirty; the mirror view applies every event.  State is kept
+        in hash buckets of the table key and only the buckets a batch touches
+        are rewritten, for the inputs and for the output alike.
         """
+        self._ensure_initial_output()
         events = ch.decode_canal(ch.distinct_records(records, CANAL_TOPICS))
         if self.view != "mirror":
             events = ch.drop_touch_updates(events)
         events = materialize(events.where(F.col("table_name").isin(self.tables)))
         touched = {r.table_name for r in events.select("table_name").distinct().collect()}
-        prev_output = None if self.view == "mirror" else self.output(before=batch_id)
         for name in self.tables:
             if name not in touched:
                 continue
-            state = self.table_state(name, batch_id)
-            new_state = apply_ordered(
-                state, events.where(F.col("table_name") == name), TABLE_KEYS[name], schema_pairs(name)
+            key = TABLE_KEYS[name]
+            schema = schema_pairs(name)
+            table_events = events.where(F.col("table_name") == name)
+            bks = self._buckets_of(mg.keyed_events(table_events, key, dict(schema)[key]), "_key")
+            new_state = apply_ordered(self.table_state(name, batch_id, bks), table_events, key, schema)
+            self.store.write_buckets(
+                f"in_{name}", batch_id, new_state.withColumn(BUCKET, bucket_of(F.col(key), self.buckets)), bks
             )
-            self.store.write(f"in_{name}", batch_id, new_state)
         if self.view == "mirror" or not touched:
             return
         t = self.current_tables(batch_id + 1)
         dirty = materialize(self.dirty_companies(events, t))
-        fresh = self.compute(t, dirty)
-        key = "target_id" if self.view == "relation_edges" else "company_id"
+        key = self.out_key
         dirty_k = dirty.withColumnRenamed("company_id", key)
-        new_output = mg.replace_groups(prev_output, fresh, dirty_k, key)
+        out_bks = self._buckets_of(dirty_k, key)
+        prev = self.output(before=batch_id, buckets=out_bks)
+        fresh = self.compute(t, dirty)
+        new_output = mg.replace_groups(prev, fresh, dirty_k, key)
         if self.view == "relation_edges":
-            before_rows = prev_output.join(dirty_k, key, "left_semi").select(*prev_output.columns)
-            diff = mg.row_diff(before_rows, fresh.select(*prev_output.columns))
+            before_rows = prev.join(dirty_k, key, "left_semi").select(*prev.columns)
+            diff = mg.row_diff(before_rows, fresh.select(*prev.columns))
             self.store.write("relation_changes", batch_id, diff)
-        self.store.write(self.view, batch_id, new_output)
+        self.store.write_buckets(
+            self.view, batch_id, new_output.withColumn(BUCKET, bucket_of(F.col(key), self.buckets)), out_bks
+        )
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None, query_name: str | None = None):
         """Run over a stream of log records with a checkpoint; ``trigger`` as in

@@ -183,3 +183,22 @@ def test_merge_columns_new_null_overwrites(spark):
     got = sorted(map(tuple, mg.merge_columns(tgt, events, "company_id", schema, ["name", "reg_status"]).collect()), key=lambda r: r[0])
     assert got[0] == (1, None, None, "cc", None)
     assert got[1][:4] == (2, "m", None, None) and got[1][4] is not None
+
+
+def test_bucketed_versions_replace_only_touched_buckets(spark, scratch):
+    from stakeflow.streaming.state import BUCKET, VersionStore, bucket_of
+
+    store = VersionStore(spark, scratch, buckets=4)
+    base = spark.createDataFrame([(k, f"v{k}") for k in range(20)], "k bigint, v string")
+    rows = base.withColumn(BUCKET, bucket_of(F.col("k"), 4))
+    buckets = {r.k: r[BUCKET] for r in rows.collect()}
+    b_first = buckets[0]
+    # Version 0 rewrites the first key's bucket with new values; version 1 empties it.
+    changed = rows.where(F.col(BUCKET) == b_first).withColumn("v", F.lit("new"))
+    store.write_buckets("t", 0, changed, [b_first])
+    got0 = {r.k: r.v for r in store.read_buckets("t", None, base, "k").collect()}
+    assert got0 == {k: ("new" if buckets[k] == b_first else f"v{k}") for k in range(20)}
+    store.write_buckets("t", 1, changed.where(F.lit(False)), [b_first])
+    got1 = {r.k: r.v for r in store.read_buckets("t", None, base, "k").collect()}
+    assert got1 == {k: f"v{k}" for k in range(20) if buckets[k] != b_first}
+    assert {r.k for r in store.read_buckets("t", 1, base, "k", [b_first]).collect()} == {k for k in range(20) if buckets[k] == b_first}
