@@ -9,10 +9,9 @@ shingles is at least 0.8; a class is everything that links connect.
    1 in 10,000.
 3. In each group of candidates every member is compared with one *hub* only
    (the member that meets most others), on the exact sets.
-4. If x is not linked to hub h, then any y linked to x differs from h in some
-   shingle in which x differs from h too.  So the groups of the next round are
-   the nodes sharing such a shingle.  The rounds end when no group holds an
-   unlinked member; no link is lost and no group is ever paired with itself.
+4. Members not linked to their hub are then compared with all others that
+   share it.  Tasks do that for one block of sets against another, as a matrix
+   product, and only pass on the links.
 """
 
 from __future__ import annotations
@@ -32,6 +31,10 @@ SIMILARITY = 0.8
 BAND_ROWS = 4
 RECALL = 0.9999
 
+BLOCK_SHINGLES = 2_000_000
+BLOCK_SETS = 1_000
+COLUMNS = 8_192
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -114,15 +117,10 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: floa
     ).select("node", "text")
     sets = materialize(texts.mapInArrow(_shingle_sets, "node binary, n int, shingles binary").dropDuplicates(["node"]))
     links = _links(groups, sets, similarity)
-    if links is None:
-        roots = nodes.select("node").distinct().withColumn("class_node", F.col("node"))
-    else:
-        roots = (
-            nodes.select("node").distinct().join(connected_components(links), "node", "left")
-            .select("node", F.coalesce("root", "node").alias("class_node"))
-        )
     counted = nodes.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    joined = materialize(counted.join(roots, "node"))
+    joined = materialize(
+        counted.join(connected_components(links), "node", "left").withColumn("class_node", F.coalesce("root", "node"))
+    )
     sizes = joined.groupBy("class_node").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
     return nodes, joined.select("node", "class_node").join(sizes, "class_node")
 
@@ -187,35 +185,11 @@ def _shared(rows: DataFrame) -> DataFrame:
     return materialize(rows.join(sizes, "bucket"))
 
 
-def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """All links ``(a, b)`` needed to connect linked nodes, round by round."""
-    found, tried = None, None
-    while True:
-        pairs = _hub_pairs(groups)
-        if tried is not None:
-            pairs = pairs.join(tried, ["node", "hub"], "left_anti")
-        compared, seen = materialize(
-            _compare(pairs, sets, similarity),
-            {"pairs": F.count("*"), "apart": F.count_if(~F.col("linked"))},
-        )
-        if seen["pairs"]:
-            new = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-            found = new if found is None else found.unionByName(new)
-            done = compared.select("node", "hub")
-            tried = done if tried is None else tried.unionByName(done)
-        if not seen["apart"]:
-            return found
-        hubs = compared.groupBy("hub").agg(F.bool_or(~F.col("linked")).alias("apart")).where("apart").select("hub")
-        differing = compared.join(hubs, "hub").select(
-            "node", "linked", F.explode("differing").alias("shingle"), "hub"
-        )
-        rows = differing.select("node", "linked", F.xxhash64("hub", "shingle").alias("bucket"))
-        # A group without an unlinked member is connected through its hub already.
-        sizes = (
-            rows.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_and("linked").alias("whole"))
-            .where("size > 1 and not whole").select("bucket", "size")
-        )
-        groups = materialize(rows.select("bucket", "node").join(sizes, "bucket"))
+def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links ``(a, b)`` needed to connect linked nodes."""
+    compared = materialize(_compare(_hub_pairs(groups), sets, similarity))
+    direct = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return direct.unionByName(_links_beside_hubs(compared, sets, similarity))
 
 
 def _hub_pairs(groups: DataFrame) -> DataFrame:
@@ -229,7 +203,7 @@ def _hub_pairs(groups: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Exact comparison: whether linked, and the shingles that only one side has."""
+    """Exact comparison of each node with its hub: ``node, hub, linked``."""
     near = (
         pairs.join(sets, "node")
         .join(sets.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("other")), "hub")
@@ -238,22 +212,72 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, differing = [], []
+            linked = []
             for x, y in zip(batch.column("shingles"), batch.column("other")):
                 a, b = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                apart = np.setxor1d(a, b, assume_unique=True)
-                both = (len(a) + len(b) - len(apart)) // 2
-                linked.append(both >= similarity * (both + len(apart)))
-                differing.append(apart.view(np.int64))
-            sizes = np.concatenate([[0], np.cumsum([len(x) for x in differing])]).astype(np.int32)
-            flat = np.concatenate(differing) if differing else np.zeros(0, np.int64)
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(both >= similarity * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("hub"), pa.array(linked, pa.bool_()),
-                 pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))],
-                names=["node", "hub", "linked", "differing"],
+                [batch.column("node"), batch.column("hub"), pa.array(linked, pa.bool_())],
+                names=["node", "hub", "linked"],
             )
 
-    return near.mapInArrow(compare, "node binary, hub binary, linked boolean, differing array<bigint>")
+    return near.mapInArrow(compare, "node binary, hub binary, linked boolean")
+
+
+def _links_beside_hubs(compared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of the nodes that aren't linked to their hub with others of that hub."""
+    members = compared.join(sets, "node")
+    # Blocks bound what a task holds, by shingles and by sets.
+    blocks = (
+        compared.join(sets.select("node", "n"), "node").groupBy("hub")
+        .agg(F.count("*").alias("size"), F.bool_and("linked").alias("whole"), F.sum("n").alias("shingles_"))
+        .where("size > 1 and not whole")
+        .select("hub", F.greatest(F.ceil(F.col("shingles_") / BLOCK_SHINGLES), F.ceil(F.col("size") / BLOCK_SETS)).cast("int").alias("blocks"))
+    )
+    members = members.join(blocks, "hub")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asks = members.where("not linked").select("hub", own.alias("x"), every.alias("y"), F.lit(True).alias("asks"), "node", "shingles")
+    rest = members.select("hub", every.alias("x"), own.alias("y"), F.lit(False).alias("asks"), "node", "shingles")
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        nodes = table.column("node").to_pylist()
+        found = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+        pairs = similar_pairs([found[i] for i in left], [found[i] for i in right], similarity)
+        links = [(nodes[left[i]], nodes[right[j]]) for i, j in pairs if nodes[left[i]] != nodes[right[j]]]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.binary()), "b": pa.array([x[1] for x in links], pa.binary())})
+
+    return asks.unionByName(rest).groupBy("hub", "x", "y").applyInArrow(compare, "a binary, b binary")
+
+
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Pairs ``(i, j)`` of sets with at least this Jaccard similarity, exactly."""
+    if not left or not right:
+        return np.zeros((0, 2), np.int64)
+    flat = [np.concatenate(x) for x in (left, right)]
+    row = [np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (left, right)]
+    common = np.intersect1d(*flat)
+    both = np.zeros((len(left), len(right)), np.float32)
+    spots = []
+    for side in (0, 1):
+        at = np.minimum(np.searchsorted(common, flat[side]), max(len(common) - 1, 0))
+        here = common[at] == flat[side] if len(common) else np.zeros(len(at), bool)
+        order = np.argsort(at[here], kind="stable")
+        spots.append((at[here][order], row[side][here][order]))
+    for first in range(0, len(common), COLUMNS):
+        parts = []
+        for side, sets in enumerate((left, right)):
+            at, owner = spots[side]
+            a, b = np.searchsorted(at, [first, first + COLUMNS])
+            part = np.zeros((len(sets), min(COLUMNS, len(common) - first)), np.float32)
+            part[owner[a:b], at[a:b] - first] = 1
+            parts.append(part)
+        both += parts[0] @ parts[1].T
+    size = [np.array([len(s) for s in x], np.float32) for x in (left, right)]
+    return np.argwhere((both > 0) & (both >= similarity * (size[0][:, None] + size[1][None, :] - both)))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
