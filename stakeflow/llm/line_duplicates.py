@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.runtime import materialize
+
 WHITE = " \t\n\x0b\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -45,6 +47,7 @@ def drop_repeated_lines(
         # Two 64-bit hashes: a false match is out of the question for any number of lines.
         .select("id", "text_key", "pos", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     )
+    lines = materialize(lines)
     repeated = (
         lines.groupBy("h", "g", "id").agg(F.lit(1).alias("one"))
         .groupBy("h", "g").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
