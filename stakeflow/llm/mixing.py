@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm import wordhash
-from stakeflow.llm.wordsets import SparseRows, collect_word_sets, distinct_words, sample_rows
+from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_rows
 from stakeflow.runtime import materialize
 
 MAX_EXAMPLES = 500
@@ -38,8 +38,11 @@ class DomainModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        return _softmax(_evidence(SparseRows(*distinct_words(texts), self.features), self.weights))
+    def membership(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of words of each text, and its probability per domain."""
+        hashes, rows = wordhash.words(*wordhash.utf8(texts))
+        found = SparseRows.of_texts(hashes, rows, self.features)
+        return np.diff(rows), _softmax(_evidence(found, self.weights)) if self.domains else np.zeros((len(texts), 0))
 
 
 def fit_domains(
@@ -89,11 +92,12 @@ def membership(model: DomainModel, text: Column) -> Column:
 
     @F.arrow_udf("struct<tokens:bigint, domains:array<double>>")
     def member(texts: pa.Array) -> pa.Array:
-        p = model.posteriors(texts)
-        _, rows = wordhash.words(*wordhash.utf8(texts))
+        parts = [model.membership(x) for x in wordhash.text_pieces(texts)]
+        tokens = np.concatenate([np.zeros(0, np.int64), *[x[0] for x in parts]])
+        p = np.concatenate([np.zeros((0, len(model.domains))), *[x[1] for x in parts]])
         ends = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * p.shape[1])
         return pa.StructArray.from_arrays(
-            [pa.array(np.diff(rows), pa.int64()), pa.ListArray.from_arrays(ends, pa.array(p.ravel()))],
+            [pa.array(tokens, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(p.ravel()))],
             names=["tokens", "domains"],
         )
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.llm.wordsets import SparseRows, collect_word_sets, distinct_words, sample_rows
+from stakeflow.llm import wordhash
+from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_rows
 
 MAX_EXAMPLES = 6_000
 """Rows taken of confirmed toxic, confirmed clean and unlabelled texts each, about."""
@@ -36,8 +37,8 @@ class ToxicityModel:
     shift: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        words, ends = distinct_words(texts)
-        total = SparseRows(words, ends, self.features).dot(self.weights) + self.bias
+        found = SparseRows.of_texts(*wordhash.words(*wordhash.utf8(texts)), self.features)
+        total = found.dot(self.weights) + self.bias
         return _sigmoid(self.slope * total + self.shift)
 
 
@@ -149,6 +150,6 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts), pa.float64())
+        return pa.array(np.concatenate([np.zeros(0), *map(model.scores, wordhash.text_pieces(texts))]))
 
     return score(text)

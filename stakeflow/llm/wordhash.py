@@ -55,6 +55,12 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         first = last
 
 
+def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``pieces`` of a single column."""
+    for part in pieces(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        yield part.column(0)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string column and the n + 1 offsets of its rows (null: empty)."""
     if column.null_count:

@@ -57,6 +57,15 @@ class SparseRows:
         self.row = np.repeat(np.arange(self.n), np.diff(ends))[here]
         self.count = np.bincount(self.row, minlength=self.n)
 
+    @classmethod
+    def of_texts(cls, hashes: np.ndarray, rows: np.ndarray, features: np.ndarray) -> SparseRows:
+        """The same from all words of the texts, repeats included."""
+        found = cls(hashes, rows, features)
+        once = np.unique(found.row * max(found.m, 1) + found.column)
+        found.row, found.column = once // max(found.m, 1), once % max(found.m, 1)
+        found.count = np.bincount(found.row, minlength=found.n)
+        return found
+
     @classmethod
     def of(cls, sets: list[np.ndarray], features: np.ndarray) -> SparseRows:
         ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
