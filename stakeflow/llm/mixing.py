@@ -129,7 +129,8 @@ def mix_to_targets(
     steps: list[np.ndarray] = []
     start = 1.0
     if goals.sum() > 0:
-        small = materialize(docs.select(membership(model, text).alias("m")).where("m.tokens > 0"))
+        # Filtered after writing, or the texts would be read once for the filter and once for the result.
+        small = materialize(docs.select(membership(model, text).alias("m"))).where("m.tokens > 0")
         start, steps = _solve(small, goals / goals.sum(), total_tokens, min_rate)
     member = F.col(f"`{mixed}`")
     with_member = docs.withColumn(mixed, membership(model, text))
