@@ -182,5 +182,8 @@ def _solve(small: DataFrame, shares: np.ndarray, total: float | None, least: flo
     now = size * start
     while np.abs(now - goal).sum() > TOLERANCE * total and len(steps) < MAX_STEPS:
         steps.append((now - goal) / np.maximum(size, 1e-9))
-        now = sums(_rate(F.col("m.domains"), start, steps, least))
+        before, now = now, sums(_rate(F.col("m.domains"), start, steps, least))
+        # With a lowest rate the targets may be out of reach; then the sums come to rest beside them.
+        if np.abs(now - before).sum() <= TOLERANCE / 10 * total:
+            break
     return start, steps

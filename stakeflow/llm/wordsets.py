@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stakeflow.llm import wordhash
 
+BLOCK_ROWS = 500
+
 
 def sample_rows(docs: DataFrame, by: Column, wanted: int, total: int) -> DataFrame:
     """About ``wanted`` of ``total`` rows, chosen by a hash of ``by``: always the same ones."""
@@ -68,8 +70,18 @@ class SparseRows:
 
     @classmethod
     def of(cls, sets: list[np.ndarray], features: np.ndarray) -> SparseRows:
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
-        return cls(np.concatenate(sets) if sets else np.zeros(0, np.uint64), ends, features)
+        """The same from one array per row, some rows at a time."""
+        found = cls(np.zeros(0, np.uint64), np.zeros(1, np.int64), features)
+        found.n = len(sets)
+        columns, rows = [found.column.astype(np.int32)], [found.row.astype(np.int32)]
+        for first in range(0, len(sets), BLOCK_ROWS):
+            block = sets[first : first + BLOCK_ROWS]
+            part = cls(np.concatenate(block), np.concatenate([[0], np.cumsum([len(x) for x in block])]), features)
+            columns.append(part.column.astype(np.int32))
+            rows.append((part.row + first).astype(np.int32))
+        found.column, found.row = np.concatenate(columns), np.concatenate(rows)
+        found.count = np.bincount(found.row, minlength=found.n)
+        return found
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], minlength=self.n)
