@@ -216,7 +216,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             for x, y in zip(batch.column("shingles"), batch.column("other")):
                 a, b = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(both >= similarity * (len(a) + len(b) - both))
+                linked.append(_similar(both, len(a) + len(b) - both, similarity))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("hub"), pa.array(linked, pa.bool_())],
                 names=["node", "hub", "linked"],
@@ -276,8 +276,13 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: f
             part[owner[a:b], at[a:b] - first] = 1
             parts.append(part)
         both += parts[0] @ parts[1].T
-    size = [np.array([len(s) for s in x], np.float32) for x in (left, right)]
-    return np.argwhere((both > 0) & (both >= similarity * (size[0][:, None] + size[1][None, :] - both)))
+    size = [np.array([len(s) for s in x], np.float64) for x in (left, right)]
+    return np.argwhere((both > 0) & _similar(both, size[0][:, None] + size[1][None, :] - both, similarity))
+
+
+def _similar(both, either, similarity: float):
+    """Whether the shared part is large enough; rounding doesn't count against it."""
+    return both >= similarity * either - 1e-6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
