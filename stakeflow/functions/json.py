@@ -26,6 +26,13 @@ def parse_text_map(c) -> Column:
     return F.from_json(quote_numbers(c), "map<string,string>")
 
 
+def parse_struct(c, schema: str) -> Column:
+    """A JSON object as a struct with text kept as written; null for malformed text,
+    where Spark alone would give a struct of nulls."""
+    parsed = F.from_json(quote_numbers(c), schema + ", _malformed string", {"columnNameOfCorruptRecord": "_malformed"})
+    return F.when(parsed["_malformed"].isNull(), parsed)
+
+
 LENIENT_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowComments": "true",

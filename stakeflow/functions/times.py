@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ TIME_FORMATS = [
 ]
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal.  Spark would read a Python datetime in the
+    zones of the process and the session; text goes through neither."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_wall_time(c) -> Column:
     """Text in one of the accepted shapes as a zone-free timestamp; a bare date
     means midnight.  Zero dates and unparsable text give null."""

@@ -62,7 +62,8 @@ def decode_canal(records: DataFrame) -> DataFrame:
         F.col("m.old").alias("old"),
         F.posexplode("m.data").alias("pos", "row"),
     )
-    old_i = F.element_at(F.col("old"), F.col("pos") + 1)
+    # A message may list fewer before images than rows; then nothing is known to have changed.
+    old_i = F.try_element_at(F.col("old"), F.col("pos") + 1)
     overlaid = F.transform_values(
         "row",
         lambda k, v: F.when(F.coalesce(F.map_contains_key(old_i, k), F.lit(False)), old_i[k]).otherwise(v),

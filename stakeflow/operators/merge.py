@@ -6,6 +6,8 @@ table as a DataFrame, and a writer stores it as a new version.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,13 @@ def cast_text(c: Column, dtype: str) -> Column:
     return c.try_cast(dtype)
 
 
-def keyed_events(events: DataFrame, key: str, key_type: str = "bigint") -> DataFrame:
+def keyed_events(events: DataFrame, key: str, key_type: str = "bigint", free_old_keys: bool = True) -> DataFrame:
     """Events with ``_key``: the table key of the current image.
 
-    An UPDATE whose before image names another key also yields a DELETE of
-    that old key at the same position in the order, so a moved row leaves
-    nothing behind.  One pass over the events: each event explodes into its
+    With ``free_old_keys`` an UPDATE whose before image names another key also
+    yields a DELETE of that old key at the same position in the order, so a
+    moved row leaves nothing behind.  Merges that only take images in must
+    turn it off, or the move would hide the old key's own last image.  One pass over the events: each event explodes into its
     one or two keyed entries.
     """
     cur_key = current_image()[key].try_cast(key_type)
@@ -39,6 +42,8 @@ def keyed_events(events: DataFrame, key: str, key_type: str = "bigint") -> DataF
         F.struct(cur_key.alias("k"), F.col("op").alias("o")),
         F.when(moved, F.struct(old_key.alias("k"), F.lit(DELETE).alias("o"))),
     )
+    if not free_old_keys:
+        return events.withColumn("_key", cur_key).where(F.col("_key").isNotNull())
     others = [c for c in events.columns if c != "op"]
     return (
         events.select(*others, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
@@ -83,7 +88,8 @@ def upsert_rows(target: DataFrame, events: DataFrame, key: str, schema: list[tup
     A key whose last event is a DELETE keeps its stored row: deletes are not
     applied by this operator.
     """
-    return _merge_latest(target, latest_events(keyed_events(events, key)), key, schema, deletes=False)
+    latest = latest_events(keyed_events(events, key, free_old_keys=False))
+    return _merge_latest(target, latest, key, schema, deletes=False)
 
 
 def _merge_latest(target: DataFrame, latest: DataFrame, key: str, schema: list[tuple[str, str]], deletes: bool) -> DataFrame:
@@ -121,7 +127,7 @@ def merge_columns(
     column tells matched keys from new ones, so a new null still overwrites.
     """
     images = events.where(F.col("op") != DELETE)
-    latest = latest_events(keyed_events(images, key)).select(
+    latest = latest_events(keyed_events(images, key, free_old_keys=False)).select(
         F.col("_key").alias(key), F.lit(True).alias("_img"), F.col("after").alias("_after")
     )
     stored = target.select(*[n for n, _ in schema]).withColumn("_stored", F.lit(True))
@@ -260,7 +266,10 @@ def roll_forward(df: DataFrame, keys: list[str], from_year: int, to_year: int,
     if live is not None:
         src = src.where(live)
     first = src.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), F.col(id_col)).alias("_r")).select("_r.*")
-    copies = first.join(target.select(*keys).distinct(), keys, "left_anti")
+    # Null equals null here: a holding without a holder id isn't copied twice either.
+    there = target.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    copies = first.join(there, reduce(lambda a, b: a & b, same), "left_anti")
     copies = copies.withColumn(year_col, F.lit(to_year)).withColumn(id_col, F.lit(None).cast("bigint"))
     return target.unionByName(copies.select(*df.columns))
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.functions.entities import is_company_id
-from stakeflow.functions.json import parse_text_map, quote_numbers
-from stakeflow.functions.times import millis_to_text
+from stakeflow.functions.json import parse_struct, parse_text_map
+from stakeflow.functions.times import millis_to_text, wall_time
 
 NONE_TEXT = "无"
 OTHER_STATUS = "其他"
@@ -91,7 +91,7 @@ def nested_parties(df: DataFrame, col: str = "model_parse") -> DataFrame:
     give empty arrays.  Prices skip blanks, so they need not line up with
     winners.
     """
-    m = F.from_json(quote_numbers(F.col(col)), MODEL_SCHEMA)
+    m = parse_struct(F.col(col), MODEL_SCHEMA)
     rows = df.select("*", m.alias("_m")).where(F.col("_m").isNotNull())
     actions = F.flatten(F.transform(F.coalesce("_m.parties", F.array()), lambda p: F.coalesce(p["action"], F.array())))
     buyers = F.flatten(F.transform(actions, lambda a: F.transform(F.coalesce(a["client"], F.array()), lambda c: c["name"])))
@@ -106,7 +106,7 @@ def nested_parties(df: DataFrame, col: str = "model_parse") -> DataFrame:
 def listed_parties(df: DataFrame, col: str = "rule_parse") -> DataFrame:
     """Buyers (split on 、) and winners (split on ;) of the rule extraction, trimmed,
     in order, with invalid names dropped."""
-    m = F.from_json(quote_numbers(F.col(col)), RULE_SCHEMA)
+    m = parse_struct(F.col(col), RULE_SCHEMA)
     rows = df.select("*", m.alias("_r")).where(F.col("_r").isNotNull())
 
     def split_all(arr: Column, sep: str) -> Column:
@@ -159,8 +159,8 @@ def merge_tenders(base: DataFrame, companies: DataFrame, areas: DataFrame | None
     pointer.  Deleted notices give no record.
     """
     live = base.where(~F.col("deleted"))
-    m = F.from_json(quote_numbers(F.col("model_parse")), MODEL_SCHEMA)
-    r = F.from_json(quote_numbers(F.col("rule_parse")), RULE_SCHEMA)
+    m = parse_struct(F.col("model_parse"), MODEL_SCHEMA)
+    r = parse_struct(F.col("rule_parse"), RULE_SCHEMA)
     rows = live.select("*", m.alias("_m"), r.alias("_r"))
     model = nested_parties(rows.where(F.col("_m").isNotNull()).select("tender_id", "model_parse")).select(
         "tender_id", F.col("buyers").alias("m_buyers"), F.col("winners").alias("m_winners"), "winner_prices"
@@ -277,11 +277,11 @@ def user_tags(actions: DataFrame, as_of=None, since=None, until=None, keys: list
     """
     rows = actions
     if as_of is not None:
-        rows = rows.where(F.col("updated") <= F.lit(as_of).cast("timestamp_ntz"))
+        rows = rows.where(F.col("updated") <= wall_time(as_of))
     if since is not None:
-        rows = rows.where(F.col("updated") >= F.lit(since).cast("timestamp_ntz"))
+        rows = rows.where(F.col("updated") >= wall_time(since))
     if until is not None:
-        rows = rows.where(F.col("updated") < F.lit(until).cast("timestamp_ntz"))
+        rows = rows.where(F.col("updated") < wall_time(until))
     order = F.col("action") == "order"
     paid = order & (F.col("order_status") == PAID) & (F.col("amount") > 0)
     unpaid = order & F.col("order_status").isNotNull() & ~F.col("order_status").isin(PAID, CANCELLED)

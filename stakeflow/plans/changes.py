@@ -207,7 +207,7 @@ def replace_groups_job(spark: SparkSession, base: str) -> DataFrame:
 def mapped_load(target: DataFrame, events: DataFrame) -> DataFrame:
     """Keyed load of tag changes: rows of listing profile_tag only, removed when the
     last event deletes them or flags them deleted, with a derived closed flag."""
-    latest = mg.latest_events(mg.keyed_events(events, "tag_row_id"))
+    latest = mg.latest_events(mg.keyed_events(events, "tag_row_id", free_old_keys=False))
     kept = target.select(*[n for n, _ in TAG_SCHEMA]).join(
         latest.select(F.col("_key").alias("tag_row_id")), "tag_row_id", "left_anti"
     )

@@ -193,11 +193,7 @@ _LAST_BY_KEY = """
 , keyed AS (
   SELECT TRY_CAST((CASE WHEN op = 'DELETE' THEN before ELSE after END)['{key}'] AS BIGINT) AS k, op, after,
          ts_ms, topic, kafka_partition, kafka_offset, pos
-  FROM ev
-  UNION ALL
-  SELECT TRY_CAST(before['{key}'] AS BIGINT), 'DELETE', after, ts_ms, topic, kafka_partition, kafka_offset, pos
-  FROM ev WHERE op = 'UPDATE' AND TRY_CAST(before['{key}'] AS BIGINT) IS NOT NULL
-    AND TRY_CAST(before['{key}'] AS BIGINT) IS DISTINCT FROM TRY_CAST(after['{key}'] AS BIGINT)),
+  FROM ev),
 last AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY k ORDER BY ts_ms DESC, topic DESC, kafka_partition DESC,

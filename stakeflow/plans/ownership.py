@@ -289,7 +289,7 @@ def rebuild_ownership_job(spark: SparkSession, base: str) -> DataFrame:
 
     o = OwnershipInputs(spark, base)
     t = o.t
-    events = ch.drop_touch_updates(canal_events(t))
+    events = canal_events(t)
     tables = {
         name: mg.apply_changes(getattr(t, name), events.where(F.col("table_name") == name), key, schema_pairs(name))
         for name, key in TABLE_KEYS.items()

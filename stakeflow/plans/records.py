@@ -12,7 +12,7 @@ from stakeflow.functions import text as tx
 from stakeflow.functions.entities import is_entity_id, is_valid_name
 from stakeflow.functions.json import LENIENT_OPTIONS
 from stakeflow.functions.numbers import compact_percent, truncate
-from stakeflow.functions.times import epoch_seconds, parse_wall_time
+from stakeflow.functions.times import epoch_seconds, parse_wall_time, wall_time
 from stakeflow.operators import merge as mg
 from stakeflow.operators import ownership as own
 from stakeflow.operators import records as rec
@@ -179,7 +179,7 @@ def update_where_job(spark: SparkSession, base: str) -> DataFrame:
         (r > 1) & (r < 100),
         {
             "ratio": (r / 100).cast("decimal(24,12)"),
-            "updated_at": F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"),
+            "updated_at": wall_time(dt.datetime(2025, 1, 1)),
         },
         flag="touched",
     )
@@ -216,13 +216,15 @@ def settled_order_items_job(spark: SparkSession, base: str) -> DataFrame:
 def settled_order_items(items: DataFrame, orders: DataFrame, start, end, status: str, excluded_flag: str) -> DataFrame:
     """Order lines joined to orders in a half-open period with a settled status.
 
+    Lines without a return flag were not returned and count.
+
     Both filters sit directly above their scans, so they are pushed into the
     Parquet readers.
     """
     o = orders.where(
-        (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)) & (F.col("o_orderstatus") == status)
+        (F.col("o_orderdate") >= wall_time(start)) & (F.col("o_orderdate") < wall_time(end)) & (F.col("o_orderstatus") == status)
     ).select("o_orderkey", "o_orderdate")
-    li = items.where(F.col("l_returnflag") != excluded_flag).select(
+    li = items.where(~F.col("l_returnflag").eqNullSafe(excluded_flag)).select(
         "l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice"
     )
     return li.join(o, li.l_orderkey == o.o_orderkey).select(

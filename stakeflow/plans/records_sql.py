@@ -131,7 +131,7 @@ SETTLED_ORDER_ITEMS_SQL = """
 SELECT l.l_orderkey, l.l_linenumber, l.l_partkey, o.o_orderdate, l.l_extendedprice
 FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
 WHERE o.o_orderdate >= TIMESTAMP '1995-01-01' AND o.o_orderdate < TIMESTAMP '1995-04-01'
-  AND o.o_orderstatus = 'F' AND l.l_returnflag <> 'R'
+  AND o.o_orderstatus = 'F' AND l.l_returnflag IS DISTINCT FROM 'R'
 """
 
 ORDERED_PAGE_SQL = "SELECT company_id, name FROM companies ORDER BY company_id LIMIT 1000 OFFSET 2000"

@@ -200,16 +200,10 @@ def write_sharded(df: DataFrame, key: str, shards: int, path: str, mode: str = "
 def write_snapshot(df: DataFrame, path: str, pt: str, partition_col: str = "pt") -> None:
     """Overwrite one daily partition; the other days stay untouched.
 
-    Dynamic partition overwrite replaces only the partitions present in the
-    written rows, so the day is written with its value in ``partition_col``.
+    The day's own folder is written, so a day without rows becomes empty
+    instead of keeping its old ones.
     """
-    (
-        df.withColumn(partition_col, F.lit(pt))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={pt}")
 
 
 def promote_snapshot(spark: SparkSession, path: str, day: str, base: str = "base", partition_col: str = "pt") -> None:

@@ -207,15 +207,15 @@ class LiveOwnership:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of log records; safe to replay with the same id.
 
-        Derived views drop updates that only touch ``updated_at`` before
-        applying the batch, so such updates neither change the inputs nor make
-        a company dirty; the mirror view applies every event.  State is kept
+        The mirror and the look-through view apply every event; the others
+        drop updates that only touch ``updated_at`` first, so that those
+        neither change the inputs nor make a company dirty.  State is kept
         in hash buckets of the table key and only the buckets a batch touches
         are rewritten, for the inputs and for the output alike.
         """
         self._ensure_initial_output()
         events = ch.decode_canal(ch.distinct_records(records, CANAL_TOPICS))
-        if self.view != "mirror":
+        if self.view not in ("mirror", "look_through"):
             events = ch.drop_touch_updates(events)
         events = materialize(events.where(F.col("table_name").isin(self.tables)))
         touched = {r.table_name for r in events.select("table_name").distinct().collect()}
