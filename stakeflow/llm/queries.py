@@ -32,7 +32,17 @@ URL_RULES = [
 ]
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder.
+
+    Texts are long rows: unless the session says otherwise, 1,000 of them go to
+    a Python task at once, not 10,000.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 """Text bytes handled at once; a longer text is handled alone."""
 
 SHINGLE_WORDS = 5
