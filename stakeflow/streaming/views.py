@@ -1,16 +1,16 @@
 """Live derived tables kept current from the change topics.
 
-Each micro-batch (1) decodes the Canal messages of the batch and drops
-touch-only updates, (2) applies the events to the five changing input tables
-in global event order, (3) finds the dirty companies from both row images
-and expands them to every company that can be affected, and (4) recomputes
-only those companies and replaces all of their output rows.  Dirty keys are
-de-duplicated within the batch only.
+Each micro-batch (1) decodes the Canal messages of the batch, (2) applies the
+events to the five changing input tables in global event order, (3) finds the
+companies whose stored rows really changed and expands them to every company
+that can be affected, and (4) recomputes only those companies and replaces all
+of their output rows.  Dirty keys are de-duplicated within the batch only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +41,10 @@ TABLE_KEYS = {
     "officers": "officer_id",
     "disclosed_controllers": "disclosure_id",
 }
-OWNERSHIP_TABLES = {t: "company_id" for t in TABLE_KEYS}
-VIEWS = ("look_through", "direct_holdings", "controllers", "relation_edges", "mirror")
+VIEWS = (
+    "look_through", "direct_holdings", "holding_totals", "holder_tags", "controllers", "relation_edges", "mirror",
+)
+TOUCHED = "updated_at"
 
 
 def ancestors(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -79,9 +81,11 @@ def ancestors(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None)
 class LiveOwnership:
     """A live ownership view over a table folder and a stream of log records.
 
-    ``view`` is one of look_through, direct_holdings, controllers,
-    relation_edges or mirror (the share register itself).  State and
-    outputs are versioned below ``state_root`` by batch id.
+    ``view`` is one of look_through, direct_holdings, holding_totals,
+    holder_tags, controllers, relation_edges or mirror (the share register
+    itself).  With ``skip_touches`` updates that change only ``updated_at`` are
+    not applied.  State and outputs are versioned below ``state_root`` by batch
+    id.
     """
 
     def __init__(
@@ -92,10 +96,12 @@ class LiveOwnership:
         view: str = "look_through",
         year: int = 2024,
         buckets: int = STATE_BUCKETS,
+        skip_touches: bool = False,
     ):
         if view not in VIEWS:
             raise ValueError(f"unknown view {view!r}")
         self.buckets = buckets
+        self.skip_touches = skip_touches
         self.spark = spark
         self.base = Tables(spark, base)
         self.store = VersionStore(spark, state_root, buckets)
@@ -159,6 +165,11 @@ class LiveOwnership:
         look = materialize(own.look_through(paths, companies, t["persons"], roots=roots))
         if self.view == "look_through":
             return look.select(*own.LOOK_THROUGH_COLUMNS)
+        if self.view == "holding_totals":
+            return own.holding_totals(look, paths)
+        if self.view == "holder_tags":
+            flags = own.company_flags(companies_d, t["company_tags"], t["shareholders"])
+            return own.holder_tags(look, companies, t["persons"], flags)
         controllers = materialize(
             ctl.actual_controllers(look, companies, t["persons"], t["officers"], t["disclosed_controllers"], only=dirty)
         )
@@ -176,11 +187,37 @@ class LiveOwnership:
             edges_out = edges_out.join(dirty.select(F.col("company_id").alias("target_id")), "target_id", "left_semi")
         return edges_out.select(*rel.RELATION_COLUMNS)
 
-    def dirty_companies(self, events: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-        seeds = ch.affected_keys(events, OWNERSHIP_TABLES)
+    def control_counts(self) -> DataFrame:
+        """Controllers per company and companies per controller, of the live controllers."""
+        rows = self.output()
+        t = self.current_tables(None)
+        return ctl.control_counts(
+            t["companies"], t["persons"],
+            rows.where("is_controller").select("company_id", F.col("entity_id").alias("controller_id")),
+            rows.where("not is_controller").select("company_id", F.col("entity_id").alias("holder_id")),
+        )
+
+    def changed_companies(self, name: str, keys: DataFrame, batch_id: int, buckets: list[int]) -> DataFrame:
+        """Companies of the rows, old and new, that differ in more than their update time."""
+        key = TABLE_KEYS[name]
+        others = [n for n, _ in schema_pairs(name) if n != TOUCHED]
+        side = lambda before, alias: (
+            current_rows(self.table_state(name, before, buckets)).join(keys, key, "left_semi")
+            .select(F.col(key).alias("_key"), F.struct(*others).alias(alias))
+        )
+        return (
+            side(batch_id, "old").join(side(batch_id + 1, "new"), "_key", "full")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(F.explode(F.array("old.company_id", "new.company_id")).alias("company_id"))
+            .where("company_id is not null").distinct()
+        )
+
+    def dirty_companies(self, changed: dict[str, DataFrame], t: dict[str, DataFrame]) -> DataFrame:
+        """Every company whose output rows can differ, given the changed ones per table."""
+        seeds = reduce(DataFrame.unionByName, changed.values()).distinct()
         if self.view == "direct_holdings":
             return seeds
-        tagged = ch.affected_keys(events.where(F.col("table_name") == "company_tags"), {"company_tags": "company_id"})
+        tagged = changed.get("company_tags", seeds.limit(0))
         held = (
             own.live_register(t["shareholders"], self.year)
             .where(F.col("holder_kind") == 2)
@@ -207,33 +244,36 @@ class LiveOwnership:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of log records; safe to replay with the same id.
 
-        The mirror and the look-through view apply every event; the others
-        drop updates that only touch ``updated_at`` first, so that those
-        neither change the inputs nor make a company dirty.  State is kept
+        An update that only touches ``updated_at`` is applied like any other, but
+        makes a company dirty only if its stored row changes otherwise.  State is kept
         in hash buckets of the table key and only the buckets a batch touches
         are rewritten, for the inputs and for the output alike.
         """
         self._ensure_initial_output()
         events = ch.decode_canal(ch.distinct_records(records, CANAL_TOPICS))
-        if self.view not in ("mirror", "look_through"):
+        if self.skip_touches:
             events = ch.drop_touch_updates(events)
         events = materialize(events.where(F.col("table_name").isin(self.tables)))
         touched = {r.table_name for r in events.select("table_name").distinct().collect()}
+        changed: dict[str, DataFrame] = {}
         for name in self.tables:
             if name not in touched:
                 continue
             key = TABLE_KEYS[name]
             schema = schema_pairs(name)
             table_events = events.where(F.col("table_name") == name)
-            bks = self._buckets_of(mg.keyed_events(table_events, key, dict(schema)[key]), "_key")
+            keys = mg.keyed_events(table_events, key, dict(schema)[key]).select(F.col("_key").alias(key)).distinct()
+            bks = self._buckets_of(keys, key)
             new_state = apply_ordered(self.table_state(name, batch_id, bks), table_events, key, schema)
             self.store.write_buckets(
                 f"in_{name}", batch_id, new_state.withColumn(BUCKET, bucket_of(F.col(key), self.buckets)), bks
             )
-        if self.view == "mirror" or not touched:
+            if self.view != "mirror":
+                changed[name] = materialize(self.changed_companies(name, keys, batch_id, bks))
+        if not changed:
             return
         t = self.current_tables(batch_id + 1)
-        dirty = materialize(self.dirty_companies(events, t))
+        dirty = materialize(self.dirty_companies(changed, t))
         key = self.out_key
         dirty_k = dirty.withColumnRenamed("company_id", key)
         out_bks = self._buckets_of(dirty_k, key)
