@@ -82,7 +82,7 @@ def fit_toxicity(
 
 
 def fit_positive_unlabelled(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, sparsity: float = 2e-3
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, sparsity: float = 5e-4
 ) -> ToxicityModel:
     """Linear classifier of least non-negative positive-unlabelled logistic risk."""
     features = _telling_words(positive, unlabelled)
