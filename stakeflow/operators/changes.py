@@ -272,11 +272,6 @@ def route_changes(changes: DataFrame, keys_by_table: dict[str, str]) -> DataFram
     )
 
 
-def split_routes(routed: DataFrame, routes: list[str]) -> dict[str, DataFrame]:
-    """One frame per route, so each table's handler gets only its events."""
-    return {r: routed.where(F.col("route") == r) for r in routes}
-
-
 def as_text(c: Column, dtype: str) -> Column:
     """A typed value as change-image text: booleans as 1 or 0, decimals at their scale."""
     if dtype == "boolean":

@@ -47,24 +47,29 @@ def link_company_names(df: DataFrame, name_col: str, companies: DataFrame) -> Da
 def link_name_arrays(df: DataFrame, key: str, arrays: list[str], companies: DataFrame) -> DataFrame:
     """For each array of names add a parallel array ``<name>_ids`` of linked ids.
 
-    Names are exploded with their position, joined once with the name index
-    and gathered back in order, so linking is a distributed join rather than
-    a lookup per name.
+    The names of all arrays are exploded with their position, joined once with
+    the name index and gathered back in order, so linking is a distributed join
+    rather than a lookup per name.  Rows that share a key are linked by their own
+    names.
     """
-    idx = company_name_index(companies)
-    out = df
-    for arr in arrays:
-        ex = df.select(key, F.posexplode(arr).alias("_pos", "name"))
-        linked = (
-            ex.join(idx, "name", "left")
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("_pos", F.coalesce("linked_id", F.lit("")).alias("id")))).alias("_l"))
-            .select(key, F.transform("_l", lambda s: s["id"]).alias(f"{arr}_ids"))
-        )
-        out = out.join(linked, key, "left").withColumn(
-            f"{arr}_ids", F.coalesce(f"{arr}_ids", F.array().cast("array<string>"))
-        )
-    return out
+
+    def listed(arr: str) -> Column:
+        return F.transform(arr, lambda name, i: F.struct(F.lit(arr).alias("which"), i.alias("pos"), name.alias("name")))
+
+    def ids(arr: str) -> Column:
+        found = F.transform(F.filter("_ids", lambda e: e["which"] == arr), lambda e: e["id"])
+        return F.coalesce(found, F.array().cast("array<string>"))
+
+    row = F.struct(key, *arrays)
+    entry = F.struct("which", "pos", F.coalesce("linked_id", F.lit("")).alias("id"))
+    linked = (
+        df.select(F.col(key).alias("_key"), F.xxhash64(row).alias("_row"), F.inline(F.concat(*map(listed, arrays))))
+        .join(company_name_index(companies), "name", "left")
+        .groupBy("_key", "_row")
+        .agg(F.sort_array(F.collect_set(entry)).alias("_ids"))
+    )
+    out = df.join(linked, df[key].eqNullSafe(F.col("_key")) & (F.xxhash64(row) == F.col("_row")), "left")
+    return out.select(*df.columns, *[ids(arr).alias(f"{arr}_ids") for arr in arrays])
 
 
 # ---------------------------------------------------------------- tender extractions
@@ -129,7 +134,7 @@ def unprocessed_rows(source: DataFrame, done: list[DataFrame], key: str) -> Data
     keys = done[0].select(key)
     for d in done[1:]:
         keys = keys.unionByName(d.select(key))
-    return source.join(keys.distinct(), key, "left_anti")
+    return source.join(keys, key, "left_anti")
 
 
 def missing_content(source: DataFrame, blobs: DataFrame, key: str, column: str) -> DataFrame:
@@ -141,12 +146,11 @@ def missing_content(source: DataFrame, blobs: DataFrame, key: str, column: str)
 def map_area_codes(df: DataFrame, col: str, areas: DataFrame, code_col: str = "code", name_col: str = "name") -> DataFrame:
     """Area name to code and the code back to its name, from a caller-supplied dictionary.
 
-    The dictionary is small and fixed in size (one row per area), so it is
-    broadcast.
+    Whether the dictionary is broadcast is left to the planner's size check.
     """
-    dic = F.broadcast(areas.select(F.col(name_col).alias("_name"), F.col(code_col).alias("_code")))
+    dic = areas.select(F.col(name_col).alias("_name"), F.col(code_col).alias("_code"))
     out = df.join(dic, df[col] == dic["_name"], "left").withColumnRenamed("_code", f"{col}_code").drop("_name")
-    back = F.broadcast(areas.select(F.col(code_col).alias("_code2"), F.col(name_col).alias(f"{col}_back")))
+    back = areas.select(F.col(code_col).alias("_code2"), F.col(name_col).alias(f"{col}_back"))
     return out.join(back, out[f"{col}_code"] == back["_code2"], "left").drop("_code2")
 
 

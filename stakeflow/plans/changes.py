@@ -1,4 +1,8 @@
-"""Change-stream jobs over the message log and the tables it changes."""
+"""Change-stream jobs over the message log and the tables it changes.
+
+Jobs that write take a ``path``: a new folder for their output.  Without one they
+write below the shared checkpoint folder.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,10 @@ from stakeflow.operators import changes as ch
 from stakeflow.operators import merge as mg
 from stakeflow.operators import ownership as own
 from stakeflow.operators.ownership import CLOSED_TAG_IDS
-from stakeflow.sources.export import typed_images
+from stakeflow.runtime import scratch_path, write_step
+from stakeflow.sources.export import export_typed, typed_images
 from stakeflow.sources.tables import Tables
-from stakeflow.sources.topics import consumer_lag, partition_by_key, read_topics
+from stakeflow.sources.topics import consumer_lag, partition_by_key, read_topics, write_partitioned_log
 
 # Topics of the message log: three Canal binlog topics, a Debezium patent topic and
 # the API call log.
@@ -55,11 +60,18 @@ TAG_SCHEMA = [
 
 
 def canal_events(t: Tables) -> DataFrame:
+    """Each change event once, however often its record was replayed."""
     return ch.decode_canal(ch.distinct_records(t.topic_records, CANAL_TOPICS))
 
 
-def table_events(t: Tables, table: str) -> DataFrame:
-    return canal_events(t).where(F.col("table_name") == table)
+def replayed_events(t: Tables, table: str | None = None) -> DataFrame:
+    """Change events, of one table or all, with replayed ones as often as they come.
+
+    For results that a repeated event can't change, such as keyed merges and
+    sets of keys: the message texts need no shuffle.
+    """
+    events = ch.decode_canal(t.topic_records.where(F.col("topic").isin(CANAL_TOPICS)))
+    return events if table is None else events.where(F.col("table_name") == table)
 
 
 def debezium_events(t: Tables) -> DataFrame:
@@ -98,18 +110,14 @@ def changed_columns_job(spark: SparkSession, base: str) -> DataFrame:
     return ch.changed_columns(canal_events(Tables(spark, base))).select(*ch.COORDS, "pos", "changed")
 
 
-def touched_events(t: Tables) -> DataFrame:
-    return ch.drop_touch_updates(canal_events(t))
-
-
 def drop_touch_updates_job(spark: SparkSession, base: str) -> DataFrame:
     """Change events less the updates that only touch updated_at."""
-    return touched_events(Tables(spark, base)).select(*ch.COORDS, "pos", "table_name", "op")
+    return ch.drop_touch_updates(canal_events(Tables(spark, base))).select(*ch.COORDS, "pos", "table_name", "op")
 
 
 def affected_companies_job(spark: SparkSession, base: str) -> DataFrame:
     """Companies whose derived ownership rows the change events make stale."""
-    return ch.affected_keys(touched_events(Tables(spark, base)), OWNERSHIP_TABLES)
+    return ch.affected_keys(ch.drop_touch_updates(replayed_events(Tables(spark, base))), OWNERSHIP_TABLES)
 
 
 def impacted_companies(
@@ -139,7 +147,7 @@ def impacted_companies_job(spark: SparkSession, base: str) -> DataFrame:
     """Changed companies and every company whose look-through they can change."""
     t = Tables(spark, base)
     paths = own.ownership_paths_from_tables(t.companies, t.shareholders, t.person_links, t.company_tags)
-    return impacted_companies(touched_events(t), t.shareholders, paths)
+    return impacted_companies(ch.drop_touch_updates(replayed_events(t)), t.shareholders, paths)
 
 
 def change_audit_job(spark: SparkSession, base: str) -> DataFrame:
@@ -147,9 +155,13 @@ def change_audit_job(spark: SparkSession, base: str) -> DataFrame:
     return ch.change_audit(canal_events(Tables(spark, base)))
 
 
-def route_changes_job(spark: SparkSession, base: str) -> DataFrame:
-    """Change events routed per table with action and table key."""
-    return ch.route_changes(canal_events(Tables(spark, base)), TABLE_KEYS)
+def route_changes_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Change events routed per table with action and table key; each route is
+    written to its own folder ``route=<table>``."""
+    routed = ch.route_changes(canal_events(Tables(spark, base)), TABLE_KEYS)
+    path = path or scratch_path(spark, "routes")
+    routed.write.partitionBy("route").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
 
 
 def backfill_changes_job(spark: SparkSession, base: str) -> DataFrame:
@@ -162,23 +174,25 @@ def backfill_changes_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def mirror_table_changes_job(spark: SparkSession, base: str) -> DataFrame:
-    """The share register with every change event applied."""
+def mirror_table_changes_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The share register with every change event applied, written as a new version."""
     t = Tables(spark, base)
-    return mg.apply_changes(t.shareholders, table_events(t, "shareholders"), "record_id", SHAREHOLDER_MIRROR_SCHEMA)
+    events = replayed_events(t, "shareholders")
+    mirrored = mg.apply_changes(t.shareholders, events, "record_id", SHAREHOLDER_MIRROR_SCHEMA)
+    return write_step(mirrored, path or scratch_path(spark, "register"))
 
 
 def upsert_rows_job(spark: SparkSession, base: str) -> DataFrame:
     """Company rows replaced by their latest inserted or updated images."""
     t = Tables(spark, base)
-    return mg.upsert_rows(t.companies, table_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA)
+    return mg.upsert_rows(t.companies, replayed_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA)
 
 
 def merge_columns_job(spark: SparkSession, base: str) -> DataFrame:
     """Company images merged column by column into the register."""
     t = Tables(spark, base)
     return mg.merge_columns(
-        t.companies, table_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA, COMPANY_MERGE_COLUMNS
+        t.companies, replayed_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA, COMPANY_MERGE_COLUMNS
     )
 
 
@@ -197,7 +211,7 @@ def insert_missing_job(spark: SparkSession, base: str) -> DataFrame:
 def replace_groups_job(spark: SparkSession, base: str) -> DataFrame:
     """Register rows of changed companies replaced by their recomputed rows."""
     t = Tables(spark, base)
-    events = table_events(t, "shareholders")
+    events = replayed_events(t, "shareholders")
     dirty = ch.affected_keys(events, {"shareholders": "company_id"})
     mirrored = mg.apply_changes(t.shareholders, events, "record_id", SHAREHOLDER_MIRROR_SCHEMA)
     cols = ["record_id", "company_id", "holder_name_id", "ratio", "deleted"]
@@ -225,30 +239,30 @@ def mapped_load(target: DataFrame, events: DataFrame) -> DataFrame:
 def mapped_load_job(spark: SparkSession, base: str) -> DataFrame:
     """Profile tags with their change events applied and the closed flag derived."""
     t = Tables(spark, base)
-    return mapped_load(t.company_tags, table_events(t, "company_tags"))
-
-
-def company_cells(t: Tables) -> DataFrame:
-    start = mg.cells_of(t.companies, "company_id")
-    return mg.upsert_cells(start, table_events(t, "companies"), "company_id")
+    return mapped_load(t.company_tags, replayed_events(t, "company_tags"))
 
 
 def upsert_cells_job(spark: SparkSession, base: str) -> DataFrame:
     """Wide-column copy of the company register with change events applied per cell."""
-    return company_cells(Tables(spark, base))
+    t = Tables(spark, base)
+    return mg.upsert_cells(mg.cells_of(t.companies, "company_id"), replayed_events(t, "companies"), "company_id")
 
 
 def read_cells_job(spark: SparkSession, base: str) -> DataFrame:
     """Wide-column company rows of disclosed companies as JSON lines."""
     t = Tables(spark, base)
-    keys = t.disclosed_controllers.select("company_id").where(F.col("company_id").isNotNull())
-    return mg.read_cells(company_cells(t), keys, "company_id")
+    keys = t.disclosed_controllers.select("company_id").where(F.col("company_id").isNotNull()).distinct()
+    # Only the wanted rows and their events are turned into cells.
+    wanted = keys.select(F.col("company_id").cast("string").alias("_id"))
+    events = replayed_events(t, "companies").join(wanted, F.col("after")["company_id"] == F.col("_id"), "left_semi")
+    start = mg.cells_of(t.companies.join(keys, "company_id", "left_semi"), "company_id")
+    return mg.read_cells(mg.upsert_cells(start, events, "company_id"), keys, "company_id")
 
 
 def propagate_keys_job(spark: SparkSession, base: str) -> DataFrame:
     """Register rows whose denormalised company or holder names a company change makes stale."""
     t = Tables(spark, base)
-    changed = ch.affected_keys(table_events(t, "companies"), {"companies": "company_id"})
+    changed = ch.affected_keys(replayed_events(t, "companies"), {"companies": "company_id"})
     return propagate_keys(changed, t.shareholders)
 
 
@@ -276,11 +290,15 @@ SHAREHOLDER_SOURCE_TYPES = {
 }
 
 
-def export_typed_job(spark: SparkSession, base: str) -> DataFrame:
-    """Register change images typed by their source column types."""
-    t = Tables(spark, base)
-    ev = table_events(t, "shareholders")
-    return typed_images(ev, SHAREHOLDER_SOURCE_TYPES, keep=[*ch.COORDS, "pos", "op"])
+def export_typed_job(
+    spark: SparkSession, base: str, path: str | None = None, table: str = "register_changes"
+) -> DataFrame:
+    """Register change images typed by their source column types, written as Parquet
+    and registered as ``table``."""
+    events = canal_events(Tables(spark, base)).where(F.col("table_name") == "shareholders")
+    typed = typed_images(events, SHAREHOLDER_SOURCE_TYPES, keep=[*ch.COORDS, "pos", "op"])
+    export_typed(typed, path or scratch_path(spark, table), table)
+    return spark.table(table)
 
 
 def read_topics_job(spark: SparkSession, base: str) -> DataFrame:
@@ -288,11 +306,13 @@ def read_topics_job(spark: SparkSession, base: str) -> DataFrame:
     return read_topics(Tables(spark, base).topic_records, ALL_TOPICS, start=dt.datetime(2024, 7, 1))
 
 
-def publish_changes_job(spark: SparkSession, base: str) -> DataFrame:
-    """Canal messages keyed to 8 output partitions with their order inside each."""
+def publish_changes_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Canal messages keyed to 8 output partitions, each written to its own folder in order."""
     t = Tables(spark, base)
-    recs = ch.distinct_records(t.topic_records, CANAL_TOPICS)
-    return partition_by_key(recs, 8)
+    keyed = partition_by_key(ch.distinct_records(t.topic_records, CANAL_TOPICS), 8)
+    path = path or scratch_path(spark, "published")
+    write_partitioned_log(keyed, path)
+    return spark.read.schema(keyed.schema).parquet(path).select(*keyed.columns)
 
 
 def consumer_lag_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Ownership jobs over a table folder: holdings, paths, look-through, control and groups."""
+"""Ownership jobs over a table folder: holdings, paths, look-through, control and groups.
+
+Jobs that write take a ``path``: a new folder for their output.  Without one they
+write below the shared checkpoint folder.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,8 @@ from stakeflow.operators import control as ctl
 from stakeflow.operators import holdings as hold
 from stakeflow.operators import ownership as own
 from stakeflow.operators import relations as rel
-from stakeflow.runtime import materialize
+from stakeflow.runtime import materialize, scratch_path, write_step
+from stakeflow.sources.export import write_graph_csv, write_sharded
 from stakeflow.sources.tables import Tables
 
 
@@ -72,9 +77,14 @@ def ownership_paths_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def look_through_job(spark: SparkSession, base: str) -> DataFrame:
-    """Ultimate holders of every company with direct, total and bottleneck ratios."""
-    return OwnershipInputs(spark, base).look.select(*own.LOOK_THROUGH_COLUMNS)
+def look_through_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Ultimate holders of every company with direct, total and bottleneck ratios,
+    written as 100 shards by company."""
+    o = OwnershipInputs(spark, base)
+    rows = own.look_through(o.paths, o.t.companies, o.t.persons).select(*own.LOOK_THROUGH_COLUMNS)
+    path = path or scratch_path(spark, "look-through")
+    write_sharded(rows, "company_id", 100, path, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def control_bottleneck_job(spark: SparkSession, base: str) -> DataFrame:
@@ -150,10 +160,12 @@ def resolve_entities(ids: DataFrame, companies: DataFrame, persons: DataFrame) -
     )
 
 
-def direct_holdings_job(spark: SparkSession, base: str) -> DataFrame:
-    """Per company its current direct holders from the register or the latest filing."""
+def direct_holdings_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Per company its current direct holders from the register or the latest filing,
+    written as the holdings table."""
     t = Tables(spark, base)
-    return hold.direct_holdings(t.companies, t.shareholders, t.listed_filings, t.person_links)
+    rows = hold.direct_holdings(t.companies, t.shareholders, t.listed_filings, t.person_links)
+    return write_step(rows, path or scratch_path(spark, "holdings"))
 
 
 def latest_filing_job(spark: SparkSession, base: str) -> DataFrame:
@@ -229,18 +241,27 @@ def prune_dangling_edges_job(spark: SparkSession, base: str) -> DataFrame:
     return rel.prune_dangling_edges(edges, nodes, targets)
 
 
-def export_ownership_graph_job(spark: SparkSession, base: str) -> DataFrame:
-    """Node and edge rows of the ownership graph."""
+def _write_graph(graph: DataFrame, path: str | None) -> DataFrame:
+    """Write the rows as CSV files per element and return them."""
+    graph = materialize(graph)
+    write_graph_csv(graph, path or scratch_path(graph.sparkSession, "graph-csv"))
+    return graph
+
+
+def export_ownership_graph_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Node and edge rows of the ownership graph, written as CSV files."""
     t = Tables(spark, base)
-    return rel.export_ownership_graph(t.shareholders, t.companies, t.company_tags, t.person_links, t.persons)
+    return _write_graph(
+        rel.export_ownership_graph(t.shareholders, t.companies, t.company_tags, t.person_links, t.persons), path
+    )
 
 
-def export_relation_graph_job(spark: SparkSession, base: str) -> DataFrame:
-    """Company and person nodes with relation and serve edges."""
+def export_relation_graph_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Company and person nodes with relation and serve edges, written as CSV files."""
     o = OwnershipInputs(spark, base)
     t = o.t
     relations = rel.relation_edges(t.companies, t.officers, t.shareholders, t.person_links, o.controllers)
-    return rel.export_relation_graph(t.companies, t.persons, relations, t.officers)
+    return _write_graph(rel.export_relation_graph(t.companies, t.persons, relations, t.officers), path)
 
 
 def rebuild_ownership(

@@ -19,6 +19,7 @@ from stakeflow.operators import records as rec
 from stakeflow.operators import stats as st
 from stakeflow.operators.ownership import CLOSED_TAG_IDS
 from stakeflow.plans.changes import API_TOPIC
+from stakeflow.runtime import scratch_path, write_step
 from stakeflow.sources.export import offload_content
 from stakeflow.sources.tables import Tables
 
@@ -341,13 +342,15 @@ def unprocessed_tenders_job(spark: SparkSession, base: str) -> DataFrame:
     """Live tender notices no extraction has processed yet."""
     t = Tables(spark, base)
     tenders = t.tenders
-    done = [tenders.where(F.col("rule_parse").isNotNull()), tenders.where(F.col("model_parse").isNotNull())]
+    done = [tenders.where(F.col("rule_parse").isNotNull() | F.col("model_parse").isNotNull())]
     return rec.unprocessed_rows(tenders.where(~F.col("deleted")), done, "tender_id").select("tender_id", "uuid")
 
 
-def offload_content_job(spark: SparkSession, base: str) -> DataFrame:
-    """Tender rows with a pointer to their separately stored content."""
-    rows, _ = offload_content(Tables(spark, base).tenders, "tender_id", "content", "tender/")
+def offload_content_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Tender rows with a pointer to their content, which is written to its own table
+    in the new folder ``path`` (by default one below the shared checkpoint folder)."""
+    rows, blobs = offload_content(Tables(spark, base).tenders, "tender_id", "content", "tender/")
+    write_step(blobs, path or scratch_path(spark, "tender-content"))
     return rows.select("tender_id", "uuid", "title", "content_ref", "deleted")
 
 

@@ -60,13 +60,19 @@ def typed_images(events: DataFrame, source_types: dict[str, str], keep: list[str
     return events.select(*keep, *cols)
 
 
-def export_typed(df: DataFrame, path: str, table: str | None = None, mode: str = "overwrite") -> None:
-    """Write typed rows as Parquet and, when ``table`` is given, register it in the catalog."""
-    df.write.mode(mode).parquet(path)
-    if table:
-        spark = df.sparkSession
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
+def export_typed(df: DataFrame, path: str, table: str | None = None) -> None:
+    """Write typed rows as Parquet to a new folder and, when ``table`` is given,
+    register it in the catalog.  A table of an earlier export turns to the new
+    folder; its old files stay."""
+    df.write.parquet(path)
+    if not table:
+        return
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
 
 
 # ---------------------------------------------------------------- line files
@@ -187,10 +193,12 @@ def write_sharded(df: DataFrame, key: str, shards: int, path: str, mode: str = "
     """Route rows to shard ``key mod shards``, one folder per shard.
 
     Readers that filter on ``shard`` read only that folder (partition pruning).
+    Rows are gathered by shard to keep files few, and a large shard is split
+    over several tasks.
     """
     (
         df.withColumn("shard", F.pmod(F.col(key), F.lit(shards)).cast("int"))
-        .repartition("shard")
+        .hint("rebalance", F.col("shard"))
         .write.mode(mode)
         .partitionBy("shard")
         .parquet(path)
@@ -252,8 +260,7 @@ def write_graph_csv(df: DataFrame, path: str, element_col: str = "element") -> N
     companies, persons).  The rows must already be free of delimiters, quotes and
     white space (see ``stakeflow.functions.text.strip_for_csv``)."""
     (
-        df.write.mode("overwrite")
-        .option("header", "true")
+        df.write.option("header", "true")
         .option("quote", "")
         .option("escape", "")
         .partitionBy(element_col)
