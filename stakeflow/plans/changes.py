@@ -64,14 +64,16 @@ def canal_events(t: Tables) -> DataFrame:
     return ch.decode_canal(ch.distinct_records(t.topic_records, CANAL_TOPICS))
 
 
-def replayed_events(t: Tables, table: str | None = None) -> DataFrame:
-    """Change events, of one table or all, with replayed ones as often as they come.
+def table_events(t: Tables, table: str) -> DataFrame:
+    """The change events of one table.
 
-    For results that a repeated event can't change, such as keyed merges and
-    sets of keys: the message texts need no shuffle.
+    Messages that don't name the table are left out before the log is
+    de-duplicated, so only texts that matter are shuffled.  That shuffle also
+    spreads the decoding, by far the dearest step, over all tasks, even if the
+    log lies in few files.
     """
-    events = ch.decode_canal(t.topic_records.where(F.col("topic").isin(CANAL_TOPICS)))
-    return events if table is None else events.where(F.col("table_name") == table)
+    named = t.topic_records.where(F.col("record_value").contains(f'"{table}"'))
+    return ch.decode_canal(ch.distinct_records(named, CANAL_TOPICS)).where(F.col("table_name") == table)
 
 
 def debezium_events(t: Tables) -> DataFrame:
@@ -117,7 +119,7 @@ def drop_touch_updates_job(spark: SparkSession, base: str) -> DataFrame:
 
 def affected_companies_job(spark: SparkSession, base: str) -> DataFrame:
     """Companies whose derived ownership rows the change events make stale."""
-    return ch.affected_keys(ch.drop_touch_updates(replayed_events(Tables(spark, base))), OWNERSHIP_TABLES)
+    return ch.affected_keys(ch.drop_touch_updates(canal_events(Tables(spark, base))), OWNERSHIP_TABLES)
 
 
 def impacted_companies(
@@ -147,7 +149,7 @@ def impacted_companies_job(spark: SparkSession, base: str) -> DataFrame:
     """Changed companies and every company whose look-through they can change."""
     t = Tables(spark, base)
     paths = own.ownership_paths_from_tables(t.companies, t.shareholders, t.person_links, t.company_tags)
-    return impacted_companies(ch.drop_touch_updates(replayed_events(t)), t.shareholders, paths)
+    return impacted_companies(ch.drop_touch_updates(canal_events(t)), t.shareholders, paths)
 
 
 def change_audit_job(spark: SparkSession, base: str) -> DataFrame:
@@ -177,7 +179,7 @@ def backfill_changes_job(spark: SparkSession, base: str) -> DataFrame:
 def mirror_table_changes_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The share register with every change event applied, written as a new version."""
     t = Tables(spark, base)
-    events = replayed_events(t, "shareholders")
+    events = table_events(t, "shareholders")
     mirrored = mg.apply_changes(t.shareholders, events, "record_id", SHAREHOLDER_MIRROR_SCHEMA)
     return write_step(mirrored, path or scratch_path(spark, "register"))
 
@@ -185,14 +187,14 @@ def mirror_table_changes_job(spark: SparkSession, base: str, path: str | None =
 def upsert_rows_job(spark: SparkSession, base: str) -> DataFrame:
     """Company rows replaced by their latest inserted or updated images."""
     t = Tables(spark, base)
-    return mg.upsert_rows(t.companies, replayed_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA)
+    return mg.upsert_rows(t.companies, table_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA)
 
 
 def merge_columns_job(spark: SparkSession, base: str) -> DataFrame:
     """Company images merged column by column into the register."""
     t = Tables(spark, base)
     return mg.merge_columns(
-        t.companies, replayed_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA, COMPANY_MERGE_COLUMNS
+        t.companies, table_events(t, "companies"), "company_id", COMPANY_ROW_SCHEMA, COMPANY_MERGE_COLUMNS
     )
 
 
@@ -211,7 +213,7 @@ def insert_missing_job(spark: SparkSession, base: str) -> DataFrame:
 def replace_groups_job(spark: SparkSession, base: str) -> DataFrame:
     """Register rows of changed companies replaced by their recomputed rows."""
     t = Tables(spark, base)
-    events = replayed_events(t, "shareholders")
+    events = table_events(t, "shareholders")
     dirty = ch.affected_keys(events, {"shareholders": "company_id"})
     mirrored = mg.apply_changes(t.shareholders, events, "record_id", SHAREHOLDER_MIRROR_SCHEMA)
     cols = ["record_id", "company_id", "holder_name_id", "ratio", "deleted"]
@@ -239,13 +241,13 @@ def mapped_load(target: DataFrame, events: DataFrame) -> DataFrame:
 def mapped_load_job(spark: SparkSession, base: str) -> DataFrame:
     """Profile tags with their change events applied and the closed flag derived."""
     t = Tables(spark, base)
-    return mapped_load(t.company_tags, replayed_events(t, "company_tags"))
+    return mapped_load(t.company_tags, table_events(t, "company_tags"))
 
 
 def upsert_cells_job(spark: SparkSession, base: str) -> DataFrame:
     """Wide-column copy of the company register with change events applied per cell."""
     t = Tables(spark, base)
-    return mg.upsert_cells(mg.cells_of(t.companies, "company_id"), replayed_events(t, "companies"), "company_id")
+    return mg.upsert_cells(mg.cells_of(t.companies, "company_id"), table_events(t, "companies"), "company_id")
 
 
 def read_cells_job(spark: SparkSession, base: str) -> DataFrame:
@@ -254,7 +256,7 @@ def read_cells_job(spark: SparkSession, base: str) -> DataFrame:
     keys = t.disclosed_controllers.select("company_id").where(F.col("company_id").isNotNull()).distinct()
     # Only the wanted rows and their events are turned into cells.
     wanted = keys.select(F.col("company_id").cast("string").alias("_id"))
-    events = replayed_events(t, "companies").join(wanted, F.col("after")["company_id"] == F.col("_id"), "left_semi")
+    events = table_events(t, "companies").join(wanted, F.col("after")["company_id"] == F.col("_id"), "left_semi")
     start = mg.cells_of(t.companies.join(keys, "company_id", "left_semi"), "company_id")
     return mg.read_cells(mg.upsert_cells(start, events, "company_id"), keys, "company_id")
 
@@ -262,7 +264,7 @@ def read_cells_job(spark: SparkSession, base: str) -> DataFrame:
 def propagate_keys_job(spark: SparkSession, base: str) -> DataFrame:
     """Register rows whose denormalised company or holder names a company change makes stale."""
     t = Tables(spark, base)
-    changed = ch.affected_keys(replayed_events(t, "companies"), {"companies": "company_id"})
+    changed = ch.affected_keys(table_events(t, "companies"), {"companies": "company_id"})
     return propagate_keys(changed, t.shareholders)
 
 
@@ -295,7 +297,7 @@ def export_typed_job(
 ) -> DataFrame:
     """Register change images typed by their source column types, written as Parquet
     and registered as ``table``."""
-    events = canal_events(Tables(spark, base)).where(F.col("table_name") == "shareholders")
+    events = table_events(Tables(spark, base), "shareholders")
     typed = typed_images(events, SHAREHOLDER_SOURCE_TYPES, keep=[*ch.COORDS, "pos", "op"])
     export_typed(typed, path or scratch_path(spark, table), table)
     return spark.table(table)
