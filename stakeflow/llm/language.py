@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.wordhash import mix
-from stakeflow.llm.wordsets import sample_rows
+from stakeflow.llm.wordsets import sample_groups
 
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 17
@@ -80,14 +79,15 @@ def fit_languages(
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    parts = [sample_rows(rows.where(F.col("lang") == x), F.col("text"), max_examples, counts[x]) for x in languages]
+    sample = sample_groups(rows, F.col("text"), F.col("lang"), max_examples, counts)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [gram_buckets(t).astype(np.int32).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(grams, pa.binary()), batch.column("lang")], names=["grams", "lang"])
 
-    found = reduce(DataFrame.unionByName, parts).mapInArrow(make, "grams binary, lang string").collect()
+    # Copies of a text count once, so a group of them can't outgrow the sample.
+    found = sample.mapInArrow(make, "grams binary, lang string").distinct().collect()
     found.sort()
     sets = [np.frombuffer(r["grams"], np.int32) for r in found]
     truth = np.array([languages.index(r["lang"]) for r in found])

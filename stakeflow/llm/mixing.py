@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm import wordhash
-from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_rows
+from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_groups
 from stakeflow.runtime import materialize
 
 MAX_EXAMPLES = 500
@@ -59,8 +59,8 @@ def fit_domains(
     domains = sorted(counts)
     if not domains:
         return DomainModel([], np.zeros(0, np.uint64), np.zeros((1, 0)))
-    parts = [sample_rows(rows.where(F.col("domain") == d), F.col("text"), max_examples, counts[d]) for d in domains]
-    sets, (names,) = collect_word_sets(reduce(DataFrame.unionByName, parts), "text", "domain")
+    sample = sample_groups(rows, F.col("text"), F.col("domain"), max_examples, counts)
+    sets, (names,) = collect_word_sets(sample, "text", "domain")
     truth = np.array([domains.index(x) for x in names])
     words, seen = np.unique(np.concatenate(sets), return_counts=True)
     features = np.sort(words[np.argsort(-seen, kind="stable")[:MAX_FEATURES]])

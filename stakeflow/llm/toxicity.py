@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm import wordhash
-from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_rows
+from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_groups
 
 MAX_EXAMPLES = 6_000
 """Rows taken of confirmed toxic, confirmed clean and unlabelled texts each, about."""
@@ -66,11 +66,9 @@ def fit_toxicity(
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts.get(1):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, 0.0, -40.0)
-    chosen = None
-    for label in (1, 0, -1):
-        part = sample_rows(rows.where(F.col("label") == label), F.col("id"), max_examples, counts.get(label, 0))
-        chosen = part if chosen is None else chosen.unionByName(part)
-    sets, (label,) = collect_word_sets(texts.join(chosen.distinct(), "id"), "text", "label")
+    chosen = sample_groups(rows, F.col("id"), F.col("label"), max_examples, counts).distinct()
+    # At most about ``max_examples`` ids a label: sent to the texts, which then stay where they are.
+    sets, (label,) = collect_word_sets(texts.join(F.broadcast(chosen), "id"), "text", "label")
     label = np.array(label)
     prior = counts[1] / (counts[1] + counts.get(0, 0)) if counts.get(0) else 0.1
     unlabelled = label < 0 if (label < 0).any() else label == 0

@@ -14,11 +14,19 @@ from stakeflow.llm import wordhash
 BLOCK_ROWS = 500
 
 
-def sample_rows(docs: DataFrame, by: Column, wanted: int, total: int) -> DataFrame:
-    """About ``wanted`` of ``total`` rows, chosen by a hash of ``by``: always the same ones."""
-    if total <= wanted:
-        return docs
-    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), by), F.lit(1 << 40)) < int(wanted / total * (1 << 40)))
+def sample_groups(docs: DataFrame, by: Column, group: Column, wanted: int, counts: dict) -> DataFrame:
+    """About ``wanted`` rows of each group, chosen by a hash of ``by`` in one pass: always the same ones.
+
+    ``counts`` holds the rows of each group; rows of other groups are left out.
+    Rows that are equal in ``by`` are chosen together.
+    """
+    if not counts:
+        return docs.where(F.lit(False))
+    whole = 1 << 40
+    limit = F.create_map(
+        *[F.lit(x) if i == 0 else F.lit(min(int(wanted / n * whole), whole)).cast("bigint") for x, n in counts.items() for i in (0, 1)]
+    )
+    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), by), F.lit(whole)) < F.try_element_at(limit, group))
 
 
 def distinct_words(batch_text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +38,10 @@ def distinct_words(batch_text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def collect_word_sets(sample: DataFrame, text_column: str, *labels: str) -> tuple[list[np.ndarray], list[list]]:
-    """Word sets and label columns of a bounded sample, made in the tasks."""
+    """Distinct word sets with their label columns of a bounded sample, made in the tasks.
+
+    Copies of a text count once, so a group of them can't outgrow the sample.
+    """
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,7 +52,8 @@ def collect_word_sets(sample: DataFrame, text_column: str, *labels: str) -> tupl
 
     source = sample.select(F.col(f"`{text_column}`").cast("string").alias("text"), *[F.col(x) for x in labels])
     kinds = ", ".join(f"`{x}` {source.schema[x].dataType.simpleString()}" for x in labels)
-    rows = source.mapInArrow(make, "words binary" + (f", {kinds}" if kinds else "")).collect()
+    rows = source.mapInArrow(make, "words binary" + (f", {kinds}" if kinds else "")).distinct().collect()
+    rows.sort()
     return [np.frombuffer(r[0], np.uint64) for r in rows], [[r[i + 1] for r in rows] for i in range(len(labels))]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeflow.llm import contamination, darts, language, licenses, line_duplicates, line_quality, mixing
-from stakeflow.llm import near_duplicates, surrogates, toxicity, url_rules, wordhash
+from stakeflow.llm import near_duplicates, surrogates, toxicity, url_rules, wordhash, wordsets
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words int, id string, node int, found string"
 
@@ -237,6 +237,19 @@ def test_toxicity_from_positive_and_unlabelled_text(spark):
     assert docs.where(toxicity.toxicity_score(nothing, F.col("text")) >= 0.5).count() == 0
 
 
+def test_samples_stay_bounded_beside_many_copies(spark):
+    """One text that fills most of a group counts once among the examples."""
+    rows = [(i, f"text number {i} of many", "a") for i in range(400)] + [(i, "the same text", "b") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "id long, text string, kind string")
+    counts = {"a": 400, "b": 2000}
+    sample = wordsets.sample_groups(docs, F.col("id"), F.col("kind"), 200, counts)
+    seen = {r["kind"]: r["count"] for r in sample.groupBy("kind").count().collect()}
+    assert all(140 < seen[k] < 260 for k in counts)
+    sets, (kinds,) = wordsets.collect_word_sets(sample, "text", "kind")
+    assert kinds.count("b") == 1 and kinds.count("a") == seen["a"] == len(sets) - 1
+    assert wordsets.sample_groups(docs, F.col("id"), F.col("kind"), 200, {}).count() == 0
+
+
 def test_mixing_reaches_targets(spark):
     rng = np.random.default_rng(8)
     words = {d: [prose(rng, 1) for _ in range(40)] for d in ("news", "code")}
