@@ -34,11 +34,20 @@ LETTERS = [
 ]
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 
+#: A digit of a phone number with what may stand before it.
+PHONE_DIGIT = r"(?:[ \-]?\(?\)?[ \-]?\d)"
+
+#: Numbers of +1 and +7 have ten digits, others eleven at most, so the next number in a text isn't taken along.
+PHONE = (
+    rf"\+(?:[17]{PHONE_DIGIT}{{10}}|(?![17])\d\d{PHONE_DIGIT}{{6,11}}|\d{{1,3}}[ \-]?(?:\(\d{{1,4}}\)[ \-]?)?\d{{2,4}}(?:[ \-]?\d{{2,4}}){{1,3}})"
+    r"(?!\d|\.\d)"
+)
+
 PATTERNS = {
-    "secret": r"(?P<secret_name>\b(?:token|secret|password|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_\-]{16,})",
+    "secret": r"(?P<secret_name>\b(?i:token|secret|password|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_\-]{16,})",
     "email": r"(?P<email>(?<![\w.+\-])[\w.+\-]{1,64}@[\w\-]{1,63}(?:\.[\w\-]{1,63})+)",
     "address": r"(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d))",
-    "phone": r"(?P<phone>(?<![\w+])\+\d{1,3}[ \-]?(?:\(\d{1,4}\)[ \-]?)?\d{2,4}(?:[ \-]?\d{2,4}){1,3}(?!\d))",
+    "phone": rf"(?P<phone>(?<![\w+]){PHONE})",
     "card": r"(?P<card>(?<![\d\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\d\-]))",
     "name": r"(?P<title>\b(?:Mrs|Mr|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora|Señor)\.?\s)(?P<name>[^\W\d_]+(?:\s(?=[^\W\d_a-z])[^\W\d_]+)?)",
 }
@@ -112,7 +121,9 @@ class Surrogates:
             body = text[:1] + self._spell(text[1:-1], kind + text[0], lambda c: DIGITS if c in DIGITS else None)
             return body + str((_check_digit(body) + int(text[-1]) - _check_digit(text[:-1])) % 10)
         if kind == "secret":
-            # Capitals are kept as capitals, so each text has its own form.
+            # In capitals it is the same secret, and so is its surrogate.
+            if text.isupper():
+                return self._replace(kind, text.lower()).upper()
             return self._spell(text, kind, lambda c: HEX if c in HEX else _CLASS.get(c))
         return self._name(text)
 

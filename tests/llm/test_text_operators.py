@@ -292,6 +292,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert tuple(got[1].pii) == (0, 1, 1, 0, 1, 0)
 
 
+def test_personal_data_side_by_side_and_in_capitals():
+    # All numbers, addresses and secrets here are made up for the test.
+    made = surrogates.Surrogates(b"k")
+    phone, address, card = "+1 (202) 555-0143", "190.137.223.204", "4111 1111 1111 1111"
+    new = {x: made.text(x)[0] for x in (phone, address, card, "+49 30 123456")}
+    for first in (phone, "+49 30 123456"):
+        for second in (address, card):
+            assert made.text(f"{first} {second}")[0] == f"{new[first]} {new[second]}" != f"{first} {second}"
+    assert made.text(f"{phone} 2024")[0] == f"{new[phone]} 2024"
+    small = 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'
+    assert made.text(small.upper())[0] == made.text(small)[0].upper() != small.upper()
+
+
 def test_surrogates_are_one_to_one(spark):
     made = surrogates.Surrogates(b"key")
     assert {made.permute(i, 1000, "x") for i in range(1000)} == set(range(1000))
