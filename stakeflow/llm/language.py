@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.wordhash import mix
-from stakeflow.llm.wordsets import sample_groups
+from stakeflow.llm.wordsets import distinct_counts, sample_groups
 
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 17
@@ -75,18 +75,18 @@ def fit_languages(
     rows = labelled.select(
         F.col(f"`{text_column}`").cast("string").alias("text"), F.col(f"`{lang_column}`").cast("string").alias("lang")
     ).where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = distinct_counts(rows, F.col("text"), "lang")
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    sample = sample_groups(rows, F.col("text"), F.col("lang"), max_examples, counts)
+    sample = sample_groups(rows, F.col("text"), F.col("lang"), max_examples, counts).distinct()
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [gram_buckets(t).astype(np.int32).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(grams, pa.binary()), batch.column("lang")], names=["grams", "lang"])
 
-    # Copies of a text count once, so a group of them can't outgrow the sample.
+    # Texts with the same n-grams count once.
     found = sample.mapInArrow(make, "grams binary, lang string").distinct().collect()
     found.sort()
     sets = [np.frombuffer(r["grams"], np.int32) for r in found]

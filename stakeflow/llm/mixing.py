@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm import wordhash
-from stakeflow.llm.wordsets import SparseRows, collect_word_sets, sample_groups
+from stakeflow.llm.wordsets import SparseRows, collect_word_sets, distinct_counts, sample_groups
 from stakeflow.runtime import materialize
 
 MAX_EXAMPLES = 500
@@ -55,11 +55,11 @@ def fit_domains(
     rows = labelled.select(
         F.col(f"`{text_column}`").alias("text"), F.col(f"`{domain_column}`").cast("string").alias("domain")
     ).where("domain is not null")
-    counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+    counts = distinct_counts(rows, F.col("text"), "domain")
     domains = sorted(counts)
     if not domains:
         return DomainModel([], np.zeros(0, np.uint64), np.zeros((1, 0)))
-    sample = sample_groups(rows, F.col("text"), F.col("domain"), max_examples, counts)
+    sample = sample_groups(rows, F.col("text"), F.col("domain"), max_examples, counts).distinct()
     sets, (names,) = collect_word_sets(sample, "text", "domain")
     truth = np.array([domains.index(x) for x in names])
     words, seen = np.unique(np.concatenate(sets), return_counts=True)

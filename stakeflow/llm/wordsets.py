@@ -18,7 +18,8 @@ def sample_groups(docs: DataFrame, by: Column, group: Column, wanted: int, count
     """About ``wanted`` rows of each group, chosen by a hash of ``by`` in one pass: always the same ones.
 
     ``counts`` holds the rows of each group; rows of other groups are left out.
-    Rows that are equal in ``by`` are chosen together.
+    Rows that are equal in ``by`` are chosen together, so where there are such
+    rows ``counts`` has to come from ``distinct_counts``.
     """
     if not counts:
         return docs.where(F.lit(False))
@@ -29,6 +30,11 @@ def sample_groups(docs: DataFrame, by: Column, group: Column, wanted: int, count
     return docs.where(F.pmod(F.xxhash64(F.lit("sample"), by), F.lit(whole)) < F.try_element_at(limit, group))
 
 
+def distinct_counts(docs: DataFrame, by: Column, group: str) -> dict:
+    """How many different values of ``by`` each group has."""
+    return {r[0]: r[1] for r in docs.groupBy(group).agg(F.count_distinct(F.xxhash64(by))).collect()}
+
+
 def distinct_words(batch_text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word hashes of each text, with row offsets."""
     hashes, rows = wordhash.words(*wordhash.utf8(batch_text))

@@ -250,6 +250,23 @@ def test_samples_stay_bounded_beside_many_copies(spark):
     assert wordsets.sample_groups(docs, F.col("id"), F.col("kind"), 200, {}).count() == 0
 
 
+def test_groups_of_copies_are_learned(spark):
+    """A group made of copies has examples, and copies don't crowd out its other texts."""
+    rng = np.random.default_rng(10)
+    same = {x: prose(rng, 30, letters) for x, letters in (("aa", "abcdefgh"), ("bb", "klmnopqr"))}
+    docs = make(spark, [t for t in same.values() for _ in range(1000)], langs=[x for x in same for _ in range(1000)])
+    model = language.fit_languages(docs, max_examples=5)
+    got = docs.select("lang", language.identify_language(model, F.col("text"))["lang"].alias("got")).distinct()
+    assert {tuple(r) for r in got.collect()} == {("aa", "aa"), ("bb", "bb")}
+    domains = mixing.fit_domains(docs, domain_column="lang", max_examples=5)
+    got = docs.select("lang", mixing.membership(domains, F.col("text"))["domains"].alias("p")).distinct().collect()
+    assert {r.lang: domains.domains[int(np.argmax(r.p))] for r in got} == {"aa": "aa", "bb": "bb"}
+    mostly = spark.createDataFrame([(f"text {i}", "a") for i in range(100)] + [("copy", "a")] * 1900, "text string, kind string")
+    counts = wordsets.distinct_counts(mostly, F.col("text"), "kind")
+    assert counts == {"a": 101}
+    assert 30 < wordsets.sample_groups(mostly, F.col("text"), F.col("kind"), 50, counts).distinct().count() < 70
+
+
 def test_mixing_reaches_targets(spark):
     rng = np.random.default_rng(8)
     words = {d: [prose(rng, 1) for _ in range(40)] for d in ("news", "code")}
