@@ -8,6 +8,10 @@ in every document (coreference), two entities never share one, and no table of
 replacements has to be kept or joined.  A candidate that isn't a valid value
 (an address octet above 255, say) is permuted again until it is, which keeps
 the permutation one to one.
+
+Names are recognised by a title.  From there on each of their words is replaced
+wherever it stands in the document, alone or with others, and a word has one
+surrogate whether it is a given or a family name.
 """
 
 from __future__ import annotations
@@ -37,26 +41,73 @@ DIGITS, HEX = "0123456789", "0123456789abcdef"
 #: A digit of a phone number with what may stand before it.
 PHONE_DIGIT = r"(?:[ \-]?\(?\)?[ \-]?\d)"
 
-#: Numbers of +1 and +7 have ten digits, others eleven at most, so the next number in a text isn't taken along.
+#: Numbers of +1 and +7 have ten digits, those of +33 and +34 nine, others eleven at most, so the next number in a
+#: text isn't taken along.
 PHONE = (
-    rf"\+(?:[17]{PHONE_DIGIT}{{10}}|(?![17])\d\d{PHONE_DIGIT}{{6,11}}|\d{{1,3}}[ \-]?(?:\(\d{{1,4}}\)[ \-]?)?\d{{2,4}}(?:[ \-]?\d{{2,4}}){{1,3}})"
-    r"(?!\d|\.\d)"
+    rf"\+(?:[17]{PHONE_DIGIT}{{10}}|3[34](?: ?\(0\))?{PHONE_DIGIT}{{9}}|(?![17])\d\d{PHONE_DIGIT}{{6,11}}"
+    r"|\d{1,3}[ \-]?(?:\(\d{1,4}\)[ \-]?)?\d{2,4}(?:[ \-]?\d{2,4}){1,3})(?!\d|\.\d)"
+)
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})|1(?=[ \-.(])")
+
+#: Without a country code: ten digits in the groups of North America, or a leading zero and nine to twelve digits in
+#: all that don't begin with a date.
+NATIONAL_PHONE = (
+    r"(?:(?:1[ \-.]?)?\([2-9]\d\d\)[ \-]?\d{3}[ \-.]\d{4}|(?:1[ \-.])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+    r"|0[1-9](?:\.\d\d){4}|(?!\d\d[ \-/]\d\d[ \-/]\d{4}(?!\d))\(?0[1-9](?:[ \-/]?\)?[ \-]?\d){7,10})(?!\d|[.\-]\d)"
+)
+
+TITLE = r"(?:Mrs|Mr|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora|Señor)\.?\s"
+WORD = re.compile(r"[^\W\d_]+")
+#: Small words inside family names, which stay.
+PARTICLES = "von van der den de del della di da du la le zu".split()
+NAME_WORD = rf"(?:(?:{'|'.join(PARTICLES)})\s)*(?=[^\W\d_a-z])[^\W\d_]+(?:[\-'’][^\W\d_]+)*"
+#: Known given names and one more word, or any word and one in capitals.
+NAME = (
+    rf"(?:(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})\s)+{NAME_WORD}|{NAME_WORD}(?:\s{NAME_WORD})?"
+    rf"|[^\W\d_]+(?:\s{NAME_WORD})?"
 )
 
 PATTERNS = {
     "secret": r"(?P<secret_name>\b(?i:token|secret|password|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_\-]{16,})",
     "email": r"(?P<email>(?<![\w.+\-])[\w.+\-]{1,64}@[\w\-]{1,63}(?:\.[\w\-]{1,63})+)",
     "address": r"(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d))",
-    "phone": rf"(?P<phone>(?<![\w+]){PHONE})",
+    "phone": rf"(?P<phone>(?<![\w+]){PHONE}|(?<![\w+\-/])(?<!\d\.){NATIONAL_PHONE})",
     "card": r"(?P<card>(?<![\d\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\d\-]))",
-    "name": r"(?P<title>\b(?:Mrs|Mr|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora|Señor)\.?\s)(?P<name>[^\W\d_]+(?:\s(?=[^\W\d_a-z])[^\W\d_]+)?)",
+    "name": rf"(?P<title>\b(?:{TITLE})++)(?P<name>{NAME})",
 }
 KINDS = tuple(PATTERNS)
 FIND = re.compile("|".join(PATTERNS.values()))
 
+_GENDER = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
 _CLASS = {c: group for group in LETTERS for c in group}
 
 
+def find_personal_data(text: str) -> list[tuple[int, str, str]]:
+    """Start, kind and value of each entity in a text, in order."""
+    found = [(m.start(m.lastgroup), m.lastgroup, m[m.lastgroup]) for m in FIND.finditer(text)]
+    # Words in small letters after a title may be no names, and single letters are everywhere.
+    names = {w for _, kind, value in found if kind == "name" for w in WORD.findall(value) if len(w) > 1 and not w[0].islower()}
+    if not names:
+        return found
+    names |= {w.upper() for w in names}
+    again, end = [], 0
+    for start, _, value in [*found, (len(text), "", "")]:
+        first = last = -1
+        for m in WORD.finditer(text, end, start):
+            # Anna's, but also Annas.
+            word = m[0] if m[0] in names else m[0][:-1] if m[0][-1] in "sS" and m[0][:-1] in names else None
+            if word is None:
+                continue
+            if first >= 0 and m.start() == last + 1 and text[last].isspace():
+                again.pop()
+            else:
+                first = m.start()
+            last = m.start() + len(word)
+            again.append((first, "name", text[first:last]))
+        end = start + len(value)
+    return sorted(found + again)
+
+
 class Surrogates:
     """Keyed one-to-one replacements."""
 
@@ -113,9 +164,14 @@ class Surrogates:
             number = self.permute(int.from_bytes(bytes(parts), "big"), 1 << 32, kind)
             return ".".join(map(str, number.to_bytes(4, "big")))
         if kind == "phone":
-            # The country code tells the format and stays.
-            code = re.match(r"\+\d{1,3}(?=[ \-(])|\+\d", text)[0]
-            return code + self._spell(text[len(code) :], kind + code, lambda c: DIGITS if c in DIGITS else None)
+            # The country code and a zero for calls within the country stay.  The other digits are replaced
+            # alike however they are grouped.
+            code = m[0] if (m := COUNTRY.match(text)) else ""
+            if zero := re.match(r" ?\(0\)" if code else r"\(?0", text[len(code) :]):
+                code += zero[0]
+            digits = "".join(c for c in text[len(code) :] if c in DIGITS)
+            new = iter(self._spell(digits, kind, lambda c: DIGITS))
+            return code + "".join(next(new) if c in DIGITS else c for c in text[len(code) :])
         if kind == "card":
             # The first digit names the network; the last keeps the check sum right or wrong as it was.
             body = text[:1] + self._spell(text[1:-1], kind + text[0], lambda c: DIGITS if c in DIGITS else None)
@@ -128,27 +184,28 @@ class Surrogates:
         return self._name(text)
 
     def _name(self, text: str) -> str:
-        given, space, family = text.partition(" ")
-        listed = {n for names in GIVEN_NAMES.values() for n in names}
-        for gender, names in GIVEN_NAMES.items():
-            if given in names:
-                given = names[self.permute(names.index(given), len(names), gender)]
-                return given + space + self._spell(family, "family", _CLASS.get)
+        return WORD.sub(lambda m: m[0] if m[0] in PARTICLES else self._name_word(m[0]), text)
+
+    def _name_word(self, word: str) -> str:
+        """The same for given and family names, as a word alone doesn't tell which it is."""
+        if gender := _GENDER.get(word.capitalize()):
+            names = GIVEN_NAMES[gender]
+            new = names[self.permute(names.index(word.capitalize()), len(names), gender)]
+            return new.upper() if word.isupper() else new
         # The last letter often shows the gender and stays.
-        body = self._spell(given[:-1], "given" + given[-1:], _CLASS.get, lambda b: b + given[-1:] not in listed)
-        return body + given[-1:] + space + self._spell(family, "family", _CLASS.get)
+        end = word[-1] if len(word) > 1 else ""
+        body = word[: len(word) - len(end)]
+        return self._spell(body, "name" + end.lower(), _CLASS.get, lambda b: (b + end).capitalize() not in _GENDER) + end
 
     def text(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with surrogates, and how many entities of each kind it had."""
         counts = dict.fromkeys(KINDS, 0)
-
-        def swap(match: re.Match) -> str:
-            kind = match.lastgroup
+        parts, end = [], 0
+        for start, kind, value in find_personal_data(text):
             counts[kind] += 1
-            before = match[{"secret": "secret_name", "name": "title"}[kind]] if kind in ("secret", "name") else ""
-            return before + self.replace(kind, match[kind])
-
-        return FIND.sub(swap, text), counts
+            parts += text[end:start], self.replace(kind, value)
+            end = start + len(value)
+        return "".join([*parts, text[end:]]), counts
 
 
 def _check_digit(digits: str) -> int:
@@ -195,8 +252,8 @@ def entities(text: Column, key: bytes) -> Column:
             yield pa.array(
                 [
                     [
-                        {"kind": m.lastgroup, "value": m[m.lastgroup], "surrogate": made.replace(m.lastgroup, m[m.lastgroup])}
-                        for m in FIND.finditer(t or "")
+                        {"kind": kind, "value": value, "surrogate": made.replace(kind, value)}
+                        for _, kind, value in find_personal_data(t or "")
                     ]
                     for t in texts.to_pylist()
                 ],

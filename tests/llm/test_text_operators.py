@@ -322,6 +322,34 @@ def test_personal_data_side_by_side_and_in_capitals():
     assert made.text(small.upper())[0] == made.text(small)[0].upper() != small.upper()
 
 
+def test_further_mentions_of_names():
+    # All persons here are made up for the test.
+    made = surrogates.Surrogates(b"k")
+    new, counts = made.text("Frau Anna Weber kam. Anna Weber ging. Frau Weber blieb. WEBER! Annas Hut, Weberei.")
+    given, family = re.match(r"Frau (\w+) (\w+) kam", new).groups()
+    assert given in surrogates.GIVEN_NAMES["female"] and family != "Weber" and counts["name"] == 5
+    assert new == (
+        f"Frau {given} {family} kam. {given} {family} ging. Frau {family} blieb. {family.upper()}! {given}s Hut, Weberei."
+    )
+    assert made.text("Herr Weber")[0] == f"Herr {family}"
+    new = made.text("Frau Dr. Maria von Lohse-Berg sprach. Lohse war da.")[0]
+    assert re.fullmatch(r"Frau Dr\. \w+ von (\w+)-\w+ sprach\. \1 war da\.", new) and not re.search("Lohse|Berg", new)
+
+
+def test_phone_numbers_without_country_code():
+    # All numbers here are made up for the test.
+    made = surrogates.Surrogates(b"k")
+    digits = lambda text: re.sub(r"\D", "", made.text(text)[0])
+    same = ["(415) 555-1234", "415-555-1234", "415.555.1234", "415 555 1234", "1-415-555-1234", "+1 (415) 555-1234", "+14155551234"]
+    assert len({digits(x)[-10:] for x in same}) == 1 and digits(same[0]) != "4155551234"
+    same = ["030 12345678", "030/12345678", "(030) 1234-5678", "03012345678", "+49 30 12345678", "+49 (0)30 12345678"]
+    assert len({digits(x)[-10:] for x in same}) == 1 and digits(same[0]) != "03012345678"
+    same = ["01 23 45 67 89", "01.23.45.67.89", "+33 1 23 45 67 89"]
+    assert len({digits(x)[-9:] for x in same}) == 1 and digits(same[0]) != "0123456789"
+    for text in ("05/06/2024 12:30", "01-02-2024 10", "2024-01-05 10:00", "1 000 000", "0.123456789", "version 1.415.555"):
+        assert made.text(text)[0] == text
+
+
 def test_surrogates_are_one_to_one(spark):
     made = surrogates.Surrogates(b"key")
     assert {made.permute(i, 1000, "x") for i in range(1000)} == set(range(1000))
