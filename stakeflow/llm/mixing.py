@@ -3,13 +3,16 @@
 Documents belong to domains softly: a classifier learned from labelled rows
 gives each text a probability per domain.  The rates are the non-negative
 numbers whose expected tokens per domain come closest to the targets in the
-least-squares sense, found by projected gradient steps.  A step needs one sum
-per domain over the corpus, and the rate of a document follows from its
-probabilities and the steps so far, so no state is kept per document.
+least-squares sense, and among those the ones closest to an even rate.  Such a
+rate is a weighted sum of the document's probabilities, cut off at the lowest
+rate.  So only one weight per domain is sought, by Newton steps on sums over
+the corpus, and no state is kept per document.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,8 +29,11 @@ MAX_EXAMPLES = 500
 """Labelled rows taken of each domain, about."""
 
 MAX_FEATURES = 5_000
-MAX_STEPS = 30
 TOLERANCE = 1e-3
+EVENNESS = 1e-5
+"""How much an even rate counts beside the targets."""
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -122,19 +128,19 @@ def mix_to_targets(
     get.  ``copies`` turns the rate into a whole number of readings, rounding
     up with the probability of the fraction.  Texts without words have rate 1.
     Domains that the model doesn't know are left out of the targets; without
-    any target, or without any words, all rates are 1.
+    any target, or without any words, all rates are 1.  Targets that no rates
+    can meet are logged as a warning with what is missing.
     """
     text = F.col(f"`{text_column}`").cast("string")
     goals = np.array([max(targets.get(d, 0.0), 0.0) for d in model.domains])
-    steps: list[np.ndarray] = []
-    start = 1.0
+    weights = np.ones(len(goals))
     if goals.sum() > 0:
         # Filtered after writing, or the texts would be read once for the filter and once for the result.
         small = materialize(docs.select(membership(model, text).alias("m"))).where("m.tokens > 0")
-        start, steps = _solve(small, goals / goals.sum(), total_tokens, min_rate)
+        weights = _solve(small, model.domains, goals / goals.sum(), total_tokens, min_rate)
     member = F.col(f"`{mixed}`")
     with_member = docs.withColumn(mixed, membership(model, text))
-    rate = F.when(member["tokens"] > 0, _rate(member["domains"], start, steps, min_rate)).otherwise(F.lit(1.0))
+    rate = F.when(member["tokens"] > 0, _rate(member["domains"], weights, min_rate)).otherwise(F.lit(1.0))
     domains = F.array(*[F.lit(d) for d in model.domains]) if model.domains else F.array().cast("array<string>")
     best = F.get(domains, F.array_position(member["domains"], F.array_max(member["domains"])).cast("int") - 1)
     chance = F.pmod(F.xxhash64(F.lit("copies"), F.col(f"`{id_column}`"), text), F.lit(1 << 30)) / float(1 << 30)
@@ -152,38 +158,67 @@ def mix_to_targets(
     )
 
 
-def _rate(domains: Column, start: float, steps: list[np.ndarray], least: float) -> Column:
-    """The rate after these steps: each one moves it and cuts it off at the lowest rate."""
-    rate = F.lit(float(start))
-    for step in steps:
-        move = reduce(lambda a, b: a + b, [F.get(domains, F.lit(d)) * float(x) for d, x in enumerate(step)])
-        rate = F.greatest(F.lit(float(least)), rate - move)
-    return rate
+def _rate(domains: Column, weights: np.ndarray, least: float) -> Column:
+    parts = [F.get(domains, F.lit(d)) * float(x) for d, x in enumerate(weights)]
+    return F.greatest(F.lit(float(least)), reduce(lambda a, b: a + b, parts or [F.lit(1.0)]))
 
 
-def _solve(small: DataFrame, shares: np.ndarray, total: float | None, least: float):
-    """Projected gradient on the squared gaps, each measured against its domain's size."""
-    n = len(shares)
+def _sums(small: DataFrame, tries: np.ndarray, least: float) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """For each row of weights: the potential of the rates, its slope (tokens per domain) and its curvature."""
+    k, n = tries.shape
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((k, 1 + n + n * n))
+        for batch in batches:
+            tokens = batch.column("tokens").to_numpy(zero_copy_only=False).astype(np.float64)
+            p = batch.column("domains").flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
+            for row, weights in zip(total, tries):
+                free = p @ weights
+                rate = np.maximum(free, least)
+                row[0] += tokens @ (rate * free - rate * rate / 2)
+                row[1 : n + 1] += (tokens * rate) @ p
+                row[n + 1 :] += ((p * (tokens * (free > least))[:, None]).T @ p).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+    parts = small.select("m.tokens", "m.domains").mapInArrow(add, "total binary").toLocalIterator()
+    total = sum((np.frombuffer(r["total"]).reshape(k, -1) for r in parts), np.zeros((k, 1 + n + n * n)))
+    return [(row[0], row[1 : n + 1], row[n + 1 :].reshape(n, n)) for row in total]
 
-    def sums(rate: Column) -> np.ndarray:
-        weight = F.col("m.tokens") * rate
-        row = small.agg(*[F.sum(weight * F.get("m.domains", F.lit(d))) for d in range(n)]).first()
-        return np.array([x or 0.0 for x in row])
 
-    size = sums(F.lit(1.0))
+def _solve(small: DataFrame, domains: list[str], shares: np.ndarray, total: float | None, least: float) -> np.ndarray:
+    """Weights of the domains in the rates.
+
+    They are where a concave function has its top.  Each pass over the corpus
+    tries a Newton step and shorter ones; when none leads higher, or the slope
+    is level, no other rates come closer to the targets.
+    """
+    n = len(shares)
+    size = _sums(small, np.ones((1, n)), 0.0)[0][1]
     if not size.sum():
-        return 1.0, []
+        return np.ones(n)
     if total is None:
         wanted = shares > 0
         total = float((size[wanted] / shares[wanted]).max())
     goal = shares * total
-    start = max(total / size.sum(), least)
-    steps: list[np.ndarray] = []
-    now = size * start
-    while np.abs(now - goal).sum() > TOLERANCE * total and len(steps) < MAX_STEPS:
-        steps.append((now - goal) / np.maximum(size, 1e-9))
-        before, now = now, sums(_rate(F.col("m.domains"), start, steps, least))
-        # With a lowest rate the targets may be out of reach; then the sums come to rest beside them.
-        if np.abs(now - before).sum() <= TOLERANCE / 10 * total:
+    even = np.full(n, total / size.sum())
+    slack = EVENNESS * np.maximum(size, 1e-9)
+
+    def look(tries: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        found = []
+        for x, (potential, now, curve) in zip(tries, _sums(small, tries, least)):
+            away = x - even
+            height = goal @ away - potential - slack @ away**2 / 2
+            found.append((height, x, goal - now - slack * away, curve + np.diag(slack), now))
+        return found
+
+    height, x, slope, curve, now = look(even[None])[0]
+    while np.abs(slope).sum() > TOLERANCE / 10 * total:
+        step = np.linalg.solve(curve, slope)
+        best = max(look(x + step * 0.5 ** np.arange(12)[:, None]), key=lambda f: f[0])
+        if best[0] <= height + 1e-12 * abs(height):
             break
-    return start, steps
+        height, x, slope, curve, now = best
+    if np.abs(now - goal).sum() > TOLERANCE * total:
+        gaps = ", ".join(f"{d} {b - a:+.0f}" for d, a, b in zip(domains, goal, now))
+        log.warning("the targets are out of reach; tokens beside them: %s", gaps)
+    return x

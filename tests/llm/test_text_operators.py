@@ -289,6 +289,24 @@ def test_mixing_reaches_targets(spark):
     assert mixing.mix_to_targets(docs.limit(0), model, {"news": 1.0}).count() == 0
 
 
+def test_mixing_of_overlapping_domains(spark, caplog):
+    rows = [(i, (100, [0.6, 0.4] if i % 2 else [0.4, 0.6])) for i in range(200)]
+    small = spark.createDataFrame(rows, "id int, m struct<tokens:bigint, domains:array<double>>")
+
+    def shares(want, least=0.0):
+        weights = mixing._solve(small, ["a", "b"], np.array(want), 20000.0, least)
+        rated = small.select("m.*", mixing._rate(F.col("m.domains"), weights, least).alias("rate")).collect()
+        return sum(r.tokens * r.rate * np.array(r.domains) for r in rated) / 20000
+
+    assert shares([0.55, 0.45]) == pytest.approx([0.55, 0.45], abs=1e-3)
+    assert shares([0.595, 0.405]) == pytest.approx([0.595, 0.405], abs=1e-3)
+    assert not caplog.records
+    # No mix of these documents has more than 60 % of one domain.
+    got = shares([0.9, 0.1])
+    best = min((np.array([0.6, 0.4]) * r for r in np.arange(0, 2, 1e-3)), key=lambda x: ((x - [0.9, 0.1]) ** 2).sum())
+    assert got == pytest.approx(best, abs=2e-3) and "out of reach" in caplog.text
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # All persons, numbers, addresses and secrets here are made up for the test.
     texts = [
