@@ -127,6 +127,8 @@ def mix_to_targets(
     domain has to lose tokens.  ``min_rate`` is the lowest rate a document may
     get.  ``copies`` turns the rate into a whole number of readings, rounding
     up with the probability of the fraction.  Texts without words have rate 1.
+    Learned domains that the targets don't name keep the tokens they have, beside
+    the total; name them with 0 to drop them.
     Domains that the model doesn't know are left out of the targets; without
     any target, or without any words, all rates are 1.  Targets that no rates
     can meet are logged as a warning with what is missing.
@@ -137,7 +139,8 @@ def mix_to_targets(
     if goals.sum() > 0:
         # Filtered after writing, or the texts would be read once for the filter and once for the result.
         small = materialize(docs.select(membership(model, text).alias("m"))).where("m.tokens > 0")
-        weights = _solve(small, model.domains, goals / goals.sum(), total_tokens, min_rate)
+        shares = np.where([d in targets for d in model.domains], goals / goals.sum(), np.nan)
+        weights = _solve(small, model.domains, shares, total_tokens, min_rate)
     member = F.col(f"`{mixed}`")
     with_member = docs.withColumn(mixed, membership(model, text))
     rate = F.when(member["tokens"] > 0, _rate(member["domains"], weights, min_rate)).otherwise(F.lit(1.0))
@@ -186,7 +189,7 @@ def _sums(small: DataFrame, tries: np.ndarray, least: float) -> list[tuple[float
 
 
 def _solve(small: DataFrame, domains: list[str], shares: np.ndarray, total: float | None, least: float) -> np.ndarray:
-    """Weights of the domains in the rates.
+    """Weights of the domains in the rates; domains without a share (NaN) keep their tokens.
 
     They are where a concave function has its top.  Each pass over the corpus
     tries a Newton step and shorter ones; when none leads higher, or the slope
@@ -199,8 +202,9 @@ def _solve(small: DataFrame, domains: list[str], shares: np.ndarray, total: floa
     if total is None:
         wanted = shares > 0
         total = float((size[wanted] / shares[wanted]).max())
-    goal = shares * total
-    even = np.full(n, total / size.sum())
+    named = ~np.isnan(shares)
+    goal = np.where(named, shares * total, size)
+    even = np.where(named, total / max(size[named].sum(), 1e-9), 1.0)
     slack = EVENNESS * np.maximum(size, 1e-9)
 
     def look(tries: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

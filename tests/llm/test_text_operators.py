@@ -289,6 +289,23 @@ def test_mixing_reaches_targets(spark):
     assert mixing.mix_to_targets(docs.limit(0), model, {"news": 1.0}).count() == 0
 
 
+def test_mixing_keeps_domains_without_a_target(spark):
+    rng = np.random.default_rng(11)
+    words = {d: [prose(rng, 1) for _ in range(40)] for d in ("news", "code", "law")}
+    rows = [(" ".join(rng.choice(words[d], 50)), d) for d in ["news"] * 90 + ["code"] * 30 + ["law"] * 40]
+    docs = make(spark, [r[0] for r in rows], langs=[r[1] for r in rows])
+    model = mixing.fit_domains(docs, domain_column="lang")
+
+    def tokens(targets):
+        total = Counter()
+        for r in mixing.mix_to_targets(docs, model, targets).collect():
+            total[r.lang] += r.mixed.tokens * r.mixed.rate
+        return [total[d] for d in words]
+
+    assert tokens({"news": 1.0, "code": 1.0}) == pytest.approx([4500, 4500, 2000], rel=0.03)
+    assert tokens({"news": 1.0, "code": 1.0, "law": 0.0}) == pytest.approx([4500, 4500, 0], rel=0.03, abs=60)
+
+
 def test_mixing_of_overlapping_domains(spark, caplog):
     rows = [(i, (100, [0.6, 0.4] if i % 2 else [0.4, 0.6])) for i in range(200)]
     small = spark.createDataFrame(rows, "id int, m struct<tokens:bigint, domains:array<double>>")
