@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.llm import (
     contamination,
+    filter_audit,
     language,
     licenses,
     line_duplicates,
@@ -14,6 +17,7 @@ from stakeflow.llm import (
     mixing,
     near_duplicates,
     surrogates,
+    token_counts,
     toxicity,
     url_rules,
 )
@@ -23,6 +27,8 @@ LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 SURROGATE_KEY = b"replace this key by a secret of your own"
 
+MAX_TOKENS = 512
+
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -131,3 +137,23 @@ def line_quality_query(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdict for every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return line_quality.clean_lines(docs).select("doc_id", "quality.*")
+
+
+def token_counts_query(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they are more than a model takes at once.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names, unless another file is given.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    counted = table(spark, folder, "documents").select(
+        "doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), token_counts.count_tokens(text, file).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def filter_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    return filter_audit.audit_orders(filter_audit.combinations(docs, labels))

@@ -112,6 +112,17 @@ def words(data: np.ndarray, ends: np.ndarray, table: np.ndarray = WORD_TABLE):
     return mix((total[stops] - total[starts]) * down[starts]), np.searchsorted(starts, ends)
 
 
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+
+
+def stretches(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes between each bound and the next one."""
+    up, down = _cached_powers(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=total[1:])
+    return mix((total[bounds[1:]] - total[bounds[:-1]]) * down[bounds[:-1]])
+
+
 def shingles(hashes: np.ndarray, rows: np.ndarray, size: int = SHINGLE_WORDS):
     """Hashes of all runs of ``size`` words, with row offsets.
 
