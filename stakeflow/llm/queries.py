@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.llm import (
+    collocations,
     contamination,
     filter_audit,
     language,
@@ -157,3 +158,8 @@ def filter_audit_query(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each language, in every order of applying them."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     return filter_audit.audit_orders(filter_audit.combinations(docs, labels))
+
+
+def collocations_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))

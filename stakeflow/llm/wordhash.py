@@ -93,22 +93,25 @@ def _cached_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cache["up"], _cache["down"]
 
 
-def words(data: np.ndarray, ends: np.ndarray, table: np.ndarray = WORD_TABLE):
-    """Hashes of all words, and the n + 1 offsets of the rows into them."""
-    value = table[data]
-    inside = value != 0
+def spans(data: np.ndarray, ends: np.ndarray, table: np.ndarray = WORD_TABLE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte after its last one."""
+    inside = table[data] != 0
     # A word starts where the byte before is a separator or belongs to another row.
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     before[ends] = False
-    starts = np.flatnonzero(inside & ~before[:-1])
     after = np.zeros(len(data) + 1, bool)
     after[:-1] = inside
     after[ends] = False
-    stops = np.flatnonzero(inside & ~after[1:]) + 1
+    return np.flatnonzero(inside & ~before[:-1]), np.flatnonzero(inside & ~after[1:]) + 1
+
+
+def words(data: np.ndarray, ends: np.ndarray, table: np.ndarray = WORD_TABLE):
+    """Hashes of all words, and the n + 1 offsets of the rows into them."""
+    starts, stops = spans(data, ends, table)
     up, down = _cached_powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value * up[: len(data)], out=total[1:])
+    np.cumsum(table[data] * up[: len(data)], out=total[1:])
     return mix((total[stops] - total[starts]) * down[starts]), np.searchsorted(starts, ends)
 
 
