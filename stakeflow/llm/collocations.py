@@ -33,7 +33,7 @@ ABSORBED_PERCENT = 80
 GROUP_SUFFIXES = 1_000_000
 """Different suffixes of one group, about 200 bytes each while it is sorted."""
 
-COUNTER_BITS = 25
+COUNTER_BITS = 26
 BLOCK_BITS = 16
 PREFIXES = 1 << 12
 BUFFER_WORDS = 1 << 20
@@ -70,7 +70,9 @@ def mine_collocations(
     texts = docs.select(group.alias("lang"), F.xxhash64(group).alias("salt"), F.col(f"`{text_column}`").cast("string").alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent_phrases(texts, min_count, counter_bits))
     found = materialize(texts.mapInArrow(_suffixes(frequent, counter_bits), f"{KEYS}, n bigint, lang string, word string"))
-    groups = _deal_out(spark, found.where("lang is null").select(*WORD_COLUMNS, "n"), group_suffixes)
+    # Each task has seen the same frequent phrases: added up, few suffixes are left.
+    suffixes = materialize(found.where("lang is null").groupBy(*WORD_COLUMNS).agg(F.sum("n").alias("n")))
+    groups = _deal_out(spark, suffixes, group_suffixes)
     leaves = groups.groupBy("depth", "group").applyInArrow(_count_phrases(min_count), f"{KEYS}, a bigint")
     phrases = materialize(leaves.groupBy(*WORD_COLUMNS).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
     words = found.where("word is not null").groupBy("w1").agg(F.min(F.struct("lang", "word")).alias("word"))
@@ -175,22 +177,30 @@ def _suffixes(frequent, bits: int):
                 depth, open_ = np.zeros(len(words.hashes), np.int64), np.ones(len(words.hashes), bool)
                 for phrase, there in words.phrases():
                     counter = phrase >> np.uint64(64 - bits)
-                    open_ &= there & (frequent.value[counter >> np.uint64(3)] >> (7 - (counter & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+                    set_ = frequent.value[counter >> np.uint64(3)] >> (7 - (counter & np.uint64(7)).astype(np.uint8)) & 1
+                    # A phrase is rare if the one without its first or its last word is.
+                    if (depth > 0).any():
+                        open_[:-1] &= open_[1:]
+                    open_ &= there & (set_ == 1)
                     depth += open_
                 buffer.add(np.stack([np.where(depth > k, words.later(k), np.uint64(0)) for k in range(MAX_WORDS)]))
                 if buffer.size > BUFFER_WORDS:
+                    buffer.merge()
+                if buffer.size > BUFFER_WORDS // 2 and len(buffer.parts) == 1:
                     yield from buffer.rows()
                 reach = np.zeros(len(depth), bool)
                 for k in range(MAX_WORDS):
                     reach[k:] |= (depth > max(k, 1))[: len(depth) - k]
                 used = np.flatnonzero(reach)
                 hashes, first = np.unique(words.hashes[used], return_index=True)
-                new = ~np.isin(hashes, known, assume_unique=True)
+                new = np.append(known, np.uint64(0))[np.searchsorted(known, hashes)] != hashes
                 if new.any():
                     known = np.sort(np.concatenate([known, hashes[new]])) if len(known) < BUFFER_WORDS else hashes
                     place = used[first[new]]
                     row = owner[np.searchsorted(words.rows, place, side="right") - 1]
                     yield _rows(hashes[new][None], None, names.take(pa.array(row)), [words.text(i) for i in place])
+        if buffer.parts:
+            buffer.merge()
         yield from buffer.rows()
         yield _rows(np.zeros((1, len(sizes)), np.uint64), list(sizes.values()), list(sizes), None)
 
@@ -201,25 +211,35 @@ class SuffixBuffer:
     """Suffixes of a task, equal ones added up."""
 
     def __init__(self):
-        self.words, self.n, self.size = np.zeros((MAX_WORDS, 0), np.uint64), np.zeros(0, np.int64), 0
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
 
     def add(self, words: np.ndarray) -> None:
-        words = np.concatenate([self.words, words[:, words[0] != 0]], axis=1)
-        n = np.concatenate([self.n, np.ones(words.shape[1] - len(self.n), np.int64)])
-        key = words[0]
-        for more in words[1:]:
-            key = wordhash.mix(wordhash.mix(key) + more)
-        _, first, place = np.unique(key, return_index=True, return_inverse=True)
-        self.words, self.n = words[:, first], np.bincount(place, n, len(first)).astype(np.int64)
-        self.size = len(first)
+        words = words[:, words[0] != 0]
+        self.parts.append(_add_up(words, np.ones(words.shape[1], np.int64)))
+        self.size += len(self.parts[-1][1])
+
+    def merge(self) -> None:
+        words, n = zip(*self.parts)
+        self.parts = [_add_up(np.concatenate(words, axis=1), np.concatenate(n))]
+        self.size = len(self.parts[0][1])
 
     def rows(self) -> Iterator[pa.RecordBatch]:
-        for first in range(0, self.size, 1 << 16):
-            part = slice(first, first + (1 << 16))
-            yield _rows(self.words[:, part], self.n[part], None, None)
+        for words, n in self.parts:
+            for first in range(0, len(n), 1 << 16):
+                part = slice(first, first + (1 << 16))
+                yield _rows(words[:, part], n[part], None, None)
         self.__init__()
 
 
+def _add_up(words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    key = words[0]
+    for more in words[1:]:
+        key = wordhash.mix(wordhash.mix(key) + more)
+    _, first, place = np.unique(key, return_index=True, return_inverse=True)
+    return words[:, first], np.bincount(place, n, len(first)).astype(np.int64)
+
+
 def _rows(words: np.ndarray, n, lang, word) -> pa.RecordBatch:
     size = words.shape[1]
     columns = [pa.array(words[k].view(np.int64)) if k < len(words) else pa.nulls(size, pa.int64()) for k in range(MAX_WORDS)]
