@@ -34,10 +34,8 @@ def is_person_id(c) -> Column:
 
 
 def is_valid_name(c) -> Column:
-    """Not null, not blank after trimming, and not the text ``null`` in any case."""
-    c = _col(c)
-    t = F.trim(c)
-    return F.coalesce(c.isNotNull() & (t != "") & (F.lower(t) != "null"), F.lit(False))
+    """Not null, not only white space of any kind, and not the text ``null`` in any case."""
+    return F.coalesce(~_col(c).rlike(r"(?iU)^\s*(null)?\s*$"), F.lit(False))
 
 
 def as_company_key(c) -> Column:

@@ -89,38 +89,46 @@ def _keep_names(arr: Column) -> Column:
     return F.filter(F.coalesce(arr, F.array().cast("array<string>")), valid_party)
 
 
-def nested_parties(df: DataFrame, col: str = "model_parse") -> DataFrame:
-    """Buyers, winners and winner prices of the model extraction, in document order.
+NO_NAMES = "array<string>"
+
 
-    Rows whose extraction does not parse as JSON are dropped; missing paths
-    give empty arrays.  Prices skip blanks, so they need not line up with
-    winners.
+def model_parties(m: Column) -> tuple[Column, Column, Column]:
+    """Buyers, winners and winner prices of a parsed model extraction, in document order.
+
+    Missing paths give empty arrays.  Prices skip blanks, so they need not line
+    up with winners.
     """
-    m = parse_struct(F.col(col), MODEL_SCHEMA)
-    rows = df.select("*", m.alias("_m")).where(F.col("_m").isNotNull())
-    actions = F.flatten(F.transform(F.coalesce("_m.parties", F.array()), lambda p: F.coalesce(p["action"], F.array())))
+    actions = F.flatten(F.transform(F.coalesce(m["parties"], F.array()), lambda p: F.coalesce(p["action"], F.array())))
     buyers = F.flatten(F.transform(actions, lambda a: F.transform(F.coalesce(a["client"], F.array()), lambda c: c["name"])))
     entities = F.flatten(F.transform(actions, lambda a: F.coalesce(a["supplier"]["entity"], F.array())))
-    winners = F.transform(entities, lambda e: e["name"])
     prices = F.filter(F.transform(entities, lambda e: e["price"]), lambda p: p.isNotNull() & ~p.rlike(BLANK))
-    return rows.withColumn("buyers", _keep_names(buyers)).withColumn("winners", _keep_names(winners)).withColumn(
-        "winner_prices", F.coalesce(prices, F.array().cast("array<string>"))
-    ).drop("_m")
+    winners = F.transform(entities, lambda e: e["name"])
+    return _keep_names(buyers), _keep_names(winners), F.coalesce(prices, F.array().cast(NO_NAMES))
 
 
-def listed_parties(df: DataFrame, col: str = "rule_parse") -> DataFrame:
-    """Buyers (split on 、) and winners (split on ;) of the rule extraction, trimmed,
-    in order, with invalid names dropped."""
-    m = parse_struct(F.col(col), RULE_SCHEMA)
-    rows = df.select("*", m.alias("_r")).where(F.col("_r").isNotNull())
+def rule_parties(r: Column) -> tuple[Column, Column]:
+    """Buyers (split on 、) and winners (split on ;) of a parsed rule extraction,
+    without white space around them, in order, with invalid names dropped."""
 
     def split_all(arr: Column, sep: str) -> Column:
-        parts = F.flatten(F.transform(F.coalesce(arr, F.array().cast("array<string>")), lambda x: F.split(F.coalesce(x, F.lit("")), sep)))
-        return _keep_names(F.transform(parts, lambda x: F.trim(x)))
+        parts = F.flatten(F.transform(F.coalesce(arr, F.array().cast(NO_NAMES)), lambda x: F.split(F.coalesce(x, F.lit("")), sep)))
+        return _keep_names(F.transform(parts, lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", "")))
 
-    return rows.withColumn("buyers", split_all(F.col("_r.buyers"), "、")).withColumn(
-        "winners", split_all(F.col("_r.winners"), ";")
-    ).drop("_r")
+    return split_all(r["buyers"], "、"), split_all(r["winners"], ";")
+
+
+def nested_parties(df: DataFrame, col: str = "model_parse") -> DataFrame:
+    """``model_parties`` of a table; rows whose extraction does not parse as JSON are dropped."""
+    rows = df.select("*", parse_struct(F.col(col), MODEL_SCHEMA).alias("_m")).where(F.col("_m").isNotNull())
+    buyers, winners, prices = model_parties(F.col("_m"))
+    return rows.withColumns({"buyers": buyers, "winners": winners, "winner_prices": prices}).drop("_m")
+
+
+def listed_parties(df: DataFrame, col: str = "rule_parse") -> DataFrame:
+    """``rule_parties`` of a table; rows whose extraction does not parse as JSON are dropped."""
+    rows = df.select("*", parse_struct(F.col(col), RULE_SCHEMA).alias("_r")).where(F.col("_r").isNotNull())
+    buyers, winners = rule_parties(F.col("_r"))
+    return rows.withColumns({"buyers": buyers, "winners": winners}).drop("_r")
 
 
 def extract_amounts(df: DataFrame, col: str = "content") -> DataFrame:
@@ -154,51 +162,83 @@ def map_area_codes(df: DataFrame, col: str, areas: DataFrame, code_col: str = "c
     return out.join(back, out[f"{col}_code"] == back["_code2"], "left").drop("_code2")
 
 
-def merge_tenders(base: DataFrame, companies: DataFrame, areas: DataFrame | None = None) -> DataFrame:
+def area_index(areas: DataFrame) -> DataFrame:
+    """Area name (without white space around it) to all its codes and the areas above them."""
+    name = F.regexp_replace("area_name", r"(?U)^\s+|\s+$", "")
+    return (
+        areas.where(~is_blank(F.col("area_name"))).groupBy(name.alias("_name"))
+        .agg(F.sort_array(F.collect_set(F.struct("area_code", "parent_code"))).alias("_codes"))
+    )
+
+
+def with_area_codes(df: DataFrame, areas: DataFrame, province: str = "province", city: str = "city") -> DataFrame:
+    """Add ``province_code`` and ``city_code`` as text, empty where a name is unknown.
+
+    Of several areas with one name a province without an area above it comes
+    first, and a city that lies in the province; then the smallest code.
+    """
+    index = area_index(areas)
+    out = df
+    for name in (province, city):
+        found = index.select(F.col("_name").alias(name), F.col("_codes").alias(f"_{name}"))
+        out = out.join(found, name, "left")
+
+    def first(codes: Column, wanted) -> Column:
+        return F.coalesce(F.get(F.filter(codes, wanted), F.lit(0)), F.get(codes, F.lit(0)))["area_code"]
+
+    out = out.withColumn("_top", first(F.col(f"_{province}"), lambda x: x["parent_code"].isNull()))
+    below = first(F.col(f"_{city}"), lambda x: x["parent_code"] == F.col("_top"))
+    code = lambda c: F.coalesce(c.cast("string"), F.lit(""))
+    return out.withColumns({"province_code": code(F.col("_top")), "city_code": code(below)}).drop("_top", f"_{province}", f"_{city}")
+
+
+TENDER_COLUMNS = [
+    "tender_id", "uuid", "title", "link", "tender_type", "publish_time", "category", "subcategory", "province_code",
+    "city_code", "buyers", "winners", "winner_prices", "content_ref", "deleted",
+]
+
+
+def merge_tenders(base: DataFrame, companies: DataFrame, areas: DataFrame) -> DataFrame:
     """One tender record from the notice and its two extractions.
 
-    Field by field a valid model value beats the rule-based one (blank, 无
-    and empty lists are invalid); unset text becomes the empty string and
-    zero dates null.  Parties are linked to company ids; content is left as a
-    pointer.  Deleted notices give no record.
+    Field by field a valid model value beats the rule-based one (blank, 无 and
+    empty lists are invalid); unset text becomes the empty string and zero dates
+    null.  Parties carry the id of the company with their name, or the empty
+    string; provinces and cities become area codes.  Content is left as a pointer
+    to where ``offload_content`` stores it.  Notices marked deleted keep their
+    record and the mark.
     """
-    live = base.where(~F.col("deleted"))
-    m = parse_struct(F.col("model_parse"), MODEL_SCHEMA)
-    r = parse_struct(F.col("rule_parse"), RULE_SCHEMA)
-    rows = live.select("*", m.alias("_m"), r.alias("_r"))
-    model = nested_parties(rows.where(F.col("_m").isNotNull()).select("tender_id", "model_parse")).select(
-        "tender_id", F.col("buyers").alias("m_buyers"), F.col("winners").alias("m_winners"), "winner_prices"
-    )
-    rule = listed_parties(rows.where(F.col("_r").isNotNull()).select("tender_id", "rule_parse")).select(
-        "tender_id", F.col("buyers").alias("r_buyers"), F.col("winners").alias("r_winners")
+    parsed = base.select(
+        "*", parse_struct(F.col("model_parse"), MODEL_SCHEMA).alias("_m"), parse_struct(F.col("rule_parse"), RULE_SCHEMA).alias("_r")
     )
-    rows = rows.join(model, "tender_id", "left").join(rule, "tender_id", "left")
+    m_buyers, m_winners, prices = model_parties(F.col("_m"))
+    r_buyers, r_winners = rule_parties(F.col("_r"))
 
-    def pick(mv: Column, rv: Column) -> Column:
-        ok = valid_party(mv)
-        return F.coalesce(F.when(ok, mv), F.when(valid_party(rv), rv), F.lit(""))
+    def pick(mv: str, rv: str) -> Column:
+        return F.coalesce(*[F.when(valid_party(F.col(x)), F.col(x)) for x in (mv, rv)], F.lit(""))
 
     def pick_list(mv: Column, rv: Column) -> Column:
-        return F.when(F.size(mv) > 0, mv).when(F.size(rv) > 0, rv).otherwise(F.array().cast("array<string>"))
-
-    zero = F.col("publish_time").startswith("0000-00-00")
-    out = rows.select(
-        "tender_id", "uuid", "title", "link",
-        F.when(zero, F.lit(None)).otherwise(F.col("publish_time")).alias("publish_time"),
-        "tender_type",
-        pick(F.col("_m.category"), F.col("_r.category")).alias("category"),
-        pick(F.col("_m.subcategory"), F.col("_r.subcategory")).alias("subcategory"),
-        pick(F.col("_m.province_name"), F.col("_r.province")).alias("province"),
-        pick(F.col("_m.city_name"), F.col("_r.city")).alias("city"),
-        pick_list(F.coalesce("m_buyers", F.array()), F.coalesce("r_buyers", F.array())).alias("buyers"),
-        pick_list(F.coalesce("m_winners", F.array()), F.coalesce("r_winners", F.array())).alias("winners"),
-        F.coalesce("winner_prices", F.array().cast("array<string>")).alias("winner_prices"),
+        return F.when(F.size(mv) > 0, mv).otherwise(rv)
+
+    rows = parsed.select(
+        "tender_id", "uuid", "title", "link", "tender_type",
+        F.when(~F.col("publish_time").startswith("0000-00-00"), F.col("publish_time")).alias("publish_time"),
+        pick("_m.category", "_r.category").alias("category"),
+        pick("_m.subcategory", "_r.subcategory").alias("subcategory"),
+        pick("_m.province_name", "_r.province").alias("province"),
+        pick("_m.city_name", "_r.city").alias("city"),
+        pick_list(m_buyers, r_buyers).alias("buyers"),
+        pick_list(m_winners, r_winners).alias("winners"),
+        prices.alias("winner_prices"),
         F.when(~is_blank(F.col("content")), F.concat(F.lit("tender/"), F.col("tender_id").cast("string"))).alias("content_ref"),
+        "deleted",
     )
-    out = link_name_arrays(out, "tender_id", ["buyers", "winners"], companies)
-    if areas is not None:
-        out = map_area_codes(out, "province", areas)
-    return out
+    linked = with_area_codes(link_name_arrays(rows, "tender_id", ["buyers", "winners"], companies), areas)
+    for side in ("buyers", "winners"):
+        linked = linked.withColumn(
+            side, F.transform(F.arrays_zip(F.col(f"{side}_ids").alias("company_id"), F.col(side).alias("name")), lambda p: p)
+        )
+    return linked.select(*TENDER_COLUMNS)
 
 
 # ---------------------------------------------------------------- patents

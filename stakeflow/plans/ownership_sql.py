@@ -10,7 +10,7 @@ _CLOSED = "34,35,36,37,38,39,40,43,44,46,47,48,49,51,52,53,54,55,56,57,58,59,60,
 
 _IS_COMPANY = "(regexp_full_match({c}, '[0-9]+') AND {c} <> '0' AND length({c}) < 17)"
 _IS_ENTITY = f"({_IS_COMPANY} OR (regexp_full_match({{c}}, '[A-Za-z0-9]+') AND length({{c}}) >= 17))"
-_VALID_NAME = "({c} IS NOT NULL AND trim({c}) <> '' AND lower(trim({c})) <> 'null')"
+_VALID_NAME = "({c} IS NOT NULL AND NOT regexp_full_match({c}, '(?i)[\\s\\p{{Z}}]*(null)?[\\s\\p{{Z}}]*'))"
 
 _PRODUCT = """CASE WHEN {w} < 100
     THEN CAST(trunc(CAST({w} AS DECIMAL(24,22)) * {r}, 22) AS DECIMAL(38,22))

@@ -361,10 +361,14 @@ def missing_content_job(spark: SparkSession, base: str) -> DataFrame:
     return rec.missing_content(t.tenders.where(~F.col("deleted")), blobs, "tender_id", "content").select("tender_id")
 
 
-def merge_tenders_job(spark: SparkSession, base: str) -> DataFrame:
-    """One merged record per live tender from the notice and both extractions."""
+def merge_tenders_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """One merged record per tender from the notice and both extractions; its content is
+    written to its own table in the new folder ``path`` (by default one below the
+    shared checkpoint folder)."""
     t = Tables(spark, base)
-    return rec.merge_tenders(t.tenders, t.companies)
+    _, contents = offload_content(t.tenders, "tender_id", "content", "tender/")
+    write_step(contents, path or scratch_path(spark, "tender-content"))
+    return rec.merge_tenders(t.tenders, t.companies, t.area_codes)
 
 
 # ---------------------------------------------------------------- patents

@@ -1,6 +1,6 @@
 """Reference SQL for DuckDB of the audience, cleaning, record and audit queries."""
 
-_VALID_NAME = "({c} IS NOT NULL AND trim({c}) <> '' AND lower(trim({c})) <> 'null')"
+_VALID_NAME = "({c} IS NOT NULL AND NOT regexp_full_match({c}, '(?i)[\\s\\p{{Z}}]*(null)?[\\s\\p{{Z}}]*'))"
 _IS_COMPANY = "(regexp_full_match({c}, '[0-9]+') AND {c} <> '0' AND length({c}) < 17)"
 _IS_ENTITY = f"({_IS_COMPANY} OR (regexp_full_match({{c}}, '[A-Za-z0-9]+') AND length({{c}}) >= 17))"
 _CLOSED = "34,35,36,37,38,39,40,43,44,46,47,48,49,51,52,53,54,55,56,57,58,59,60,61,67,68"
@@ -263,8 +263,8 @@ WHERE rn = 1
 EXTRACT_AMOUNTS_SQL = """
 SELECT tender_id,
        list_transform(regexp_extract_all(content, '(\\d+(?:\\.\\d+)?)(万?)元', 0),
-         lambda m: CAST(trunc(CAST(regexp_extract(m, '(\\d+(?:\\.\\d+)?)', 1) AS DECIMAL(38,4))
-                   * CASE WHEN contains(m, '万') THEN 10000 ELSE 1 END, 4) AS DECIMAL(24,4))) AS amounts
+         lambda m: CAST(trunc(CAST(regexp_extract(m, '(\\d+(?:\\.\\d+)?)', 1) AS DECIMAL(30,12))
+                   * CAST(CASE WHEN contains(m, '万') THEN 10000 ELSE 1 END AS DECIMAL(5,0)), 4) AS DECIMAL(24,4))) AS amounts
 FROM tenders WHERE content IS NOT NULL
 """
 
@@ -298,7 +298,7 @@ u AS (
   FROM p)
 SELECT company_id,
   CASE WHEN raw IS NULL THEN CAST(-1 AS DECIMAL(38,12))
-       ELSE coalesce(CAST(trunc(TRY_CAST(num AS DECIMAL(30,12)) * CASE WHEN contains(unit, '万') THEN 1000000 ELSE 100 END, 12)
+       ELSE coalesce(CAST(trunc(TRY_CAST(num AS DECIMAL(30,14)) * CAST(CASE WHEN contains(unit, '万') THEN 1000000 ELSE 100 END AS DECIMAL(7,0)), 12)
                           AS DECIMAL(38,12)), -1) END AS amount,
   CASE WHEN raw IS NULL THEN '人民币'
        WHEN contains(unit, '人民币') OR unit IN ('万元', '元') THEN '人民币'

@@ -64,6 +64,7 @@ SCHEMAS: dict[str, str] = {
         "detail_status string, detail_deleted boolean, title string, application_no string, "
         "announce_no string, deleted boolean, updated_at timestamp_ntz"
     ),
+    "area_codes": "area_code bigint, area_name string, parent_code bigint",
     "user_actions": (
         "action_id bigint, user_id bigint, action string, sku_id int, order_status int, "
         "amount decimal(12,2), event_name string, created timestamp_ntz, "

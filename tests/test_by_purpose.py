@@ -127,13 +127,18 @@ def test_merge_tenders_prefers_valid_model_values(spark):
         "content string, rule_parse string, model_parse string, deleted boolean, updated_at timestamp_ntz",
     )
     companies = spark.createDataFrame([(10, "甲公司"), (11, "丙公司")], "company_id bigint, name string")
-    out = {r.tender_id: r for r in records.merge_tenders(tenders, companies).collect()}
-    assert set(out) == {1, 2}
-    r1, r2 = out[1], out[2]
-    assert (r1.category, r1.subcategory, r1.province, r1.city) == ("货物", "工程", "北省", "南市")
-    assert r1.buyers == ["甲公司"] and r1.buyers_ids == ["10"] and r1.winners == ["乙公司"] and r1.winners_ids == [""]
-    assert r1.publish_time is None and r1.content_ref == "tender/1"
-    assert r2.buyers == ["丙公司", "丁公司"] and r2.buyers_ids == ["11", ""] and r2.content_ref is None
+    areas = spark.createDataFrame(
+        [(5, "南市", 9), (7, "南市 ", 1), (3, "北省", 8), (1, "北省", None), (4, None, 1)],
+        "area_code bigint, area_name string, parent_code bigint",
+    )
+    out = {r.tender_id: r for r in records.merge_tenders(tenders, companies, areas).collect()}
+    assert set(out) == {1, 2, 3}
+    r1, r2, r3 = out[1], out[2], out[3]
+    assert (r1.category, r1.subcategory, r1.province_code, r1.city_code) == ("货物", "工程", "1", "7")
+    assert list(map(tuple, r1.buyers)) == [("10", "甲公司")] and list(map(tuple, r1.winners)) == [("", "乙公司")]
+    assert r1.winner_prices == ["1"] and r1.publish_time is None and r1.content_ref == "tender/1"
+    assert list(map(tuple, r2.buyers)) == [("11", "丙公司"), ("", "丁公司")] and r2.content_ref is None
+    assert r3.deleted and (r3.category, r3.province_code, r3.buyers, r3.winner_prices) == ("", "", [], [])
 
 
 def test_alias_metric_replaces_and_skips_deletes(spark):

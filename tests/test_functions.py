@@ -54,6 +54,19 @@ def test_amounts(spark):
     ]
 
 
+def test_no_digit_is_lost_to_a_product(spark):
+    df = one_col(spark, ["1.23456万元", "0.123456789万元和7.77777元", "1.123456789012美元", "1.2.3美元", ".5万美元", "1234567890123456789.5元"])
+    amount, _ = tx.capital_amount_and_currency(F.col("v"))
+    got = [(r.a, r.c) for r in df.select(tx.extract_amounts(F.col("v")).alias("a"), amount.alias("c")).collect()]
+    assert [[str(x) for x in a] for a, _ in got] == [["12345.6000"], ["1234.5678", "7.7777"], [], [], [], ["1234567890123456789.5000"]]
+    assert [str(c) for _, c in got[2:5]] == ["112.345678901200", "-1.000000000000", "500000.000000000000"]
+
+
+def test_names_of_white_space_are_no_names(spark):
+    df = one_col(spark, ["\t", "\u3000", "", None, " NULL\t", "nullable", " a "])
+    assert [r[0] for r in df.select(is_valid_name("v")).collect()] == [False] * 5 + [True] * 2
+
+
 def test_roles(spark):
     df = one_col(spark, ["1@董事，，未知；股东（12_5%）。", "、、监事 ,经理、"])
     got = [r.r for r in df.select(tx.normalize_roles("v").alias("r")).collect()]
