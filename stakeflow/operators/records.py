@@ -243,13 +243,16 @@ def merge_tenders(base: DataFrame, companies: DataFrame, areas: DataFrame) -> Da
 
 # ---------------------------------------------------------------- patents
 
-def patent_owners(patents: DataFrame) -> DataFrame:
-    """One row per patent and distinct valid owner company id, with a live detail."""
+def patent_owners(patents: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per patent and distinct valid owner company id, with a live detail.
+
+    ``keep`` names further columns to carry along."""
+    more = keep or []
     live = patents.where(
         ~F.col("deleted") & F.col("detail_id").isNotNull() & ~F.col("detail_deleted") & F.col("detail_status").isNotNull()
     )
     parts = live.select(
-        "patent_id", "patent_type", "publish_year", "status_detail", "detail_status",
+        "patent_id", "patent_type", "publish_year", "status_detail", "detail_status", *more,
         F.explode(
             F.array_distinct(
                 F.transform(F.filter(F.transform(F.split("owner_ids", ";"), lambda x: F.trim(x)), is_company_id), lambda x: x.cast("bigint"))
@@ -263,6 +266,7 @@ def patent_owners(patents: DataFrame) -> DataFrame:
         F.coalesce("publish_year", F.lit("0")).alias("publish_year"),
         F.when(is_blank(F.col("status_detail")), F.lit(OTHER_STATUS)).otherwise(F.col("status_detail")).alias("status_detail"),
         "detail_status",
+        *more,
     )
 
 

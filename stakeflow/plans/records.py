@@ -18,6 +18,7 @@ from stakeflow.operators import ownership as own
 from stakeflow.operators import records as rec
 from stakeflow.operators import stats as st
 from stakeflow.operators.ownership import CLOSED_TAG_IDS
+from stakeflow.operators.publish import PublishedTable
 from stakeflow.plans.changes import API_TOPIC
 from stakeflow.runtime import scratch_path, write_step
 from stakeflow.sources.export import offload_content
@@ -259,6 +260,21 @@ def partner_pairs_job(spark: SparkSession, base: str) -> DataFrame:
     return st.partner_pairs(serving_roles(Tables(spark, base).officers))
 
 
+PARTNER_KEYS = ["person_id", "partner_id", "company_id"]
+PARTNER_DAYS = [dt.date(2023, 6, 30), dt.date(2023, 12, 31)]
+
+
+def publish_partners_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Publish the people who serve together on two days, one after the other, and return
+    what changed between them.  Versions lie in the folder ``path`` (by default a new
+    one below the shared checkpoint folder)."""
+    t = Tables(spark, base)
+    table = PublishedTable(spark, path or scratch_path(spark, "partners"))
+    for day in PARTNER_DAYS:
+        changes = table.publish(day.isoformat(), st.partner_table(t.officers, t.persons, t.companies, day), PARTNER_KEYS)
+    return changes
+
+
 def rank_partners_job(spark: SparkSession, base: str) -> DataFrame:
     """Shared companies numbered per pair and partners ranked per person."""
     return st.rank_partners(st.partner_pairs(serving_roles(Tables(spark, base).officers)))

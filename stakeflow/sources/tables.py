@@ -72,6 +72,9 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Change logs carry the whole row after each change.
+SCHEMAS |= {f"{x[:-1]}_changes": f"change_id bigint, op string, {SCHEMAS[x]}" for x in ("tenders", "patents")}
+
 
 def schema_pairs(name: str) -> list[tuple[str, str]]:
     """The declared schema of a table as (column, type) pairs."""
