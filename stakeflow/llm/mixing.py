@@ -3,18 +3,16 @@
 Documents belong to domains softly: a classifier learned from labelled rows
 gives each text a probability per domain.  The rates are the non-negative
 numbers whose expected tokens per domain come closest to the targets in the
-least-squares sense, and among those the ones closest to an even rate.  Such a
-rate is a weighted sum of the document's probabilities, cut off at the lowest
-rate.  So only one weight per domain is sought, by Newton steps on sums over
-the corpus, and no state is kept per document.
+least-squares sense.  They are found by projected gradient steps from an even
+rate: each step moves a document's rate along its probabilities, and cuts it
+off at the lowest rate.  The steps are one number per domain each, so tasks can
+repeat them for any document and no state is kept per document.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm import wordhash
-from stakeflow.llm.wordsets import SparseRows, collect_word_sets, distinct_counts, sample_groups
+from stakeflow.llm.wordsets import SparseRows, collect_word_sets, distinct_counts, sample_groups, sum_arrays
 from stakeflow.runtime import materialize
 
 MAX_EXAMPLES = 500
@@ -30,8 +28,7 @@ MAX_EXAMPLES = 500
 
 MAX_FEATURES = 5_000
 TOLERANCE = 1e-3
-EVENNESS = 1e-5
-"""How much an even rate counts beside the targets."""
+MAX_STEPS = 100
 
 log = logging.getLogger(__name__)
 
@@ -135,15 +132,15 @@ def mix_to_targets(
     """
     text = F.col(f"`{text_column}`").cast("string")
     goals = np.array([max(targets.get(d, 0.0), 0.0) for d in model.domains])
-    weights = np.ones(len(goals))
+    steps = np.ones((1, len(goals)))
     if goals.sum() > 0:
         # Filtered after writing, or the texts would be read once for the filter and once for the result.
         small = materialize(docs.select(membership(model, text).alias("m"))).where("m.tokens > 0")
         shares = np.where([d in targets for d in model.domains], goals / goals.sum(), np.nan)
-        weights = _solve(small, model.domains, shares, total_tokens, min_rate)
+        steps = _solve(small, model.domains, shares, total_tokens, min_rate)
     member = F.col(f"`{mixed}`")
     with_member = docs.withColumn(mixed, membership(model, text))
-    rate = F.when(member["tokens"] > 0, _rate(member["domains"], weights, min_rate)).otherwise(F.lit(1.0))
+    rate = F.when(member["tokens"] > 0, _rate(member["domains"], steps, min_rate)).otherwise(F.lit(1.0))
     domains = F.array(*[F.lit(d) for d in model.domains]) if model.domains else F.array().cast("array<string>")
     best = F.get(domains, F.array_position(member["domains"], F.array_max(member["domains"])).cast("int") - 1)
     chance = F.pmod(F.xxhash64(F.lit("copies"), F.col(f"`{id_column}`"), text), F.lit(1 << 30)) / float(1 << 30)
@@ -161,68 +158,75 @@ def mix_to_targets(
     )
 
 
-def _rate(domains: Column, weights: np.ndarray, least: float) -> Column:
-    parts = [F.get(domains, F.lit(d)) * float(x) for d, x in enumerate(weights)]
-    return F.greatest(F.lit(float(least)), reduce(lambda a, b: a + b, parts or [F.lit(1.0)]))
+def rates(p: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:
+    """Rates of documents with the probabilities ``p``: the first of the steps is the start."""
+    rate = np.maximum(p @ steps[0], least)
+    for step in steps[1:]:
+        rate = np.maximum(rate - p @ step, least)
+    return rate
 
 
-def _sums(small: DataFrame, tries: np.ndarray, least: float) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """For each row of weights: the potential of the rates, its slope (tokens per domain) and its curvature."""
-    k, n = tries.shape
+def _rate(domains: Column, steps: np.ndarray, least: float) -> Column:
+    if not steps.shape[1]:
+        return F.greatest(F.lit(float(least)), F.lit(1.0))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((k, 1 + n + n * n))
-        for batch in batches:
-            tokens = batch.column("tokens").to_numpy(zero_copy_only=False).astype(np.float64)
-            p = batch.column("domains").flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
-            for row, weights in zip(total, tries):
-                free = p @ weights
-                rate = np.maximum(free, least)
-                row[0] += tokens @ (rate * free - rate * rate / 2)
-                row[1 : n + 1] += (tokens * rate) @ p
-                row[n + 1 :] += ((p * (tokens * (free > least))[:, None]).T @ p).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+    @F.arrow_udf("double")
+    def rate(p: pa.Array) -> pa.Array:
+        return pa.array(rates(_table(p, steps.shape[1]), steps, least))
 
-    parts = small.select("m.tokens", "m.domains").mapInArrow(add, "total binary").toLocalIterator()
-    total = sum((np.frombuffer(r["total"]).reshape(k, -1) for r in parts), np.zeros((k, 1 + n + n * n)))
-    return [(row[0], row[1 : n + 1], row[n + 1 :].reshape(n, n)) for row in total]
+    return rate(domains)
+
+
+def _table(p: pa.Array, n: int) -> np.ndarray:
+    return p.flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
+
+
+def _sums(small: DataFrame, tries: list[np.ndarray], least: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each series of steps: tokens per domain, and cross sums over the documents above the lowest rate."""
+    n = tries[0].shape[1]
+
+    def add(batch: pa.RecordBatch) -> np.ndarray:
+        tokens = batch.column("tokens").to_numpy(zero_copy_only=False).astype(np.float64)
+        p, total = _table(batch.column("domains"), n), []
+        for steps in tries:
+            rate = rates(p, steps, least)
+            free = p * (tokens * (rate > least))[:, None]
+            total += [(tokens * rate) @ p, (free.T @ p).ravel()]
+        return np.concatenate(total)
+
+    total = sum_arrays(small.select("m.tokens", "m.domains"), add, len(tries) * (n + n * n)).reshape(len(tries), -1)
+    return [(x[:n], x[n:].reshape(n, n)) for x in total]
 
 
 def _solve(small: DataFrame, domains: list[str], shares: np.ndarray, total: float | None, least: float) -> np.ndarray:
-    """Weights of the domains in the rates; domains without a share (NaN) keep their tokens.
+    """The steps that lead to the rates; domains without a share (NaN) keep their tokens.
 
-    They are where a concave function has its top.  Each pass over the corpus
-    tries a Newton step and shorter ones; when none leads higher, or the slope
-    is level, no other rates come closer to the targets.
+    The cross sums of the domains bound the step that never overshoots.  Each pass
+    over the corpus also tries longer steps, and steps scaled by the inverse cross
+    sums (of all documents, and of those above the lowest rate), and goes the one
+    that comes closest to the targets.
     """
     n = len(shares)
-    size = _sums(small, np.ones((1, n)), 0.0)[0][1]
+    # At the lowest rate of -1 all documents are above it.
+    size, cross = _sums(small, [np.ones((1, n))], -1.0)[0]
     if not size.sum():
-        return np.ones(n)
+        return np.ones((1, n))
     if total is None:
         wanted = shares > 0
         total = float((size[wanted] / shares[wanted]).max())
     named = ~np.isnan(shares)
     goal = np.where(named, shares * total, size)
-    even = np.where(named, total / max(size[named].sum(), 1e-9), 1.0)
-    slack = EVENNESS * np.maximum(size, 1e-9)
-
-    def look(tries: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        found = []
-        for x, (potential, now, curve) in zip(tries, _sums(small, tries, least)):
-            away = x - even
-            height = goal @ away - potential - slack @ away**2 / 2
-            found.append((height, x, goal - now - slack * away, curve + np.diag(slack), now))
-        return found
-
-    height, x, slope, curve, now = look(even[None])[0]
-    while np.abs(slope).sum() > TOLERANCE / 10 * total:
-        step = np.linalg.solve(curve, slope)
-        best = max(look(x + step * 0.5 ** np.arange(12)[:, None]), key=lambda f: f[0])
-        if best[0] <= height + 1e-12 * abs(height):
+    scales = [np.eye(n) * x / np.linalg.norm(cross, 2) for x in (1, 4, 16)] + [np.linalg.pinv(cross)]
+    steps = np.where(named, total / max(size[named].sum(), 1e-9), 1.0)[None]
+    now, free = _sums(small, [steps], least)[0]
+    distance = lambda x: ((x - goal) ** 2).sum()
+    while np.abs(now - goal).sum() > TOLERANCE / 10 * total and len(steps) <= MAX_STEPS:
+        tries = [np.vstack([steps, (x @ (now - goal))[None]]) for x in (*scales, np.linalg.pinv(free))]
+        best = min(zip(tries, _sums(small, tries, least)), key=lambda t: distance(t[1][0]))
+        if distance(best[1][0]) >= distance(now) * (1 - 1e-6):
             break
-        height, x, slope, curve, now = best
+        steps, (now, free) = best
     if np.abs(now - goal).sum() > TOLERANCE * total:
         gaps = ", ".join(f"{d} {b - a:+.0f}" for d, a, b in zip(domains, goal, now))
         log.warning("the targets are out of reach; tokens beside them: %s", gaps)
-    return x
+    return steps

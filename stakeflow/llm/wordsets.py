@@ -63,6 +63,26 @@ def collect_word_sets(sample: DataFrame, text_column: str, *labels: str) -> tupl
     return [np.frombuffer(r[0], np.uint64) for r in rows], [[r[i + 1] for r in rows] for i in range(len(labels))]
 
 
+def sum_arrays(rows: DataFrame, make, size: int) -> np.ndarray:
+    """Sum of the arrays of ``size`` numbers that ``make`` gives for the batches of a table.
+
+    Tasks add up their batches, and Spark adds up the tasks by position, so the
+    driver gets ``size`` numbers however many tasks there are.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += make(batch)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], names=["place", "value"])
+
+    found = np.zeros(size)
+    for place, value in rows.mapInArrow(add, "place bigint, value double").groupBy("place").agg(F.sum("value")).collect():
+        found[place] = value
+    return found
+
+
 class SparseRows:
     """Which of the chosen features each row has."""
 
