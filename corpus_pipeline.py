@@ -15,6 +15,14 @@ from stakeflow.llm.queries import LANGUAGE_SHARES, held_out, table
 from stakeflow.runtime import materialize
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, or a longer one if the documents have such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier doesn't hold to be toxic."""
     learn = ~held_out(F.col("doc_id"))
@@ -35,17 +43,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = contamination.find_passages(docs, table(spark, folder, "benchmark"))
-    return found.where(~contamination.is_contaminated()).drop("found")
+    found = unused(docs, "found")
+    judged = contamination.find_passages(docs, table(spark, folder, "benchmark"), found=found)
+    return judged.where(~contamination.is_contaminated(found)).drop(found)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with the number of copies that brings languages to their target shares.
 
     No document is read less than once: rare languages are repeated instead.
+    Columns ``tokens, domain, rate, copies`` are added, with ``_`` behind a name
+    that the documents have already.
     """
     model = mixing.fit_domains(docs, domain_column="lang")
-    return mixing.mix_to_targets(docs, model, LANGUAGE_SHARES, min_rate=1.0).select("*", "mixed.*").drop("mixed")
+    mixed = unused(docs, "mixed")
+    rated = mixing.mix_to_targets(docs, model, LANGUAGE_SHARES, min_rate=1.0, mixed=mixed)
+    added = [F.col(f"{mixed}.{x}").alias(unused(docs, x)) for x in ("tokens", "domain", "rate", "copies")]
+    return rated.select(*[F.col(f"`{c}`") for c in docs.columns], *added)
 
 
 STAGES = [
