@@ -30,22 +30,16 @@ def test_changes_turn_the_published_table_into_the_new_one(spark, scratch):
 
 
 @pytest.mark.parametrize("gate", ["empty", "nothing has changed", "would be published"])
-def test_a_failed_check_leaves_the_last_version(spark, scratch, gate):
+def test_a_failed_check_leaves_the_last_version(spark, scratch, monkeypatch, gate):
     shop = publish.PublishedTable(spark, scratch)
     rows = [(1, "x", 1, None), (2, "x", 3, "r")]
     shop.publish("2024-01-01", table(spark, *rows), KEYS)
-    # The last case breaks the promise of unique keys.
-    bad = {"empty": [], "nothing has changed": rows, "would be published": [(5, "x", 1, "a"), (None, "x", 1, "b"), (None, "x", 1, "b")]}
+    new = {"empty": [], "nothing has changed": rows, "would be published": [(5, "x", 1, "a"), (6, "x", 1, "b")]}[gate]
+    if gate == "would be published":  # a row gets lost on the way
+        whole = publish.apply_changes
+        monkeypatch.setattr(publish, "apply_changes", lambda *args: whole(*args).limit(1))
     with pytest.raises(publish.PublicationStopped, match=gate):
-        new = table(spark, *bad[gate])
-        if gate == "would be published":
-            old_apply = publish.apply_changes
-            publish.apply_changes = lambda old, changes, keys: old_apply(old, changes, keys).limit(1)
-        try:
-            shop.publish("2024-01-02", new, KEYS)
-        finally:
-            if gate == "would be published":
-                publish.apply_changes = old_apply
+        shop.publish("2024-01-02", table(spark, *new), KEYS)
     assert sorted(map(tuple, shop.current().collect())) == rows
 
 
