@@ -47,6 +47,11 @@ def wall_time_from_seconds(seconds: Column, offset_hours: int = 0) -> Column:
     )
 
 
+def add_hours(wall: Column, hours: int) -> Column:
+    """A wall time moved by whole hours, as from UTC to a fixed offset."""
+    return wall + F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
 def millis_to_text(millis: Column, offset_hours: int = 8, fmt: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
     """Epoch milliseconds as text at a fixed offset; null outside years 1 to 9999."""
     safe = millis.between(-62_200_000_000_000, 253_500_000_000_000)

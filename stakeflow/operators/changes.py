@@ -273,11 +273,10 @@ def route_changes(changes: DataFrame, keys_by_table: dict[str, str]) -> DataFram
 
 
 def as_text(c: Column, dtype: str) -> Column:
-    """A typed value as change-image text: booleans as 1 or 0, decimals at their scale."""
+    """A typed value as change-image text: booleans as 1 or 0, decimals at their scale,
+    times with a fraction of a second only if they have one."""
     if dtype == "boolean":
         return F.when(c, "1").when(~c, "0")
-    if dtype.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 
 

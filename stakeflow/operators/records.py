@@ -241,6 +241,38 @@ def merge_tenders(base: DataFrame, companies: DataFrame, areas: DataFrame) -> Da
     return linked.select(*TENDER_COLUMNS)
 
 
+def related_parties(tenders: DataFrame, companies: DataFrame, controllers: DataFrame) -> DataFrame:
+    """Each tender's pairs of a buyer and a winner with the ids that stand behind both.
+
+    ``tenders`` are merged records.  A company's circle is its own id and the ids
+    of its actual controllers; ``shared`` holds what the circles of buyer and winner
+    have in common, so one company on both sides, control of one by the other and a
+    common controller all count.  Parties without an id and repeated ones are left out.
+    """
+    ids = lambda side: F.array_distinct(F.filter(F.transform(side, lambda p: p["company_id"]), lambda i: i != ""))
+    pairs = (
+        tenders.where(~F.col("deleted"))
+        .select("tender_id", ids("buyers").alias("_buyers"), ids("winners").alias("_winners"))
+        .where((F.size("_buyers") > 0) & (F.size("_winners") > 0))
+        .select("tender_id", F.explode("_buyers").alias("buyer_id"), "_winners")
+        .select("tender_id", "buyer_id", F.explode("_winners").alias("winner_id"))
+    )
+    behind = controllers.groupBy("company_id").agg(F.collect_set("controller_id").alias("_behind"))
+    own_id = F.col("company_id").cast("string")
+    circles = companies.select("company_id", "name").join(behind, "company_id", "left").select(
+        own_id.alias("id"), "name", F.array_union(F.array(own_id), F.coalesce("_behind", F.array().cast("array<string>"))).alias("circle")
+    )
+    for side in ("buyer", "winner"):
+        circle = circles.select(
+            F.col("id").alias(f"{side}_id"), F.col("name").alias(f"{side}_name"), F.col("circle").alias(f"_{side}")
+        )
+        pairs = pairs.join(circle, f"{side}_id")
+    shared = F.array_sort(F.array_intersect("_buyer", "_winner"))
+    return pairs.select(
+        "tender_id", "buyer_id", "winner_id", "buyer_name", "winner_name", shared.alias("shared"), (F.size(shared) > 0).alias("related")
+    )
+
+
 # ---------------------------------------------------------------- patents
 
 def patent_owners(patents: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -368,12 +400,14 @@ API_FIELDS = [
 NO_DATE = "0000-00-00"
 
 
-def normalize_api_log(records: DataFrame, offset_hours: int = 8) -> DataFrame:
+def normalize_api_log(records: DataFrame, offset_hours: int = 8, keep: list[str] | None = None) -> DataFrame:
     """API call records as named text columns with request and response times
     (epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS`` at the offset) and the
-    request date, ``0000-00-00`` when the request time is unusable."""
+    request date, ``0000-00-00`` when the request time is unusable.  ``keep`` names
+    columns of the records to carry along."""
+    keep = keep or []
     m = parse_text_map(F.col("record_value"))
-    rows = records.select("kafka_partition", "kafka_offset", m.alias("_m")).where(F.col("_m").isNotNull())
+    rows = records.select("kafka_partition", "kafka_offset", *keep, m.alias("_m")).where(F.col("_m").isNotNull())
     req = millis_to_text(F.col("_m")["requestTimestamp"].try_cast("bigint"), offset_hours)
     resp = millis_to_text(F.col("_m")["responseTimestamp"].try_cast("bigint"), offset_hours)
     return rows.select(
@@ -382,7 +416,5 @@ def normalize_api_log(records: DataFrame, offset_hours: int = 8) -> DataFrame:
         req.alias("request_time"),
         resp.alias("response_time"),
         F.coalesce(F.substring(req, 1, 10), F.lit(NO_DATE)).alias("request_date"),
+        *keep,
     )
-
-
-

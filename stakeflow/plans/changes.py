@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stakeflow.operators import changes as ch
 from stakeflow.operators import merge as mg
 from stakeflow.operators import ownership as own
+from stakeflow.operators.history import row_history
 from stakeflow.operators.ownership import CLOSED_TAG_IDS
 from stakeflow.runtime import scratch_path, write_step
 from stakeflow.sources.export import export_typed, typed_images
@@ -184,6 +185,14 @@ def mirror_table_changes_job(spark: SparkSession, base: str, path: str | None =
     return write_step(mirrored, path or scratch_path(spark, "register"))
 
 
+def register_history_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every version of the share register's rows with the time it held, written to the
+    new folder ``path`` (by default one below the shared checkpoint folder)."""
+    t = Tables(spark, base)
+    rows = row_history(t.shareholders, table_events(t, "shareholders"), "record_id", SHAREHOLDER_MIRROR_SCHEMA)
+    return write_step(rows, path or scratch_path(spark, "register-history"))
+
+
 def upsert_rows_job(spark: SparkSession, base: str) -> DataFrame:
     """Company rows replaced by their latest inserted or updated images."""
     t = Tables(spark, base)

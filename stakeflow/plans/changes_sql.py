@@ -98,6 +98,28 @@ SELECT TRY_CAST(after['record_id'] AS BIGINT), TRY_CAST(after['company_id'] AS B
 FROM last WHERE op <> 'DELETE'
 """
 
+_REGISTER_DATA = "company_id, holder_name_id, holder_name, holder_kind, ratio, ref_year, is_history, deleted"
+
+REGISTER_HISTORY_SQL = MIRROR_TABLE_CHANGES_SQL.split("last AS (")[0] + f"""
+moments AS (
+  SELECT record_id, NULL::BIGINT AS ts_ms, false AS gone, {_REGISTER_DATA} FROM shareholders
+  UNION ALL
+  SELECT k, ts_ms, op = 'DELETE', TRY_CAST(after['company_id'] AS BIGINT), TRY_CAST(after['holder_name_id'] AS BIGINT),
+         after['holder_name'], TRY_CAST(after['holder_kind'] AS INTEGER), TRY_CAST(after['ratio'] AS DECIMAL(24,12)),
+         TRY_CAST(after['ref_year'] AS INTEGER), CASE after['is_history'] WHEN '1' THEN true WHEN '0' THEN false END,
+         CASE after['deleted'] WHEN '1' THEN true WHEN '0' THEN false END
+  FROM (SELECT *, row_number() OVER (PARTITION BY k, ts_ms ORDER BY topic DESC, kafka_partition DESC, kafka_offset DESC,
+                                     pos DESC) AS rn FROM keyed WHERE k IS NOT NULL) WHERE rn = 1),
+states AS (SELECT *, CASE WHEN NOT gone THEN row({_REGISTER_DATA}) END AS state FROM moments),
+begun AS (
+  SELECT * FROM (SELECT *, lag(state) OVER (PARTITION BY record_id ORDER BY ts_ms NULLS FIRST) AS previous FROM states)
+  WHERE state IS DISTINCT FROM previous),
+spans AS (SELECT *, lead(ts_ms) OVER (PARTITION BY record_id ORDER BY ts_ms NULLS FIRST) AS end_ms FROM begun)
+SELECT record_id, CAST(row_number() OVER (PARTITION BY record_id ORDER BY ts_ms NULLS FIRST) AS INTEGER) AS version,
+       make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(end_ms * 1000) AS valid_to, {_REGISTER_DATA}
+FROM spans WHERE NOT gone
+"""
+
 PROPAGATE_KEYS_SQL = EVENTS_CTE + """
 , changed_ids AS (
   SELECT DISTINCT CAST(v AS BIGINT) AS company_id FROM (
@@ -189,6 +211,23 @@ SELECT kafka_partition, kafka_offset, a['orgName'] AS org_name, a['orderCode'] A
 FROM m
 """
 
+BILL_API_CALLS_SQL = _API_CTE + f"""
+, arrivals AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, strftime(arrived + INTERVAL 8 HOUR, '%Y-%m') AS bill_month
+  FROM topic_records WHERE topic = 'openapi.record'),
+calls AS (
+  SELECT a['orgName'] AS org_name, a['interfaceId'] AS interface_id, a['billingRules'] AS billing_rules, bill_month,
+         substr({_MS_TEXT.format(v="a['requestTimestamp']")}, 1, 7) AS call_month,
+         coalesce(a['chargeStatus'] = '1', false) AS charged,
+         CASE WHEN regexp_full_match(a['cost'], '[+-]?[0-9]+([.][0-9]+)?')
+              THEN CAST(regexp_extract(a['cost'], '[+-]?[0-9]+([.][0-9]{{1,6}})?') AS DECIMAL(38,6)) END AS cost
+  FROM m JOIN arrivals USING (kafka_partition, kafka_offset))
+SELECT org_name, interface_id, billing_rules, bill_month, call_month, count(*) AS calls,
+       count(*) FILTER (charged) AS charged_calls,
+       CAST(coalesce(sum(cost) FILTER (charged), 0) AS DECIMAL(38,6)) AS amount
+FROM calls GROUP BY ALL
+"""
+
 _LAST_BY_KEY = """
 , keyed AS (
   SELECT TRY_CAST((CASE WHEN op = 'DELETE' THEN before ELSE after END)['{key}'] AS BIGINT) AS k, op, after,

@@ -13,6 +13,7 @@ from stakeflow.operators import control as ctl
 from stakeflow.operators import holdings as hold
 from stakeflow.operators import ownership as own
 from stakeflow.operators import relations as rel
+from stakeflow.operators.rings import circular_holdings, corporate_stakes
 from stakeflow.runtime import materialize, scratch_path, write_step
 from stakeflow.sources.export import write_graph_csv, write_sharded
 from stakeflow.sources.tables import Tables
@@ -220,6 +221,11 @@ def corporate_groups_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def circular_holdings_job(spark: SparkSession, base: str) -> DataFrame:
+    """Companies that hold themselves through others or directly, with their ring."""
+    return circular_holdings(corporate_stakes(Tables(spark, base).shareholders))
+
+
 def relation_edges_job(spark: SparkSession, base: str) -> DataFrame:
     """Typed relationship edges into every validly named company."""
     o = OwnershipInputs(spark, base)

@@ -449,3 +449,20 @@ pp AS (SELECT holder_id AS entity_id, count(DISTINCT company_id) AS n FROM ben G
 SELECT e.entity_id, coalesce(pc.n, 0) AS beneficiaries, coalesce(pp.n, 0) AS companies
 FROM ents e LEFT JOIN pc ON pc.entity_id = e.entity_id LEFT JOIN pp ON pp.entity_id = e.entity_id
 """
+
+CIRCULAR_HOLDINGS_SQL = """
+WITH RECURSIVE stakes AS (
+  SELECT holder_name_id AS parent, company_id AS child, abs(ratio) AS ratio FROM shareholders
+  WHERE ref_year = 2024 AND NOT deleted AND NOT is_history AND holder_kind = 2 AND holder_name_id IS NOT NULL
+    AND abs(ratio) > 0 AND abs(ratio) < 10),
+reach(a, b) AS (
+  SELECT parent, child FROM stakes
+  UNION
+  SELECT r.a, s.child FROM reach r JOIN stakes s ON r.b = s.parent),
+members AS (
+  SELECT x.a AS company_id, min(x.b) AS ring_id, count(*) AS ring_size
+  FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a GROUP BY x.a)
+SELECT m.company_id, m.ring_id, m.ring_size, CAST(sum(s.ratio) AS DECIMAL(38,12)) AS held_inside
+FROM members m JOIN stakes s ON s.child = m.company_id JOIN members h ON h.company_id = s.parent AND h.ring_id = m.ring_id
+GROUP BY ALL
+"""

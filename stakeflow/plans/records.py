@@ -13,6 +13,7 @@ from stakeflow.functions.entities import is_entity_id, is_valid_name
 from stakeflow.functions.json import LENIENT_OPTIONS
 from stakeflow.functions.numbers import compact_percent, truncate
 from stakeflow.functions.times import epoch_seconds, parse_wall_time, wall_time
+from stakeflow.operators import billing as bill
 from stakeflow.operators import merge as mg
 from stakeflow.operators import ownership as own
 from stakeflow.operators import records as rec
@@ -20,9 +21,10 @@ from stakeflow.operators import stats as st
 from stakeflow.operators.ownership import CLOSED_TAG_IDS
 from stakeflow.operators.publish import PublishedTable
 from stakeflow.plans.changes import API_TOPIC
-from stakeflow.runtime import scratch_path, write_step
+from stakeflow.runtime import materialize, scratch_path, write_step
 from stakeflow.sources.export import offload_content
 from stakeflow.sources.tables import Tables
+from stakeflow.streaming.state import VersionStore
 
 # ---------------------------------------------------------------- cleaning
 
@@ -387,6 +389,14 @@ def merge_tenders_job(spark: SparkSession, base: str, path: str | None = None) -
     return rec.merge_tenders(t.tenders, t.companies, t.area_codes)
 
 
+def related_party_tenders_job(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers and winners of live tenders that are one company or under common control."""
+    from stakeflow.plans.ownership import OwnershipInputs
+
+    o = OwnershipInputs(spark, base)
+    return rec.related_parties(rec.merge_tenders(o.t.tenders, o.t.companies, o.t.area_codes), o.t.companies, o.controllers)
+
+
 # ---------------------------------------------------------------- patents
 
 
@@ -434,6 +444,16 @@ def normalize_api_log_job(spark: SparkSession, base: str) -> DataFrame:
     return rec.normalize_api_log(recs)
 
 
+def bill_api_calls_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Monthly statements of API use, kept in the folder ``path`` (by default a new one
+    below the shared checkpoint folder).  The month of the last arrival is still open."""
+    recs = Tables(spark, base).topic_records.where(F.col("topic") == API_TOPIC)
+    calls = rec.normalize_api_log(recs.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]), keep=["arrived"])
+    lines = materialize(bill.statement_lines(calls))
+    month = lines.agg(F.max("bill_month")).first()[0] or ""
+    return bill.issue_statements(lines, VersionStore(spark, path or scratch_path(spark, "statements")), month)
+
+
 def refresh_user_tags_job(spark: SparkSession, base: str) -> DataFrame:
     """The user-tag table after a refresh every minute over the whole history."""
     from stakeflow.streaming.jobs import replay_user_tags

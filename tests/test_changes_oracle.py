@@ -33,6 +33,8 @@ CASES = [
     ("impacted_companies", changes.impacted_companies_job, changes_sql.IMPACTED_COMPANIES_SQL),
     ("upsert_cells", changes.upsert_cells_job, changes_sql.UPSERT_CELLS_SQL),
     ("read_cells", changes.read_cells_job, changes_sql.READ_CELLS_SQL),
+    ("register_history", changes.register_history_job, changes_sql.REGISTER_HISTORY_SQL),
+    ("bill_api_calls", records.bill_api_calls_job, changes_sql.BILL_API_CALLS_SQL),
 ]
 
 
