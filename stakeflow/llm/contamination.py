@@ -22,6 +22,9 @@ WINDOW_WORDS = 13
 BLOCK_WORDS = 2_000_000
 """Benchmark words searched in one pass: 24 bytes each in a task's memory."""
 
+BLOCK_HITS = 2_000_000
+"""Places of benchmark windows in a task's texts that are listed at once, but for those of a single item."""
+
 FOUND_TYPE = "struct<n_words:bigint, n_hit:bigint, matches:array<struct<item:string, start:int, length:int>>>"
 
 
@@ -39,7 +42,8 @@ def find_passages(
 
     ``matches`` are the longest word sequences that a document shares with an
     item: the item's id as text, the first word's index and the number of
-    words.  Shared sequences count from ``window`` words, or from the whole
+    words.  (Sequences that overlap by all but one word of a window count as one, which
+    needs an item that repeats itself.)  Shared sequences count from ``window`` words, or from the whole
     item if it has fewer.  ``n_hit`` counts the document's words inside any
     match.  Null texts have no words; items without words never match.
     """
@@ -90,7 +94,8 @@ class Passages:
         made = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
         self.item = np.repeat(np.arange(len(hashes)), made)
         self.place = np.arange(made.sum()) - np.repeat(np.cumsum(made) - made, made)
-        self.length = np.minimum(np.repeat(sizes, made), window)
+        self.width = np.minimum(sizes, window)
+        self.length = np.repeat(self.width, made)
         flat = np.searchsorted(self.words, np.concatenate(hashes)) + 1 if hashes else np.zeros(0, np.int64)
         self.text = np.concatenate([flat, np.zeros(window, np.int64)]).astype(np.int32)
         self.start = self.place + np.repeat(np.cumsum(sizes) - sizes, made)
@@ -142,21 +147,40 @@ class Passages:
         return low
 
     def _longest(self, suffixes, low, high, owner, at, rows):
+        """Stretches of a row's words covered by an item's windows.
+
+        Equal windows of an item share one range of suffixes and its different ones
+        share none, so an item has at most one hit per word, however often words
+        repeat.  Items are taken together up to ``BLOCK_HITS`` hits.
+        """
         found = np.flatnonzero(high > low)
-        count = (high - low)[found]
-        query = np.repeat(found, count)
-        place = suffixes[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low[found], count)]
-        word = np.searchsorted(at, place)
-        # Windows that follow each other in both texts join into one match.
-        item, shift, length = self.item[query], word - self.place[query], self.length[query]
-        order = np.lexsort([word, shift, item])
-        item, shift, word, length = item[order], shift[order], word[order], length[order]
+        found = found[np.lexsort([low[found], self.item[found]])]
+        item, low, high = self.item[found], low[found], high[found]
+        new = np.ones(len(found), bool)
+        new[1:] = (item[1:] != item[:-1]) | (low[1:] != low[:-1])
+        item, low, high = item[new], low[new], high[new]
+        total = np.concatenate([[0], np.cumsum(high - low)])
+        parts, first = [], 0
+        while first < len(item):
+            last = max(int(np.searchsorted(total, total[first] + BLOCK_HITS, side="right")) - 1, first + 1)
+            last = int(np.searchsorted(item, item[last - 1], side="right"))
+            count = (high - low)[first:last]
+            shift = np.repeat(low[first:last] - (total[first:last] - total[first]), count)
+            word = np.searchsorted(at, suffixes[np.arange(count.sum()) + shift])
+            parts.append(self._stretches(np.repeat(item[first:last], count), word, owner, rows))
+            first = last
+        return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 4
+
+    def _stretches(self, item, word, owner, rows):
+        """Join windows that begin at neighbouring words of a row."""
+        order = np.lexsort([word, item])
+        item, word = item[order], word[order]
         row = owner[word]
         first = np.ones(len(word), bool)
-        first[1:] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (word[1:] != word[:-1] + 1) | (row[1:] != row[:-1])
+        first[1:] = (item[1:] != item[:-1]) | (word[1:] != word[:-1] + 1) | (row[1:] != row[:-1])
         start = np.flatnonzero(first)
-        last = np.append(start[1:], len(word)) - 1 if len(start) else start
-        return row[start], item[start], word[start] - rows[row[start]], word[last] - word[start] + length[last]
+        last = np.append(start[1:], len(word)) - 1
+        return row[start], item[start], word[start] - rows[row[start]], word[last] - word[start] + self.width[item[start]]
 
 
 def _found(passages: Passages, texts: pa.Array, before: pa.Array | None) -> pa.Array:

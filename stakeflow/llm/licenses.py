@@ -23,7 +23,13 @@ from stakeflow.llm.darts import bands_for
 TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "either version 3 of the License, or (at your option) any later version"],
+    "GPL-2.0": ["GNU General Public License, version 2", "either version 2 of the License, or (at your option) any later version"],
+    "GPL-3.0": ["GNU General Public License, version 3", "either version 3 of the License, or (at your option) any later version"],
+    "LGPL": ["the GNU Lesser General Public License"],
+    "AGPL-3.0": ["the GNU Affero General Public License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to this work", "CC0 1.0 Universal Public Domain Dedication"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0."],
@@ -31,6 +37,13 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0."],
 }
 
+#: Names that follow "SPDX-License-Identifier:" in source files.  MIT, ISC and Unlicense are missing: with them the
+#: line has four words, less than a shingle.
+IDENTIFIERS = "Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 BSD-2-Clause BSD-3-Clause MPL-2.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0".split()
+for _id in IDENTIFIERS:
+    _name = next(name for name in sorted(TEMPLATES, key=len, reverse=True) if _id.startswith(name))
+    TEMPLATES[_name].append(f"SPDX-License-Identifier: {_id}")
+
 CONTAINMENT = 0.8
 RECALL = 0.999
 SMALLEST_WINDOW = 4

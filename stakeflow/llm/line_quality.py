@@ -20,10 +20,15 @@ MAX_LOST = 0.30
 SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
 #: Menus: short entries between bars or arrows.
 NAVIGATION = r"(\s[|»›>•·]\s.*){2}"
-#: Phrases of page furniture.
+#: Items of a list need no full stop if they have four words or more.
+LIST_ITEM = r"^\s*([\-*•–]|\d{1,3}[.)])(\s+\S+){4}"
+#: Phrases of page furniture: English, German, French and Spanish.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|accept cookies|"
-    r"enable javascript|sign in|log in|subscribe now|read more|click here|skip to content|lorem ipsum)\b"
+    r"enable javascript|sign in|log in|subscribe now|read more|click here|skip to content|lorem ipsum|"
+    r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|cookies akzeptieren|jetzt anmelden|zum inhalt springen|"
+    r"tous droits réservés|mentions légales|politique de confidentialité|accepter les cookies|lire la suite|aller au contenu|"
+    r"todos los derechos reservados|aviso legal|política de privacidad|aceptar cookies|iniciar sesión|leer más|ir al contenido)\b"
 )
 
 
@@ -37,7 +42,7 @@ def line_passes(line: Column) -> Column:
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     words = F.length(line) - F.length(F.translate(line, " ", "")) + 1
     return (F.btrim(line, F.lit(WHITE)) == "") | (
-        line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE) & (symbols * 5 <= words)
+        (line.rlike(SENTENCE_END) | line.rlike(LIST_ITEM)) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE) & (symbols * 5 <= words)
     )
 
 

@@ -17,6 +17,7 @@ surrogate whether it is a given or a family name.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -61,11 +62,13 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Small words inside family names, which stay.
 PARTICLES = "von van der den de del della di da du la le zu".split()
 NAME_WORD = rf"(?:(?:{'|'.join(PARTICLES)})\s)*(?=[^\W\d_a-z])[^\W\d_]+(?:[\-'’][^\W\d_]+)*"
-#: Known given names and one more word, or any word and one in capitals.
-NAME = (
-    rf"(?:(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})\s)+{NAME_WORD}|{NAME_WORD}(?:\s{NAME_WORD})?"
-    rf"|[^\W\d_]+(?:\s{NAME_WORD})?"
-)
+#: Known given names and one more word, or one or two words with a capital.
+NAME = rf"(?:(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})\s)+{NAME_WORD}|{NAME_WORD}(?:\s{NAME_WORD})?"
+
+#: Names that are months too, and what shows that a month is meant.
+MONTHS = "April May June August Avril Mai Juin Juni Juli Abril Mayo Junio Julio Agosto".split()
+BEFORE_MONTH = re.compile(r"(?:\b(?:in|im|en|of|since|until|last|next|this|early|late|seit|bis|de|du)|\d(?:st|nd|rd|th|er|\.)?)\s$")
+AFTER_MONTH = re.compile(r",?\s\d")
 
 PATTERNS = {
     "secret": r"(?P<secret_name>\b(?i:token|secret|password|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_\-]{16,})",
@@ -74,6 +77,12 @@ PATTERNS = {
     "phone": rf"(?P<phone>(?<![\w+]){PHONE}|(?<![\w+\-/])(?<!\d\.){NATIONAL_PHONE})",
     "card": r"(?P<card>(?<![\d\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\d\-]))",
     "name": rf"(?P<title>\b(?:{TITLE})++)(?P<name>{NAME})",
+    "iban": r"(?P<iban>\b[A-Z]{2}(?!00|01|99)\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b)",
+    "social_security": r"(?P<social_security>(?<![\w\-])\d{3}-\d\d-\d{4}(?![\w\-]))",
+    "address6": (
+        r"(?P<address6>(?<![\w:])(?:(?:[\dA-Fa-f]{1,4}:){7}[\dA-Fa-f]{1,4}"
+        r"|(?=[A-Fa-f:]*\d)(?:[\dA-Fa-f]{1,4}:){1,6}(?::[\dA-Fa-f]{1,4}){1,6})(?![\w:]))"
+    ),
 }
 KINDS = tuple(PATTERNS)
 FIND = re.compile("|".join(PATTERNS.values()))
@@ -85,7 +94,7 @@ _CLASS = {c: group for group in LETTERS for c in group}
 def find_personal_data(text: str) -> list[tuple[int, str, str]]:
     """Start, kind and value of each entity in a text, in order."""
     found = [(m.start(m.lastgroup), m.lastgroup, m[m.lastgroup]) for m in FIND.finditer(text)]
-    # Words in small letters after a title may be no names, and single letters are everywhere.
+    # Single letters are everywhere, and small words inside names too.
     names = {w for _, kind, value in found if kind == "name" for w in WORD.findall(value) if len(w) > 1 and not w[0].islower()}
     if not names:
         return found
@@ -96,7 +105,9 @@ def find_personal_data(text: str) -> list[tuple[int, str, str]]:
         for m in WORD.finditer(text, end, start):
             # Anna's, but also Annas.
             word = m[0] if m[0] in names else m[0][:-1] if m[0][-1] in "sS" and m[0][:-1] in names else None
-            if word is None:
+            if word is None or word.capitalize() in MONTHS and (
+                BEFORE_MONTH.search(text, max(m.start() - 8, 0), m.start()) or AFTER_MONTH.match(text, m.end())
+            ):
                 continue
             if first >= 0 and m.start() == last + 1 and text[last].isspace():
                 again.pop()
@@ -119,12 +130,22 @@ class Surrogates:
         """The place of ``value`` in a keyed permutation of ``range(size)``, restricted to valid values."""
         half = max((size - 1).bit_length() + 1, 2) // 2
         mask = (1 << half) - 1
+
+        def scramble(right: int, i: int) -> int:
+            text = f"{form}|{size}|{i}|{right}".encode()
+            return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=-(-half // 8) + 1).digest(), "big") & mask
+
+        # All values stand in a ring in scrambled order, and each is replaced by the next valid one.  So none
+        # stays as it is unless it is the only one.
+        left, right = value >> half, value & mask
+        for i in range(4):
+            left, right = right, left ^ scramble(right, i)
+        place = left << half | right
         while True:
-            left, right = value >> half, value & mask
-            for i in range(8):
-                text = f"{form}|{size}|{i}|{right}".encode()
-                word = int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=-(-half // 8) + 1).digest(), "big")
-                left, right = right, left ^ (word & mask)
+            place = (place + 1) & (mask << half | mask)
+            left, right = place >> half, place & mask
+            for i in reversed(range(4)):
+                left, right = right ^ scramble(left, i), left
             value = left << half | right
             if value < size and (valid is None or valid(value)):
                 return value
@@ -163,6 +184,22 @@ class Surrogates:
                 return self._spell(text, kind, lambda c: DIGITS if c in DIGITS else None)
             number = self.permute(int.from_bytes(bytes(parts), "big"), 1 << 32, kind)
             return ".".join(map(str, number.to_bytes(4, "big")))
+        if kind == "address6":
+            try:
+                number = int(ipaddress.IPv6Address(text))
+            except ValueError:
+                return self._spell(text, kind, lambda c: HEX if c in HEX else None)
+            new = str(ipaddress.IPv6Address(self.permute(number, 1 << 128, kind)))
+            return new.upper() if text.isupper() else new
+        if kind == "social_security":
+            return self._spell(text, kind, lambda c: DIGITS if c in DIGITS else None)
+        if kind == "iban":
+            # The country stays, and the check digits stay right or wrong as they were.
+            plain = text.replace(" ", "")
+            body = self._spell(plain[4:], kind + plain[:2], lambda c: DIGITS if c in DIGITS else _CLASS.get(c))
+            check = (_iban_check(plain[:2], body) + int(plain[2:4]) - _iban_check(plain[:2], plain[4:]) - 2) % 97 + 2
+            new = iter(f"{plain[:2]}{check:02}{body}")
+            return "".join(c if c == " " else next(new) for c in text)
         if kind == "phone":
             # The country code and a zero for calls within the country stay.  The other digits are replaced
             # alike however they are grouped.
@@ -208,6 +245,11 @@ class Surrogates:
         return "".join([*parts, text[end:]]), counts
 
 
+def _iban_check(country: str, body: str) -> int:
+    """The check digits of an account number: 2 to 98."""
+    return 98 - int("".join(str(int(c, 36)) for c in body + country + "00")) % 97
+
+
 def _check_digit(digits: str) -> int:
     """Luhn check digit of the digits in a text."""
     total = 0

@@ -1,9 +1,11 @@
 """The text operators against brute force, on small made-up rows that include odd ones."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -341,7 +343,7 @@ def test_surrogates_keep_form_and_identity(spark):
     assert all(int(x) < 256 for x in re.search(r"from ([\d.]+)\.$", got[1].text)[1].split("."))
     assert re.search(r'"[0-9a-f]{40}" Mr \w+ [А-Я][а-я]{5}$', got[2].text)
     assert [r.text for r in got[3:]] == [None, "", "nothing in 2024"]
-    assert tuple(got[1].pii) == (0, 1, 1, 0, 1, 0)
+    assert tuple(got[1].pii) == (0, 1, 1, 0, 1, 0, 0, 0, 0)
 
 
 def test_personal_data_side_by_side_and_in_capitals():
@@ -405,3 +407,62 @@ def test_licenses_are_found_anywhere(spark):
     for i, (name, notice) in enumerate(notices * 4):
         assert got[i].get(name) == len(re.findall("[a-z]+", texts[i].split(".")[0])), (name, notice)
     assert all(not got[i] for i in range(len(notices) * 4, len(texts)))
+
+
+def test_only_names_are_replaced():
+    made = surrogates.Surrogates(b"k")
+    for text in ("The Mr president said so.", "Frau in Rot"):
+        assert made.text(text)[0] == text
+    new = made.text("Mrs May came in May. On 3 May she left; May 2020 was warm. Then May wrote.")[0]
+    assert re.fullmatch(r"Mrs (?!May)(\w+) came in May\. On 3 May she left; May 2020 was warm\. Then \1 wrote\.", new)
+
+
+def test_no_value_stays_as_it_is():
+    for key in (b"k", b"replace this key by a secret of your own"):
+        made = surrogates.Surrogates(key)
+        names = [*sum(surrogates.GIVEN_NAMES.values(), []), "Al", "Ed", "Bo"]
+        assert all(made.replace("name", n) != n for n in names)
+        assert len({made.replace("name", n) for n in names}) == len(names)
+        for size in (2, 3, 10, 300):
+            new = [made.permute(v, size, "form") for v in range(size)]
+            assert sorted(new) == list(range(size)) and all(a != b for b, a in enumerate(new))
+
+
+def test_account_and_network_numbers():
+    """All numbers are made up for the test or taken from public examples."""
+    made = surrogates.Surrogates(b"k")
+    text = "Pay DE89 3704 0044 0532 0130 00 or DE89370400440532013000, number 219-09-9999, from 2001:db8::1 or 2001:0DB8:0:0:0:0:0:1. At 12:30:45 std::max ran."
+    new, counts = made.text(text)
+    m = re.fullmatch(r"Pay (DE[\d ]{25}) or (DE\d{20}), number (\d{3}-\d\d-\d{4}), from ([\da-f:]+) or ([\dA-Fa-f:]+)\. At 12:30:45 std::max ran\.", new)
+    assert m and m[1].replace(" ", "") == m[2] != "DE89370400440532013000" and m[3] != "219-09-9999"
+    assert surrogates._iban_check("DE", m[2][4:]) == int(m[2][2:4]) and m[4] == m[5].lower()
+    assert (counts["iban"], counts["social_security"], counts["address6"], counts["card"]) == (2, 1, 2, 0)
+
+
+def test_versions_of_a_license_are_told_apart(spark):
+    texts = [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the GNU General Public License, version 3.",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later",
+        "You can use it under the terms of the GNU Affero General Public License.",
+    ]
+    rows = make(spark, texts).select("doc_id", licenses.find_licenses(F.col("text")).alias("found")).orderBy("doc_id").collect()
+    assert [[x.license for x in r.found] for r in rows] == [["GPL-2.0"], ["GPL-3.0"], ["LGPL"], ["AGPL-3.0"]]
+
+
+def test_lines_of_other_languages_and_lists(spark):
+    lines = ["Der Zug kam heute an.", "Alle Rechte vorbehalten.", "Hier steht die Datenschutzerklärung.", "- two eggs and some flour", "Home"]
+    row = line_quality.clean_lines(make(spark, ["\n".join(lines)])).first()
+    assert row.text.split("\n") == [lines[0], lines[3]]
+
+
+def test_repeated_words_need_little_memory():
+    """An item of equal words against a text of them: one match, not one per pair of places."""
+    word = wordhash.words(*wordhash.utf8(pa.array(["la"])))[0]
+    passages = contamination.Passages(["a", "b"], [np.repeat(word, 800), np.repeat(word, 5)], 13)
+    tracemalloc.start()
+    found = passages.matches(np.repeat(word, 200_000), np.array([0, 200_000]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [x.tolist() for x in found] == [[0, 0], [0, 1], [0, 0], [200_000, 200_000]]
+    assert peak < 200_000_000
