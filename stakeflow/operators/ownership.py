@@ -2,9 +2,10 @@
 
 The share register is a directed weighted multigraph from a company to its
 holders.  ``ownership_paths`` lists every upward path from every root at
-once, one frontier-to-edge equi-join per level, so the work is spread over
-the cluster by the id of each path's last node.  Each level is written to the
-reliable checkpoint folder, which keeps the lineage short and lets a lost
+once, one frontier-to-edge equi-join per level.  The edges are stored once in
+buckets by company, so only the frontier moves to them at each level; a company
+with very many holders is spread over several buckets.  Each level is written to
+the reliable checkpoint folder, which keeps the lineage short and lets a lost
 executor resume from the last finished level.
 """
 
@@ -22,7 +23,7 @@ from stakeflow.functions.entities import (
     is_valid_name,
 )
 from stakeflow.functions.numbers import truncate
-from stakeflow.runtime import materialize, scratch_path, write_step
+from stakeflow.runtime import bucketed_table, scratch_path, write_step
 
 # Profile tag ids that mean a company is closed: 34-40, 43, 44, 46-49, 51-61, 67, 68.
 CLOSED_TAG_IDS = (
@@ -37,6 +38,8 @@ RATIO_TYPE = "decimal(13,12)"
 WEIGHT_TYPE = "decimal(38,22)"
 OUT_TYPE = "decimal(26,6)"
 MIN_WEIGHT = Decimal("0.000001")
+# Edges of one company that are stored together; a company with more gets several slices.
+SLICE_EDGES = 10_000
 
 
 def live_person_links(person_links: DataFrame) -> DataFrame:
@@ -156,57 +159,70 @@ def path_roots(companies: DataFrame) -> DataFrame:
     return companies.where(is_valid_name("name") & (F.col("company_id") > 0)).select("company_id")
 
 
-def annotate_edges(edges: DataFrame, flags: DataFrame) -> DataFrame:
+def annotate_edges(edges: DataFrame, flags: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
     """Attach the holder facts that the expansion rules need to every edge.
 
     Holders with an invalid id and closed holders can never be recorded, so
     they are dropped here once instead of at every level.  Only company
     holders are joined with the node facts; persons and other ids have
     fixed facts, which keeps their null company key out of the shuffle.
+
+    The edges of a company are dealt over slices of about ``slice_edges``:
+    ``slice`` is the edge's own, ``slices`` counts those of its company and
+    ``holder_slices`` those of its holder (0 when the holder has no edges).
     """
-    has_edges = edges.select(F.col("company_id").alias("holder_key")).distinct()
+    sizes = edges.groupBy("company_id").agg(F.ceil(F.count(F.lit(1)) / slice_edges).cast("int").alias("slices"))
     nodes = (
-        flags.select(F.col("company_id").alias("holder_key"), "is_closed", "is_stop_listed")
+        flags.select(F.col("company_id").alias("holder_key"), "is_closed", "is_stop_listed", F.lit(0).alias("holder_slices"))
         .unionByName(
-            has_edges.select(
-                "holder_key",
+            sizes.select(
+                F.col("company_id").alias("holder_key"),
                 F.lit(False).alias("is_closed"),
                 F.lit(False).alias("is_stop_listed"),
-            ).withColumn("has_edges", F.lit(True)),
-            allowMissingColumns=True,
+                F.col("slices").alias("holder_slices"),
+            )
         )
         .groupBy("holder_key")
         .agg(
             F.max("is_closed").alias("is_closed"),
             F.max("is_stop_listed").alias("is_stop_listed"),
-            F.coalesce(F.max("has_edges"), F.lit(False)).alias("has_edges"),
+            F.max("holder_slices").alias("holder_slices"),
         )
     )
-    valid = edges.where(is_entity_id("holder_id")).withColumn(
-        "holder_key", as_company_key("holder_id")
+    slices = F.coalesce("slices", F.lit(1))
+    valid = (
+        edges.where(is_entity_id("holder_id"))
+        .join(sizes.where(F.col("slices") > 1), "company_id", "left")
+        .select(
+            "company_id",
+            "holder_id",
+            as_company_key("holder_id").alias("holder_key"),
+            "ratio",
+            slices.alias("slices"),
+            F.pmod(F.xxhash64("holder_id"), slices).cast("int").alias("slice"),
+        )
     )
     corp = valid.where(F.col("holder_key").isNotNull()).join(nodes, "holder_key", "left")
     corp = corp.where(~F.coalesce("is_closed", F.lit(False))).select(
-        "company_id",
-        "holder_id",
-        "holder_key",
-        "ratio",
+        *valid.columns,
         F.coalesce("is_stop_listed", F.lit(False)).alias("stop"),
         F.lit(False).alias("person"),
-        F.coalesce("has_edges", F.lit(False)).alias("has_edges"),
+        F.coalesce("holder_slices", F.lit(0)).alias("holder_slices"),
     )
     other = valid.where(F.col("holder_key").isNull()).select(
-        "company_id",
-        "holder_id",
-        "holder_key",
-        "ratio",
+        *valid.columns,
         F.lit(False).alias("stop"),
         is_person_id("holder_id").alias("person"),
-        F.lit(False).alias("has_edges"),
+        F.lit(0).alias("holder_slices"),
     )
     return corp.unionByName(other)
 
 
+def _every_slice(slices: Column) -> Column:
+    """One row per slice of a path's last company, so the path meets all of its edges."""
+    return F.explode(F.sequence(F.lit(0), slices - 1)).alias("last_slice")
+
+
 def _times(weight: Column, ratio: Column) -> Column:
     """weight * ratio truncated to 22 places, exactly.
 
@@ -232,6 +248,7 @@ def ownership_paths(
     roots: DataFrame,
     min_weight: Decimal = MIN_WEIGHT,
     max_depth: int | None = None,
+    slice_edges: int = SLICE_EDGES,
 ) -> DataFrame:
     """Every recorded upward path from each root.
 
@@ -245,30 +262,45 @@ def ownership_paths(
     ``flags`` needs company_id, is_closed, is_stop_listed.  ``max_depth``
     raises instead of truncating when a path would grow longer.
     """
-    ann = materialize(annotate_edges(edges, flags))
-    spark = edges.sparkSession
+    with bucketed_table(annotate_edges(edges, flags, slice_edges), "edges", ["company_id", "slice"]) as stored:
+        return _expand(stored, roots, min_weight, max_depth)
+
+
+def next_edges(frontier: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every path of the frontier with each edge out of its last company.  The stored
+    edges already lie in buckets of the join's keys and stay where they are."""
+    return frontier.join(
+        stored, (frontier["last"] == stored["company_id"]) & (frontier["last_slice"] == stored["slice"])
+    )
+
+
+def _expand(stored: DataFrame, roots: DataFrame, min_weight: Decimal, max_depth: int | None) -> DataFrame:
+    spark = stored.sparkSession
     folder = scratch_path(spark, "paths")
-    frontier = roots.select(
+    split = stored.where(F.col("slices") > 1).select("company_id", "slices").distinct()
+    frontier = roots.join(split, "company_id", "left").select(
         F.col("company_id").alias("root"),
         F.col("company_id").alias("last"),
         F.array(F.col("company_id").cast("string")).alias("nodes"),
         F.array().cast(f"array<{RATIO_TYPE}>").alias("ratios"),
         F.lit(1).cast(WEIGHT_TYPE).alias("weight"),
         F.lit(0).alias("level"),
+        _every_slice(F.coalesce("slices", F.lit(1))),
     )
     depth = 0
     while True:
         depth += 1
-        j = frontier.join(ann, frontier["last"] == ann["company_id"])
+        j = next_edges(frontier, stored)
         product = _times(F.col("weight"), F.col("ratio"))
         j = j.select(
             "root", "nodes", "ratios", "level", "holder_id", "holder_key", "ratio",
-            "stop", "person", "has_edges", product.alias("product"),
+            "stop", "person", "holder_slices", product.alias("product"),
         ).where(
             (F.col("holder_id") != F.col("root").cast("string"))
             & (F.col("product") >= F.lit(min_weight).cast(WEIGHT_TYPE))
         )
         cycle = F.array_contains("nodes", F.col("holder_id"))
+        has_edges = F.col("holder_slices") > 0
         rec = j.select(
             F.col("root").alias("company_id"),
             "holder_id",
@@ -276,10 +308,11 @@ def ownership_paths(
             F.concat("nodes", F.array("holder_id")).alias("nodes"),
             F.concat("ratios", F.array("ratio")).alias("ratios"),
             F.when(cycle, F.lit(0).cast(WEIGHT_TYPE)).otherwise(F.col("product")).alias("weight"),
-            (~cycle & (F.col("stop") | F.col("person") | ~F.col("has_edges"))).alias("is_end"),
+            (~cycle & (F.col("stop") | F.col("person") | ~has_edges)).alias("is_end"),
             cycle.alias("is_cycle"),
-            (~cycle & ~F.col("stop") & ~F.col("person") & F.col("has_edges")).alias("_extend"),
+            (~cycle & ~F.col("stop") & ~F.col("person") & has_edges).alias("_extend"),
             "holder_key",
+            "holder_slices",
         )
         rec, seen = write_step(rec, f"{folder}/hop={depth}", {"n_extend": F.count_if(F.col("_extend"))})
         if not seen["n_extend"]:
@@ -293,6 +326,7 @@ def ownership_paths(
             "ratios",
             "weight",
             "level",
+            _every_slice(F.col("holder_slices")),
         )
     # One scan over every level's files.
     return spark.read.parquet(folder).select(*PATH_COLUMNS)

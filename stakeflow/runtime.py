@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -63,3 +65,23 @@ def write_step(df: DataFrame, path: str, metrics: dict[str, Column] | None = Non
         return out
     values = obs.get
     return out, {k: values.get(k) for k in metrics}
+
+
+@contextmanager
+def bucketed_table(df: DataFrame, name: str, keys: list[str]) -> Iterator[DataFrame]:
+    """``df`` stored below the shared checkpoint folder in buckets by ``keys``.
+
+    Joins on the keys read the buckets in place instead of shuffling these rows
+    again.  There are as many buckets as the session has shuffle partitions.  The
+    catalog knows the table only inside the ``with`` block.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    # One task per bucket, so each bucket is one file.
+    rows = df.repartition(buckets, *keys)
+    rows.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, name)).format("parquet").saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -4,8 +4,10 @@ company, persons, a company without holders and a tie.  All rows are made up."""
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stakeflow.operators import control, ownership
+from stakeflow.runtime import bucketed_table
 
 A = "P0000000000000001"
 B = "P0000000000000002"
@@ -112,3 +114,28 @@ def test_controllers_and_control_ability(spark, graph):
     )
     got = {(r.company_id, r.holder_id, r.rule) for r in ability.collect() if r.company_id in roots}
     assert got == {(1, "2", 5), (1, "4", 6), (1, B, 6), (7, "8", 6), (9, B, 6)}
+
+
+def test_edges_of_a_large_holder_list_are_split_and_stay_in_place(spark):
+    # Company 1 is held by 2 to 40, company 2 by 41 to 80; with slices of 5 edges both are split.
+    edges = spark.createDataFrame(
+        [(1, str(h), Decimal("0.02")) for h in range(2, 41)] + [(2, str(h), Decimal("0.02")) for h in range(41, 81)],
+        "company_id bigint, holder_id string, ratio decimal(13,12)",
+    )
+    flags = spark.createDataFrame([], "company_id bigint, is_closed boolean, is_stop_listed boolean")
+    roots = spark.createDataFrame([(1,), (2,), (3,)], "company_id bigint")
+    rows = lambda paths: sorted(map(tuple, paths.collect()))
+    split = rows(ownership.ownership_paths(edges, flags, roots, slice_edges=5))
+    assert len(split) == 39 + 40 + 40
+    assert split == rows(ownership.ownership_paths(edges, flags, roots))
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with bucketed_table(ownership.annotate_edges(edges, flags, 5), "edges", ["company_id", "slice"]) as stored:
+            assert stored.groupBy("company_id", "slice").count().count() > 10
+            frontier = roots.select(F.col("company_id").alias("last"), F.explode(F.array(F.lit(0), F.lit(1))).alias("last_slice"))
+            plan = ownership.next_edges(frontier, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 1, plan
