@@ -348,6 +348,18 @@ PAYWALL_EVENT = "paywall_show"
 PAID, CANCELLED = 1, -10
 
 
+def tag_times() -> dict[str, Column]:
+    """For each tag, the time at which an action sets it, else null."""
+    order = F.col("action") == "order"
+    paid = order & (F.col("order_status") == PAID) & (F.col("amount") > 0)
+    unpaid = order & F.col("order_status").isNotNull() & ~F.col("order_status").isin(PAID, CANCELLED)
+    in_a = F.col("sku_id").between(*BAND_A)
+    in_b = F.col("sku_id").between(*BAND_B)
+    show = (F.col("action") == "impression") & (F.col("event_name") == PAYWALL_EVENT)
+    rules = [paid & in_a, paid & in_b, unpaid & in_a, unpaid & in_b, show]
+    return {tag: F.when(rule, F.col("created")) for tag, rule in zip(TAG_COLUMNS, rules)}
+
+
 def user_tags(actions: DataFrame, as_of=None, since=None, until=None, keys: list[str] | None = None) -> DataFrame:
     """Per user: latest paid and unpaid order times in bands a and b and the first
     paywall impression, over rows updated in the given window.
@@ -362,18 +374,8 @@ def user_tags(actions: DataFrame, as_of=None, since=None, until=None, keys: list
         rows = rows.where(F.col("updated") >= wall_time(since))
     if until is not None:
         rows = rows.where(F.col("updated") < wall_time(until))
-    order = F.col("action") == "order"
-    paid = order & (F.col("order_status") == PAID) & (F.col("amount") > 0)
-    unpaid = order & F.col("order_status").isNotNull() & ~F.col("order_status").isin(PAID, CANCELLED)
-    in_a = F.col("sku_id").between(*BAND_A)
-    in_b = F.col("sku_id").between(*BAND_B)
-    show = (F.col("action") == "impression") & (F.col("event_name") == PAYWALL_EVENT)
     tags = rows.groupBy(*(keys or ["user_id"])).agg(
-        F.max(F.when(paid & in_a, F.col("created"))).alias("paid_a"),
-        F.max(F.when(paid & in_b, F.col("created"))).alias("paid_b"),
-        F.max(F.when(unpaid & in_a, F.col("created"))).alias("unpaid_a"),
-        F.max(F.when(unpaid & in_b, F.col("created"))).alias("unpaid_b"),
-        F.min(F.when(show, F.col("created"))).alias("first_paywall"),
+        *[(F.min if tag == "first_paywall" else F.max)(time).alias(tag) for tag, time in tag_times().items()]
     )
     any_tag = F.lit(False)
     for c in TAG_COLUMNS:

@@ -13,8 +13,9 @@ from stakeflow.operators import records as rec
 from stakeflow.operators import stats as st
 from stakeflow.sources.export import write_snapshot
 from stakeflow.sources.topics import read_topics
-from stakeflow.streaming.jobs import append_api_log, read_archive, refresh_user_tags
+from stakeflow.streaming.jobs import append_api_log, read_archive
 from stakeflow.streaming.state import VersionStore
+from stakeflow.streaming.tags import current_user_tags, start_user_tag_refresh
 
 RECORD = "topic string, kafka_partition int, kafka_offset bigint, record_key string, record_value string, arrived timestamp_ntz"
 SCHEMA = [("company_id", "bigint"), ("name", "string"), ("updated_at", "timestamp_ntz")]
@@ -119,6 +120,9 @@ def test_tag_refresh_takes_the_backlog(spark, scratch):
     # Paid orders from an hour and from a minute ago.
     rows = [(u, "order", 1, 1, None, None, TIME - dt.timedelta(minutes=m), TIME - dt.timedelta(minutes=m)) for u, m in ((1, 60), (2, 1))]
     store = VersionStore(spark, f"{scratch}/tags")
-    got = refresh_user_tags(store, spark.createDataFrame(rows, actions), 0)
+    spark.createDataFrame(rows, actions).write.parquet(f"{scratch}/actions")
+    stream = spark.readStream.schema(actions).parquet(f"{scratch}/actions")
+    start_user_tag_refresh(stream, store, f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    got = current_user_tags(store)
     want = rec.user_tags(spark.createDataFrame(rows, actions))
     assert sorted(r.user_id for r in got.collect()) == sorted(r.user_id for r in want.collect())

@@ -1,14 +1,18 @@
-"""Archive ledger and lag reports.  All log records are made up."""
+"""Archive ledger, lag reports and user tags in stream state.  All rows are made up."""
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from stakeflow.operators.records import carry_forward_tags, user_tags
 from stakeflow.sources.tables import SCHEMAS
 from stakeflow.streaming.jobs import append_api_log, read_archive
 from stakeflow.streaming.lag import LagReporter, kafka_offsets, log_ends, watch_positions
 from stakeflow.streaming.ledger import OffsetLedger
+from stakeflow.streaming.state import VersionStore
+from stakeflow.streaming.tags import current_user_tags, start_user_tag_refresh
 
 NOON = 1_704_110_400_000  # 2024-01-01 12:00 UTC in milliseconds
 DAY = 86_400_000
@@ -92,3 +96,32 @@ def test_alerts_return_after_catching_up():
 def test_kafka_reports_name_the_next_offset():
     assert kafka_offsets('{"orders": {"0": 12, "1": 0}, "users": {"0": 5}}') == {("orders", 0): 11, ("orders", 1): -1, ("users", 0): 4}
     assert kafka_offsets(None) == kafka_offsets("null") == {}
+
+
+ACTIONS = (
+    "user_id bigint, action string, sku_id int, order_status int, amount decimal(12,2), event_name string, "
+    "created timestamp_ntz, updated timestamp_ntz"
+)
+
+
+def test_tag_refreshes_touch_only_their_users_and_survive_a_restart(spark, scratch):
+    at = lambda minute: dt.datetime(2024, 5, 1, 12, minute)
+    order = lambda user, sku, status, minute: (user, "order", sku, status, Decimal(5), None, at(minute), at(minute))
+    show = lambda user, minute: (user, "impression", None, None, None, "paywall_show", at(minute), at(minute))
+    refreshes = [
+        [order(1, 50, 1, 1), order(1, 50, 1, 3), order(1, 72, 0, 2), show(1, 9), show(1, 4), show(2, 5), show(None, 5)],
+        [order(2, 73, 1, 6), order(3, 1, 1, 6)],
+        # An older order arrives late and a later impression follows: both replace the stored tag.
+        [order(1, 70, 1, 0), show(1, 30), order(1, 71, -10, 8)],
+    ]
+    store, want = VersionStore(spark, f"{scratch}/tags"), None
+    for rows in refreshes:
+        actions = spark.createDataFrame(rows, ACTIONS)
+        actions.write.mode("append").parquet(f"{scratch}/actions")
+        stream = spark.readStream.schema(ACTIONS).parquet(f"{scratch}/actions")
+        start_user_tag_refresh(stream, store, f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+        new = user_tags(actions.where("user_id is not null"))
+        want = new if want is None else carry_forward_tags(new, want)
+    assert sorted(map(str, current_user_tags(store).collect())) == sorted(map(str, want.collect()))
+    written = [sorted(r.user_id for r in spark.read.parquet(store.path("user_tags", v)).collect()) for v in store.versions("user_tags")]
+    assert [users for users in written if users] == [[1, 2], [2], [1]]
