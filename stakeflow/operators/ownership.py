@@ -2,9 +2,9 @@
 
 The share register is a directed weighted multigraph from a company to its
 holders.  ``ownership_paths`` lists every upward path from every root at
-once, one frontier-to-edge equi-join per level.  The edges are stored once in
-buckets by company, so only the frontier moves to them at each level; a company
-with very many holders is spread over several buckets.  Each level is written to
+once, one frontier-to-edge equi-join per level.  Many edges are stored
+once in buckets by company, so only the frontier moves to them at each level; a
+company with very many holders is spread over several buckets.  Each level is written to
 the reliable checkpoint folder, which keeps the lineage short and lets a lost
 executor resume from the last finished level.
 """
@@ -267,8 +267,8 @@ def ownership_paths(
 
 
 def next_edges(frontier: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every path of the frontier with each edge out of its last company.  The stored
-    edges already lie in buckets of the join's keys and stay where they are."""
+    """Every path of the frontier with each edge out of its last company.  Many
+    edges lie in buckets of the join's keys and stay where they are."""
     return frontier.join(
         stored, (frontier["last"] == stored["company_id"]) & (frontier["last_slice"] == stored["slice"])
     )
@@ -459,7 +459,11 @@ def ranked_paths(paths: DataFrame) -> DataFrame:
 
 
 def top_paths(paths: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` heaviest paths of each (company, holder) pair, with their rank."""
+    """The ``k`` heaviest paths of each (company, holder) pair, with their rank.
+
+    Each task keeps only its own ``k`` per pair before the shuffle, so the final
+    ranking of a pair never meets all of its paths.
+    """
     return (
         ranked_paths(paths)
         .where(F.col("rank") <= k)

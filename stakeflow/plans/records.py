@@ -372,10 +372,14 @@ def offload_content_job(spark: SparkSession, base: str, path: str | None = None)
     return rows.select("tender_id", "uuid", "title", "content_ref", "deleted")
 
 
-def missing_content_job(spark: SparkSession, base: str) -> DataFrame:
-    """Live tenders whose stored content copy is absent or blank."""
+def missing_content_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Live tenders whose stored content copy is absent or blank.  ``path`` is the folder
+    that ``offload_content_job`` wrote the copies to; without one they are written first."""
     t = Tables(spark, base)
-    _, blobs = offload_content(t.tenders, "tender_id", "content", "tender/")
+    if path is None:
+        path = scratch_path(spark, "tender-content")
+        offload_content_job(spark, base, path)
+    blobs = spark.read.schema("tender_id bigint, content string").parquet(path)
     return rec.missing_content(t.tenders.where(~F.col("deleted")), blobs, "tender_id", "content").select("tender_id")
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -67,20 +68,29 @@ def write_step(df: DataFrame, path: str, metrics: dict[str, Column] | None = Non
     return out, {k: values.get(k) for k in metrics}
 
 
+# From this many rows on, a table is worth storing in buckets.
+BUCKET_ROWS = 10_000_000
+
+
 @contextmanager
 def bucketed_table(df: DataFrame, name: str, keys: list[str]) -> Iterator[DataFrame]:
-    """``df`` stored below the shared checkpoint folder in buckets by ``keys``.
+    """``df`` stored below the shared checkpoint folder for many joins on ``keys``.
 
-    Joins on the keys read the buckets in place instead of shuffling these rows
-    again.  There are as many buckets as the session has shuffle partitions.  The
-    catalog knows the table only inside the ``with`` block.
+    A large table lies in buckets by the keys, as many as the session has shuffle
+    partitions: joins read them in place instead of shuffling these rows again.  A
+    small one is stored plainly, as Spark then needs fewer tasks.  The catalog
+    knows the table only inside the ``with`` block.
     """
     spark = df.sparkSession
+    rows, seen = materialize(df, {"rows": F.count(F.lit(1))})
+    if (seen["rows"] or 0) < BUCKET_ROWS:
+        yield rows
+        return
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{name}_{uuid.uuid4().hex}"
     # One task per bucket, so each bucket is one file.
-    rows = df.repartition(buckets, *keys)
-    rows.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, name)).format("parquet").saveAsTable(table)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.option("path", scratch_path(spark, name)).format("parquet").saveAsTable(table)
     try:
         yield spark.table(table)
     finally:

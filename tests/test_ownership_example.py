@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from stakeflow import runtime
 from stakeflow.operators import control, ownership
 from stakeflow.runtime import bucketed_table
 
@@ -116,7 +117,7 @@ def test_controllers_and_control_ability(spark, graph):
     assert got == {(1, "2", 5), (1, "4", 6), (1, B, 6), (7, "8", 6), (9, B, 6)}
 
 
-def test_edges_of_a_large_holder_list_are_split_and_stay_in_place(spark):
+def test_edges_of_a_large_holder_list_are_split_and_stay_in_place(spark, monkeypatch):
     # Company 1 is held by 2 to 40, company 2 by 41 to 80; with slices of 5 edges both are split.
     edges = spark.createDataFrame(
         [(1, str(h), Decimal("0.02")) for h in range(2, 41)] + [(2, str(h), Decimal("0.02")) for h in range(41, 81)],
@@ -125,9 +126,11 @@ def test_edges_of_a_large_holder_list_are_split_and_stay_in_place(spark):
     flags = spark.createDataFrame([], "company_id bigint, is_closed boolean, is_stop_listed boolean")
     roots = spark.createDataFrame([(1,), (2,), (3,)], "company_id bigint")
     rows = lambda paths: sorted(map(tuple, paths.collect()))
-    split = rows(ownership.ownership_paths(edges, flags, roots, slice_edges=5))
-    assert len(split) == 39 + 40 + 40
-    assert split == rows(ownership.ownership_paths(edges, flags, roots))
+    plain = rows(ownership.ownership_paths(edges, flags, roots))
+    assert len(plain) == 39 + 40 + 40
+    assert plain == rows(ownership.ownership_paths(edges, flags, roots, slice_edges=5))
+    monkeypatch.setattr(runtime, "BUCKET_ROWS", 0)
+    assert plain == rows(ownership.ownership_paths(edges, flags, roots, slice_edges=5))
 
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -139,3 +142,10 @@ def test_edges_of_a_large_holder_list_are_split_and_stay_in_place(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_paths_are_cut_to_k_before_the_shuffle(graph):
+    top = ownership.top_paths(graph["paths"], 2)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 2, Partial" in plan[plan.index("Exchange"):], plan
+    assert max(r["count"] for r in top.groupBy("company_id", "holder_id").count().collect()) == 2
