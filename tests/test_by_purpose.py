@@ -114,6 +114,36 @@ def test_control_evidence_on_worked_example(spark):
     assert ev["P0000000000000009"].path_count == 1 and len(json.loads(ev["P0000000000000009"].paths)) == 1
 
 
+def test_path_documents_look_names_up_by_id_alone(spark, capsys):
+    a, kind = "P0000000000000001", "decimal(13,12)"
+    best = spark.createDataFrame(
+        [(1, a, 1, ["1", "2", a], Decimal("0.30"), [Decimal("0.6"), Decimal("0.5")]), (1, a, 2, ["1", a], Decimal("0.25"), [Decimal("0.25")]),
+         (1, "3", 1, ["1", "3"], Decimal("0.1"), [Decimal("0.1")])],
+        f"company_id bigint, holder_id string, rank int, nodes array<string>, weight decimal(38,22), ratios array<{kind}>",
+    )
+    look = spark.createDataFrame([(1, a)], "company_id bigint, holder_id string")
+    companies = spark.createDataFrame([(1, "甲"), (3, "丙")], "company_id bigint, name string")
+    persons = spark.createDataFrame([(a, "王")], "person_id string, name string")
+    documents = ownership.path_documents(best, look, companies, persons)
+    [row] = documents.collect()
+    long, short = json.loads(row.document)
+    assert [(e["type"], e.get("name"), e.get("percent")) for e in long] == [
+        ("summary", None, "30.0000"), ("node", "王", None), ("edge", None, "50.0000"), ("node", None, None),
+        ("edge", None, "60.0000"), ("node", "甲", None),
+    ]
+    assert [e.get("id") for e in short if e["type"] == "node"] == [a, "1"]
+    # What travels to the names by node holds no ratios.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        ownership.path_documents(best, look, companies, persons).explain()
+    finally:
+        spark.conf.unset(threshold)
+    plan = capsys.readouterr().out.splitlines()
+    sent = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(node_id" in line]
+    assert sent and not [line for line in sent if "ratios" in line]
+
+
 def test_merge_tenders_prefers_valid_model_values(spark):
     model = json.dumps({"category": "无", "subcategory": "工程", "province_name": "",
                         "parties": [{"action": [{"client": [{"name": "甲公司"}], "supplier": {"entity": [{"name": "乙公司", "price": "1"}]}}]}]})
