@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.operators import changes as ch
 from stakeflow.operators import merge as mg
-from stakeflow.streaming.state import apply_ordered, current_rows, initial_state
+from stakeflow.streaming.state import CHANGED, apply_ordered, current_rows, initial_state
 
 REC = "topic string, kafka_partition int, kafka_offset bigint, record_key string, record_value string, arrived timestamp_ntz"
 
@@ -144,6 +144,20 @@ def test_ordered_state_equals_one_batch(spark, target):
     assert sorted(map(tuple, current_rows(state).collect())) == whole
 
 
+def test_applied_changes_name_their_companies(spark):
+    schema = [("id", "bigint"), ("company_id", "bigint"), ("v", "string"), ("updated_at", "string")]
+    columns = ", ".join(f"{n} {t}" for n, t in schema)
+    stored = spark.createDataFrame([(1, 10, "a", "x"), (2, 20, "b", "x"), (3, 30, "c", "x"), (4, 40, "d", "x")], columns)
+    events = ev_rows(spark, [
+        (5, 0, "UPDATE", {"id": "1"}, {"id": "1", "company_id": "10", "v": "a", "updated_at": "y"}),
+        (5, 1, "UPDATE", {"id": "2"}, {"id": "2", "company_id": "21", "v": "b", "updated_at": "y"}),
+        (5, 2, "DELETE", {"id": "3"}, {}),
+        (5, 3, "INSERT", {}, {"id": "5", "company_id": "50", "v": "e"}),
+    ])
+    rows = apply_ordered(initial_state(stored), events, "id", schema).collect()
+    assert {r.id: r[CHANGED] for r in rows} == {1: None, 2: [20, 21], 3: [30], 4: None, 5: [50]}
+
+
 def test_replace_groups_empties_dirty_keys(spark):
     tgt = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 30)], "id bigint, company_id bigint")
     rows = spark.createDataFrame([(5, 20)], "id bigint, company_id bigint")
