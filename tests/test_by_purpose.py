@@ -184,7 +184,7 @@ def test_alias_metric_replaces_and_skips_deletes(spark):
     assert got == [("d1", "p", "new", 9), ("d1", "p", "old", 5), ("d2", "p", "new", 7), ("d3", "q", "new", 4)]
 
 
-def test_rebuild_equals_full_recompute(spark, data_root):
+def test_rebuild_equals_full_recompute(spark, data_root, monkeypatch):
     from stakeflow.operators import changes as ch
     from stakeflow.operators import merge as mg
     from stakeflow.plans import changes as change_jobs
@@ -210,6 +210,11 @@ def test_rebuild_equals_full_recompute(spark, data_root):
         "actual_controllers": o.controllers.select(*control.CONTROLLER_COLUMNS),
     }
     rebuilt = own_jobs.rebuild_ownership(tables, outputs, chosen)
+    with monkeypatch.context() as patch:
+        # Known paths are enough: the graph isn't expanded again.
+        patch.delattr(ownership, "ownership_paths")
+        reused = own_jobs.rebuild_ownership(tables, outputs, chosen, paths=new_paths)
+    assert rebuilt["look_through"].exceptAll(reused["look_through"]).count() == 0
     full_look = ownership.look_through(new_paths, tables["companies"], tables["persons"])
     got = rebuilt["look_through"]
     assert got.exceptAll(full_look).count() == 0 and full_look.exceptAll(got).count() == 0
