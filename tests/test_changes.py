@@ -158,6 +158,27 @@ def test_applied_changes_name_their_companies(spark):
     assert {r.id: r[CHANGED] for r in rows} == {1: None, 2: [20, 21], 3: [30], 4: None, 5: [50]}
 
 
+def test_messages_are_parsed_once(spark):
+    log = spark.range(1).selectExpr(
+        "'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset", "concat('{', id, '}') AS record_value"
+    )
+    plans = [e._jdf.queryExecution().optimizedPlan().toString() for e in
+             (ch.drop_touch_updates(ch.decode_canal(log)), ch.decode_debezium(log))]
+    assert [p.count("from_json(") for p in plans] == [1, 1]
+    assert plans[0].count("transform_values(") == 1
+
+
+def test_state_is_gathered_by_bucket(spark, tmp_path):
+    from stakeflow.streaming.state import BUCKET
+
+    stored = spark.range(0, 4000, numPartitions=16).selectExpr("id", "'a' AS v", "false AS flag")
+    rows = apply_ordered(initial_state(stored), ev_rows(spark, [(1, 0, "DELETE", {"id": "7"}, {})]), "id", SCHEMA, buckets=8)
+    rows.write.partitionBy(BUCKET).parquet(f"{tmp_path}/state")
+    slices = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    assert len(list(tmp_path.glob("state/*/*.parquet"))) <= 8 * slices
+    assert current_rows(spark.read.parquet(f"{tmp_path}/state")).count() == 3999
+
+
 def test_replace_groups_empties_dirty_keys(spark):
     tgt = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 30)], "id bigint, company_id bigint")
     rows = spark.createDataFrame([(5, 20)], "id bigint, company_id bigint")
