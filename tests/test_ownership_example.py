@@ -107,6 +107,8 @@ def test_controllers_and_control_ability(spark, graph):
     ctrl = control.actual_controllers(
         graph["look"], graph["companies"], graph["persons"], officers, disclosed
     )
+    # The candidates are found once, not anew for each rule that reads them.
+    assert "max(total" not in ctrl._jdf.queryExecution().optimizedPlan().toString()
     roots = (1, 6, 7, 8, 9)
     got = {(r.company_id, r.controller_id, r.rule) for r in ctrl.collect() if r.company_id in roots}
     assert got == {(1, A, 2), (9, A, 3)}
