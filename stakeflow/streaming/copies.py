@@ -56,30 +56,55 @@ class TableCopies:
         """Run over streams of the stored rows of each table and of the log's records."""
         if not self.store.versions("log_position"):
             raise RuntimeError("record the log position before the backfill starts")
-        backfill = [stored_events(rows, table) for table, rows in stored.items()]
-        events = reduce(DataFrame.unionByName, backfill, ch.decode_canal(log).select(*EVENT_COLUMNS))
+        # Stored rows never move to another key.
+        backfill = [self.typed_entries(stored_events(rows, table), moves=False) for table, rows in stored.items()]
+        entries = reduce(DataFrame.unionByName, backfill, self.typed_entries(ch.decode_canal(log)))
         return (
-            events.writeStream.foreachBatch(self.process_batch)
+            entries.writeStream.foreachBatch(self.process_entries)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 
+    def typed_entries(self, events: DataFrame, moves: bool = True) -> DataFrame:
+        """Events as rows of their tables: ``table_name``, the place in the log, whether the row
+        is gone, and for each table a column with the row, null for events of other tables.
+
+        Events are typed on the way into a batch, as their images are several times larger.
+        """
+        of = lambda table: F.col("table_name") == table
+        types = {table: dict(schema_pairs(table)) for table in self.tables}
+        # As text, since tables may have keys of different types.
+        key_of = lambda image: F.coalesce(
+            *[F.when(of(t), image[key].try_cast(types[t][key]).cast("string")) for t, key in self.tables.items()]
+        )
+        keyed = keyed_events(events.where(F.col("table_name").isin(list(self.tables))), key_of, free_old_keys=moves)
+        entries = keyed.select(
+            "table_name", F.struct(*ch.EVENT_ORDER).alias(SEQ), (F.col("op") == ch.DELETE).alias(GONE), "_key", "after"
+        )
+        for t, key in self.tables.items():
+            others = image_row([c for c in types[t].items() if c[0] != key])
+            row = F.when(of(t), F.struct(F.col("_key").try_cast(types[t][key]).alias(key), *others))
+            # Unpacked from an array, so that each table gets a short method of its own in the generated
+            # code.  One method for all tables would be too long for the JVM to compile.
+            entries = entries.select("*", F.explode(F.array(row)).alias(t))
+        return entries.drop("_key", "after")
+
     def process_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Write the newest entry per key of a batch; a repeated batch replaces itself."""
-        position = self.store.latest("log_position")
-        events = events.join(position, ["topic", "kafka_partition"], "left").where(
-            F.col("topic").isNull() | (F.col("kafka_offset") >= F.col("first_offset"))
+        """Write the newest entry per key of a batch of events; a repeated batch replaces itself."""
+        self.process_entries(self.typed_entries(events), batch_id)
+
+    def process_entries(self, entries: DataFrame, batch_id: int) -> None:
+        """``process_batch`` for events that ``typed_entries`` has turned into rows."""
+        position, place = self.store.latest("log_position"), F.col(SEQ)
+        same = (place["topic"] == position["topic"]) & (place["kafka_partition"] == position["kafka_partition"])
+        entries = entries.join(position, same, "left").where(
+            place["topic"].isNull() | (place["kafka_offset"] >= F.col("first_offset"))
         )
-        events = materialize(events.where(F.col("table_name").isin(list(self.tables))).select(*EVENT_COLUMNS))
+        entries = materialize(entries.select("table_name", SEQ, GONE, *self.tables))
         for table, key in self.tables.items():
-            schema = schema_pairs(table)
-            keyed = keyed_events(events.where(F.col("table_name") == table), key, dict(schema)[key])
-            entries = keyed.select(
-                F.col("_key").alias(key), *image_row([c for c in schema if c[0] != key]),
-                F.struct(*ch.EVENT_ORDER).alias(SEQ), (F.col("op") == ch.DELETE).alias(GONE),
-            )
-            self.store.write(table, batch_id, newest(entries, key))
+            rows = entries.where(F.col("table_name") == table).select(f"{table}.*", SEQ, GONE)
+            self.store.write(table, batch_id, newest(rows, key))
             if (batch_id + 1) % self.merge_every == 0:
                 self.store.write(f"{table}-merged", batch_id, newest(self._entries(table, batch_id), key))
 

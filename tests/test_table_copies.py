@@ -42,3 +42,26 @@ def test_newer_events_win_in_any_order(spark, scratch):
             copies.process_batch(part, i)
             copies.process_batch(part, i)  # a batch repeated after a stop
         assert {tuple(r) for r in copies.copy("area_codes").collect()} == {(1, "new", None), (3, "kept", 1), (5, "moved", None)}
+
+
+def test_events_enter_a_batch_as_typed_rows(spark, scratch):
+    """Of the images, several times larger than the rows, nothing goes into a batch; keys may differ in type."""
+    person = {"person_id": "p1", "name_id": "7", "name": "made up"}
+    log = spark.createDataFrame(
+        [
+            event(1, "UPDATE", area(1, "a"), area(2, "b")),
+            event(2, "UPDATE", area("03", "c"), area(3, "d")),  # the same key, written in two ways
+            ("t", 0, 3, 0, "persons", "DELETE", 1003, person, {}),
+            ("t", 0, 4, 0, "companies", "INSERT", 1004, {}, {"company_id": "1"}),
+        ],
+        EVENTS,
+    ).select(*EVENT_COLUMNS)
+    copies = TableCopies(spark, scratch, {"area_codes": "area_code", "persons": "person_id"})
+    entries = copies.typed_entries(log)
+    assert not [name for name, kind in entries.dtypes if "map<" in kind]
+    name = F.when(~F.col("_gone"), F.col("area_codes.area_name"))
+    rows = entries.select("table_name", "area_codes.area_code", name, "persons.person_id", "_gone").collect()
+    assert {tuple(r) for r in rows} == {
+        ("area_codes", 1, None, None, True), ("area_codes", 2, "b", None, False), ("area_codes", 3, "d", None, False),
+        ("persons", None, None, "p1", True),
+    }
